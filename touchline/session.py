@@ -7,6 +7,7 @@ lineage or write intermediate tables use the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,8 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or a directory set with
-    ``SparkContext.setCheckpointDir``). Raises if neither is set: on a cluster
-    this must be a folder every executor can reach, so we never invent one.
+    ``SparkContext.setCheckpointDir``). When neither is set and the session
+    runs in local mode, a fresh local folder is used; on a cluster the folder
+    must be shared by every executor, so we raise instead of inventing one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
