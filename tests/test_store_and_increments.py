@@ -1,0 +1,100 @@
+"""Keyed-table merges and incremental player totals against brute force.
+
+All rows are made up for the tests.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from touchline.plans import incremental
+from touchline.plans.totals import APPEARANCE_COLUMNS, player_career_totals
+from touchline.sources.store import merge_keyed, read_keyed, write_keyed
+
+APPEARANCE_SCHEMA = (
+    "appearance_id string, game_id long, player_id long, player_club_id long, player_current_club_id long, "
+    "date date, player_name string, competition_id string, yellow_cards int, red_cards int, goals int, "
+    "assists int, minutes_played int, ingested_at timestamp"
+)
+
+
+def _ts(day, hour=0):
+    return dt.datetime(2020, 1, day, hour)
+
+
+def appearance(aid, player, goals, minutes, day, hour=0, assists=0):
+    return (aid, 1, player, 7, 7, dt.date(2019, 12, 1), "P", "C1", 0, 0, goals, assists, minutes, _ts(day, hour))
+
+
+def test_replace_and_latest_rules(spark, tmp_path):
+    path = str(tmp_path / "kv")
+    base = spark.createDataFrame([("a", 1, 10), ("b", 1, 20), (None, 1, 30)], "k string, v int, x int")
+    write_keyed(base, path, ["k"], buckets=4)
+    # Latest rule: older or equal versions change nothing, later ones replace, new keys insert.
+    updates = spark.createDataFrame(
+        [("a", 0, 99), ("b", 1, 98), ("b", 2, 21), ("c", 5, 50), (None, 2, 31)], "k string, v int, x int"
+    )
+    merge_keyed(updates, path, ["k"], buckets=4, version="v")
+    got = sorted((tuple(r) for r in read_keyed(spark, path).select("k", "v", "x").collect()), key=str)
+    assert got == sorted([("a", 1, 10), ("b", 2, 21), ("c", 5, 50), (None, 2, 31)], key=str)
+    # Applying the same updates again changes nothing.
+    merge_keyed(updates, path, ["k"], buckets=4, version="v")
+    assert sorted((tuple(r) for r in read_keyed(spark, path).select("k", "v", "x").collect()), key=str) == got
+    # Replace rule: the update wins whatever its values.
+    merge_keyed(spark.createDataFrame([("a", 0, 1)], "k string, v int, x int"), path, ["k"], buckets=4)
+    assert read_keyed(spark, path).where("k = 'a'").select("v", "x").first() == (0, 1)
+
+
+def test_merge_creates_missing_table(spark, tmp_path):
+    path = str(tmp_path / "new")
+    merge_keyed(spark.createDataFrame([("a", 1)], "k string, v int"), path, ["k"], version="v")
+    assert read_keyed(spark, path).count() == 1
+
+
+def test_incremental_totals_equal_full_recomputation(spark, tmp_path):
+    initial = [
+        appearance("g1_p1", 1, 1, 90, 1),
+        appearance("g1_p1", 1, 1, 90, 1),  # re-sent copy
+        appearance("g1_p2", 2, None, 45, 1),
+        appearance("g2_p1", 1, 0, 90, 2),
+        appearance("g2_px", None, 3, 10, 2),  # unknown player at first
+    ]
+    batch = [
+        appearance("g1_p1", 1, 2, 90, 10),  # correction: goals 1 -> 2
+        appearance("g1_p1", 1, 0, 90, 1),  # older-or-equal arrival: ignored
+        appearance("g2_p1", 1, 0, 90, 2),  # exact repeat: adds nothing
+        appearance("g3_p2", 2, None, 30, 11),  # new appearance, NULL goals
+        appearance("g2_px", 3, 3, 10, 12),  # correction assigns the player
+        appearance("g4_p4", 4, None, None, 12),  # all-NULL stats
+    ]
+    first = spark.createDataFrame(initial, APPEARANCE_SCHEMA)
+    later = spark.createDataFrame(batch, APPEARANCE_SCHEMA)
+    a_path, t_path = str(tmp_path / "apps"), str(tmp_path / "totals")
+    incremental.store_appearances(first, a_path, buckets=4)
+    incremental.store_player_totals(first, t_path, buckets=4)
+    incremental.apply_increment(later, a_path, t_path, buckets=4)
+    expected = sorted((tuple(r) for r in player_career_totals(first.unionByName(later)).collect()), key=str)
+    got = sorted((tuple(r) for r in incremental.read_player_totals(spark, t_path).collect()), key=str)
+    assert got == expected
+    # Applying the same increment again changes nothing.
+    incremental.apply_increment(later, a_path, t_path, buckets=4)
+    assert sorted((tuple(r) for r in incremental.read_player_totals(spark, t_path).collect()), key=str) == expected
+    stored = incremental.read_appearances(spark, a_path, APPEARANCE_COLUMNS)
+    assert stored.count() == 6
+    assert stored.where(F.col("appearance_id") == "g1_p1").first().goals == 2
+
+
+def test_incremental_totals_on_odd_rows(spark, tmp_path, odd_root):
+    from touchline.sources.tables import read_table
+
+    appearances = read_table(spark, odd_root, "appearances")
+    cut = F.col("ingested_at") < F.lit(dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))
+    a_path, t_path = str(tmp_path / "apps"), str(tmp_path / "totals")
+    incremental.store_appearances(appearances.where(cut), a_path, buckets=8)
+    incremental.store_player_totals(appearances.where(cut), t_path, buckets=8)
+    incremental.apply_increment(appearances.where(~cut), a_path, t_path, buckets=8)
+    got = incremental.read_player_totals(spark, t_path)
+    expected = player_career_totals(appearances)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

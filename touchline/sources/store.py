@@ -1,0 +1,95 @@
+"""Keyed Parquet tables that are updated in place.
+
+A keyed table holds one row per key. It is stored as Parquet partitioned by a
+hash bucket of the key (``bucket = pmod(xxhash64(keys), buckets)``). A merge
+touches only the buckets its updates fall into: it reads those buckets
+(partition pruning), combines them with the updates, cuts the lineage with a
+reliable checkpoint (the files are about to be replaced) and rewrites exactly
+those buckets with dynamic partition overwrite. Untouched buckets are never
+read or rewritten.
+
+Two merge rules:
+
+* replace: an update replaces the stored row of its key;
+* latest: the row with the greater version column wins; on a tie the stored
+  row stays, so applying the same updates twice changes nothing.
+
+One writer per table at a time. Keys compare NULL-safely (a NULL key is a key).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from touchline.session import checkpoint_root
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Create or replace a keyed table (``df`` must hold one row per key)."""
+    tagged = df.withColumn(BUCKET, bucket_of(keys, buckets))
+    tagged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a keyed table, without the bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def merge_keyed(
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+    version: str | None = None,
+) -> None:
+    """Merge ``updates`` into the keyed table at ``path`` (created if absent).
+
+    Without ``version`` the replace rule applies, with it the latest rule.
+    ``updates`` may hold several rows per key; the rule picks one.
+    """
+    spark = updates.sparkSession
+    checkpoint_root(spark)
+    incoming = updates.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn("_src", F.lit(1))
+    stored = _stored(spark, path)
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` ints
+    if not touched:
+        return
+    if stored is None:
+        combined = incoming
+    else:
+        current = stored.where(F.col(BUCKET).isin(touched)).withColumn("_src", F.lit(0))
+        combined = current.unionByName(incoming.select(*current.columns))
+    if version is None:
+        order = [F.col("_src").desc()]
+    else:
+        order = [F.col(version).desc_nulls_last(), F.col("_src").asc()]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    merged = combined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )

@@ -1,0 +1,48 @@
+"""Per-appearance state for streamed corrections.
+
+Runs inside Python workers through ``applyInPandasWithState``. The module only
+depends on pandas so that it can be shipped to workers by value (no need for
+this package to be installed on executors).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+STATS = ["goals", "assists", "minutes_played", "yellow_cards", "red_cards"]
+CONTRIBUTION_SCHEMA = "sign int, player_id long, " + ", ".join(f"{s} long" for s in STATS)
+STATE_SCHEMA = "ingested_at timestamp, player_id long, " + ", ".join(f"{s} long" for s in STATS)
+
+
+OUTPUT_COLUMNS = ["sign", "player_id", *STATS]
+
+
+def _value(v):
+    return None if pd.isna(v) else int(v)
+
+
+def retract_replaced(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per appearance_id: emit the newest row's contribution (+1) and, when it replaces a
+    stored version, that version's contribution (-1). Older or equal arrivals emit nothing.
+
+    Called once per key, so it avoids per-call pandas conversions: plain values
+    out of the frame, one small object-typed frame back.
+    """
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    pos = int(rows["ingested_at"].to_numpy().argmax())
+    arrived = rows["ingested_at"].iat[pos]
+    out = []
+    if state.exists:
+        old = state.get
+        if arrived <= pd.Timestamp(old[0]):
+            return
+        out.append((-1, *old[1:]))
+    values = tuple(_value(rows[c].iat[pos]) for c in ["player_id", *STATS])
+    out.append((1, *values))
+    state.update((arrived.to_pydatetime(), *values))
+    yield pd.DataFrame(out, columns=OUTPUT_COLUMNS, dtype=object)
