@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import is_readable_number
 from touchline.operators.dedupe import current_appearances, one_row_per_key
+from touchline.session import work_dir
 from touchline.sources.tables import read_table
 
 
@@ -141,10 +142,14 @@ def invalid_heights_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_appearances_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every appearance row; write valid and quarantined tables when ``out_dir`` is given."""
+    """Judge every appearance row, write the valid and quarantined tables and return the quarantine.
+
+    Tables go to ``out_dir``, or to a fresh folder under the shared checkpoint
+    folder when none is given.
+    """
     appearances = read_table(spark, root, "appearances")
     players = read_table(spark, root, "players", ["player_id"])
-    return validate_appearances(appearances, players, out_dir)
+    return validate_appearances(appearances, players, out_dir or work_dir(spark, "validated-appearances"))
 
 
 def goal_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
