@@ -15,6 +15,8 @@ CASES = {
     "top_scorers_by_player_id": (boards.top_scorers_by_player_id_job, boards.TOP_SCORERS_BY_PLAYER_ID_SQL),
     "top_scorers_clean": (boards.top_scorers_clean_job, boards.TOP_SCORERS_CLEAN_SQL),
     "club_goal_difference": (boards.club_goal_difference_job, boards.CLUB_GOAL_DIFFERENCE_SQL),
+    "biggest_wins": (boards.biggest_wins_job, boards.BIGGEST_WINS_SQL),
+    "club_discipline": (totals.club_discipline_job, totals.CLUB_DISCIPLINE_SQL),
     "dedupe_appearances": (totals.dedupe_appearances_job, totals.DEDUPE_APPEARANCES_SQL),
     "player_career_totals": (totals.player_career_totals_job, totals.PLAYER_CAREER_TOTALS_SQL),
     "player_season_totals": (totals.player_season_totals_job, totals.PLAYER_SEASON_TOTALS_SQL),

@@ -29,6 +29,8 @@ JOBS = {
     "top_scorers_by_player_id": boards.top_scorers_by_player_id_job,
     "top_scorers_clean": boards.top_scorers_clean_job,
     "club_goal_difference": boards.club_goal_difference_job,
+    "biggest_wins": boards.biggest_wins_job,
+    "club_discipline": totals.club_discipline_job,
     "dedupe_appearances": totals.dedupe_appearances_job,
     "player_career_totals": totals.player_career_totals_job,
     "player_season_totals": totals.player_season_totals_job,

@@ -8,8 +8,9 @@ preconditioner; it handles non-symmetric systems. Every vector lives in one
 DataFrame keyed by ``id``; a matrix-vector product is a join of the entries
 with the vector on ``j`` and a sum by ``i``. Only the scalar inner products
 of each iteration reach the driver. The iteration state is checkpointed to
-the shared checkpoint folder every iteration, so lineage stays short and a
-lost executor costs at most one iteration.
+the shared checkpoint folder once per iteration (intermediate states of an
+iteration are persisted), so lineage stays short and a lost executor costs at
+most one iteration.
 """
 
 from __future__ import annotations
@@ -78,12 +79,23 @@ def solve(
         return state.select("id", F.lit(0.0).alias("x"))
     rho = alpha = omega = 1.0
     rho_new = norms["bb"]  # (rh, r) with r = rh = b
+    held: list[DataFrame] = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(df)
+        return df
+
+    def release() -> None:
+        while held:
+            held.pop().unpersist()
+
     try:
         for _ in range(max_iter):
             beta = (rho_new / rho) * (alpha / omega)
             state = state.withColumn("p", col("r") + F.lit(beta) * (col("p") - F.lit(omega) * col("v")))
             state = state.withColumn("y", col("p") / col("d"))
-            state = _apply(a, state, "y", "v").checkpoint(eager=True)
+            state = hold(_apply(a, state, "y", "v"))
             rv = _sums(state, rv=col("rh") * col("v"))["rv"]
             if rv == 0.0:
                 raise NoConvergence("breakdown: (r0, v) = 0")
@@ -91,18 +103,22 @@ def solve(
             state = state.withColumn("x", col("x") + F.lit(alpha) * col("y"))
             state = state.withColumn("s", col("r") - F.lit(alpha) * col("v"))
             state = state.withColumn("z", col("s") / col("d"))
-            state = _apply(a, state, "z", "t").checkpoint(eager=True)
+            state = hold(_apply(a, state, "z", "t"))
             ts = _sums(state, ts=col("t") * col("s"), tt=col("t") * col("t"), ss=col("s") * col("s"))
             if math.sqrt(ts["ss"]) <= tol * b_norm:
-                return state.select("id", "x")
+                return state.select("id", "x").checkpoint(eager=True)
             omega = ts["ts"] / ts["tt"]
             state = state.withColumn("x", col("x") + F.lit(omega) * col("z"))
             state = state.withColumn("r", col("s") - F.lit(omega) * col("t"))
+            # One reliable checkpoint per iteration cuts the lineage; the
+            # persisted intermediate states of the iteration are then dropped.
             state = state.drop("y", "s", "z", "t").checkpoint(eager=True)
+            release()
             rr = _sums(state, rr=col("r") * col("r"), rhr=col("rh") * col("r"))
             if math.sqrt(rr["rr"]) <= tol * b_norm:
                 return state.select("id", "x")
             rho, rho_new = rho_new, rr["rhr"]
         raise NoConvergence(f"no convergence in {max_iter} iterations")
     finally:
+        release()
         a.unpersist()

@@ -6,9 +6,11 @@
 * top scorers over cleaned inputs (re-sent rows removed, corrections applied);
 * goal difference per club name.
 
-Boards computed together share one pre-aggregation per join key and one join;
-the totals are then unpivoted into (board, name, total) rows and each board is
-cut with a per-board top-k, which Spark limits on the map side.
+Boards computed together share one pre-aggregation per join key and one join,
+so each input is read once; the totals are then unpivoted into
+(board, name, total) rows and each board is cut with a per-board top-k, which
+Spark limits on the map side. A board without a limit (club wins) is numbered
+over the whole, range-partitioned board.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from touchline.operators.ranking import (
     with_positions,
 )
 from touchline.plans.reports import CLUB_BOARDS, PLAYER_BOARDS, Board
+from touchline.session import checkpoint_root
 from touchline.sources.tables import read_table
 
 BOARD_COLUMNS = ["board", "position", "name", "total"]
@@ -39,6 +42,11 @@ def _boards_together(facts: DataFrame, dims: DataFrame, key: str, boards: dict[s
     )
     order = board_order("total", "name")
     limited = [n for n, b in boards.items() if b.limit is not None]
+    if len(limited) < len(boards):
+        # A board without a limit is numbered in a separate pass; materialise the
+        # totals once (reliable checkpoint) so the inputs are still read only once.
+        checkpoint_root(stacked.sparkSession)
+        stacked = stacked.checkpoint(eager=True)
     parts = []
     if limited:
         k_of = F.create_map(*[x for n in limited for x in (F.lit(n), F.lit(boards[n].limit))])
@@ -232,3 +240,42 @@ SELECT name, CAST(SUM(own_goals) AS BIGINT) AS goals_for, CAST(SUM(opponent_goal
 FROM club_games JOIN clubs USING (club_id) GROUP BY name
 ORDER BY goal_difference DESC NULLS LAST, name ASC NULLS LAST
 """
+
+
+# ---- biggest wins ----------------------------------------------------------------------
+
+def biggest_wins(club_games: DataFrame, clubs: DataFrame, k: int = 10) -> DataFrame:
+    """The k games won by the widest margin, seen from the winner.
+
+    Club game rows count once per (game_id, club_id); rows with unknown goals
+    are left out. Ties in margin go to more goals scored, then game id, then
+    club id. The winner's name comes from clubs (NULL when the id is unknown).
+    """
+    rows = club_games.select("game_id", "club_id", "opponent_id", "own_goals", "opponent_goals").dropDuplicates(
+        ["game_id", "club_id"]
+    )
+    wins = rows.where(F.col("own_goals") > F.col("opponent_goals")).withColumn(
+        "margin", F.col("own_goals") - F.col("opponent_goals")
+    )
+    order = [F.col("margin").desc(), F.col("own_goals").desc(), F.col("game_id"), F.col("club_id")]
+    top = top_rows(wins, order, k)
+    names = clubs.select("club_id", "name").dropDuplicates(["club_id"])
+    return top.join(names, "club_id", "left").select(
+        "game_id", "club_id", "name", "opponent_id", "own_goals", "opponent_goals", "margin"
+    )
+
+
+def biggest_wins_job(spark: SparkSession, root: str) -> DataFrame:
+    club_games = read_table(spark, root, "club_games", ["game_id", "club_id", "opponent_id", "own_goals", "opponent_goals"])
+    return biggest_wins(club_games, read_table(spark, root, "clubs", ["club_id", "name"]))
+
+
+BIGGEST_WINS_SQL = """
+WITH r AS (SELECT DISTINCT game_id, club_id, opponent_id, own_goals, opponent_goals FROM club_games
+           WHERE own_goals > opponent_goals),
+t AS (SELECT *, own_goals - opponent_goals AS margin FROM r
+      ORDER BY margin DESC, own_goals DESC, game_id, club_id LIMIT 10),
+c AS (SELECT DISTINCT club_id, name FROM clubs)
+SELECT t.game_id, t.club_id, c.name, t.opponent_id, t.own_goals, t.opponent_goals, t.margin
+FROM t LEFT JOIN c USING (club_id)
+"""

@@ -301,3 +301,37 @@ SELECT competition_id, name AS competition_name, season,
        goals_for - goals_against AS goal_difference, wins * 3 + draws AS points
 FROM t
 """
+
+
+# ---- discipline ------------------------------------------------------------------------
+
+def club_discipline(appearances: DataFrame) -> DataFrame:
+    """Cards per club and season over current appearance rows.
+
+    club_id is the club the player played for. games counts distinct games;
+    yellow_cards and red_cards are sums (NULL when all values are NULL);
+    cards_per_game is (yellow + red) / games with NULL cards counted as 0.
+    """
+    current = current_appearances(appearances)
+    per_club = current.groupBy(
+        F.col("player_club_id").alias("club_id"), season_of(F.col("date")).alias("season")
+    ).agg(
+        F.countDistinct("game_id").alias("games"),
+        F.sum("yellow_cards").alias("yellow_cards"),
+        F.sum("red_cards").alias("red_cards"),
+    )
+    cards = F.coalesce(F.col("yellow_cards"), F.lit(0)) + F.coalesce(F.col("red_cards"), F.lit(0))
+    return per_club.withColumn("cards_per_game", cards / F.col("games"))
+
+
+def club_discipline_job(spark: SparkSession, root: str) -> DataFrame:
+    cols = ["appearance_id", "ingested_at", "game_id", "player_club_id", "date", "yellow_cards", "red_cards"]
+    return club_discipline(_appearances(spark, root, cols))
+
+
+CLUB_DISCIPLINE_SQL = f"""
+SELECT player_club_id AS club_id, {_SEASON} AS season, COUNT(DISTINCT game_id) AS games,
+       CAST(SUM(yellow_cards) AS BIGINT) AS yellow_cards, CAST(SUM(red_cards) AS BIGINT) AS red_cards,
+       (coalesce(SUM(yellow_cards), 0) + coalesce(SUM(red_cards), 0)) / COUNT(DISTINCT game_id) AS cards_per_game
+FROM ({_CURRENT}) GROUP BY 1, 2
+"""
