@@ -1,4 +1,4 @@
-"""Single-operation jobs against reference SQL."""
+"""Single-operation jobs against the SQL of their results."""
 
 from __future__ import annotations
 

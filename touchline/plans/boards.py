@@ -166,7 +166,7 @@ def club_goal_difference_job(spark: SparkSession, root: str) -> DataFrame:
     return club_goal_difference(club_games, clubs)
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------
+# ---- SQL of each result (DuckDB) ------------------------------------------------------------
 
 ALL_PLAYER_LEADERBOARDS_SQL = """
 WITH t AS (

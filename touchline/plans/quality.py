@@ -156,7 +156,7 @@ def goal_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return goal_reconciliation(read_table(spark, root, "club_games"), read_table(spark, root, "appearances"))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------
+# ---- SQL of each result (DuckDB) ------------------------------------------------------------
 
 NAMESAKE_PLAYERS_SQL = """
 SELECT name, COUNT(DISTINCT player_id) AS player_ids FROM players WHERE name IS NOT NULL

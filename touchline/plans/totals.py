@@ -226,7 +226,7 @@ def season_standings_job(spark: SparkSession, root: str) -> DataFrame:
     return season_standings(club_games, appearances, read_table(spark, root, "competitions"))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------
+# ---- SQL of each result (DuckDB) ------------------------------------------------------------
 
 _CURRENT = (
     "SELECT * FROM appearances "
