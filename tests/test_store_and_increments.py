@@ -47,6 +47,24 @@ def test_replace_and_latest_rules(spark, tmp_path):
     assert read_keyed(spark, path).where("k = 'a'").select("v", "x").first() == (0, 1)
 
 
+def test_a_committed_merge_id_is_not_applied_twice(spark, tmp_path):
+    path = str(tmp_path / "kv")
+    merge_keyed(spark.createDataFrame([("a", 1)], "k string, v int"), path, ["k"], commit_id="batch-0")
+    merge_keyed(spark.createDataFrame([("a", 2)], "k string, v int"), path, ["k"], commit_id="batch-0")
+    assert [tuple(r) for r in read_keyed(spark, path).collect()] == [("a", 1)]
+    merge_keyed(spark.createDataFrame([("a", 2)], "k string, v int"), path, ["k"], commit_id="batch-1")
+    assert [tuple(r) for r in read_keyed(spark, path).collect()] == [("a", 2)]
+
+
+def test_creating_over_an_existing_table_fails(spark, tmp_path):
+    import pytest
+
+    path = str(tmp_path / "kv")
+    write_keyed(spark.createDataFrame([("a", 1)], "k string, v int"), path, ["k"])
+    with pytest.raises(FileExistsError):
+        write_keyed(spark.createDataFrame([("b", 1)], "k string, v int"), path, ["k"])
+
+
 def test_merge_creates_missing_table(spark, tmp_path):
     path = str(tmp_path / "new")
     merge_keyed(spark.createDataFrame([("a", 1)], "k string, v int"), path, ["k"], version="v")
@@ -81,6 +99,15 @@ def test_incremental_totals_equal_full_recomputation(spark, tmp_path):
     # Applying the same increment again changes nothing.
     incremental.apply_increment(later, a_path, t_path, buckets=4)
     assert sorted((tuple(r) for r in incremental.read_player_totals(spark, t_path).collect()), key=str) == expected
+    # A run that committed the totals but failed before the appearance table is
+    # finished by running the same increment id again.
+    a2, t2 = str(tmp_path / "apps2"), str(tmp_path / "totals2")
+    incremental.store_appearances(first, a2, buckets=4)
+    incremental.store_player_totals(first, t2, buckets=4)
+    deltas = incremental.appearance_deltas(later, a2, buckets=4)
+    incremental.add_to_totals(deltas, t2, buckets=4, commit_id="inc-1")
+    incremental.apply_increment(later, a2, t2, buckets=4, increment_id="inc-1")
+    assert sorted((tuple(r) for r in incremental.read_player_totals(spark, t2).collect()), key=str) == expected
     stored = incremental.read_appearances(spark, a_path, APPEARANCE_COLUMNS)
     assert stored.count() == 6
     assert stored.where(F.col("appearance_id") == "g1_p1").first().goals == 2

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from touchline.operators.ranking import board_order
 from touchline.plans.reports import top_scorers
 from touchline.plans.totals import player_career_totals
 from touchline.sources.store import read_keyed
@@ -50,7 +49,7 @@ def test_top_scorers_weekly_and_late_views(spark, tmp_path):
     jobs.start_top_scorers(
         stream, players, f"{base}/ck1", f"{base}/totals", f"{base}/board", available_now=True
     ).awaitTermination()
-    board = [tuple(r) for r in spark.read.parquet(f"{base}/board").orderBy(*board_order("total_goals", "name")).collect()]
+    board = [tuple(r) for r in jobs.read_board(spark, f"{base}/board").collect()]
     assert board == [tuple(r) for r in top_scorers(batch, players).collect()]
 
     stream = jobs.read_stream(spark, source, schema, max_files_per_trigger=1)

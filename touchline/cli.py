@@ -89,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         result = JOBS[args.job](spark, args.tables)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.mode("errorifexists").parquet(args.out)
         else:
             publish.preview(result, truncate=False)
         return 0

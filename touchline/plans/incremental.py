@@ -14,9 +14,10 @@ correction therefore replaces the earlier contribution, a re-sent copy adds
 nothing, and only the buckets holding touched appearances and players are
 rewritten.
 
-Order of writes: deltas are computed and checkpointed, then totals are
-updated, then the appearance table. A failure between the two writes needs the
-increment re-run from the previous table versions (see the notes in README).
+Each increment carries an id. Totals are committed first, then the
+appearance table, each under that id; running an increment again with the
+same id skips whatever was already committed, so a job that failed between the
+two commits is finished by simply re-running it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.dedupe import current_appearances
-from touchline.sources.store import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_keyed, read_keyed, write_keyed
+import uuid
+
+from touchline.sources.store import (
+    DEFAULT_BUCKETS,
+    bucket_of,
+    committed_ids,
+    merge_keyed,
+    read_buckets,
+    read_keyed,
+    write_keyed,
+)
 
 STATS = ["goals", "assists", "minutes_played", "yellow_cards", "red_cards"]
 TOTAL_COLUMNS = ["player_id", "appearances", *STATS]
@@ -38,9 +49,11 @@ def store_appearances(appearances: DataFrame, path: str, buckets: int = DEFAULT_
     write_keyed(current_appearances(appearances), path, ["appearance_id"], buckets)
 
 
-def merge_appearances(batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_appearances(
+    batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, commit_id: str | None = None
+) -> None:
     """Insert new appearance ids; replace stored rows by later arrivals; ignore older or equal ones."""
-    merge_keyed(batch, path, ["appearance_id"], buckets, version="ingested_at")
+    merge_keyed(batch, path, ["appearance_id"], buckets, version="ingested_at", commit_id=commit_id)
 
 
 def read_appearances(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -80,12 +93,15 @@ def read_player_totals(spark: SparkSession, path: str) -> DataFrame:
 def appearance_deltas(batch: DataFrame, appearance_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Signed per-player deltas of applying ``batch`` to the appearance table."""
     spark = batch.sparkSession
-    new = current_appearances(batch).withColumn(BUCKET, bucket_of(["appearance_id"], buckets))
-    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]  # at most `buckets` ints
-    old = (
-        spark.read.parquet(appearance_path)
-        .where(F.col(BUCKET).isin(touched))
-        .select("appearance_id", F.col("ingested_at").alias("_old_at"), *[F.col(c).alias(f"_old_{c}") for c in ["player_id", *STATS]])
+    new = current_appearances(batch)
+    touched = [r[0] for r in new.select(bucket_of(["appearance_id"], buckets)).distinct().collect()]  # <= buckets ints
+    stored = read_buckets(spark, appearance_path, touched)
+    if stored is None:
+        raise FileNotFoundError(f"no appearance table at {appearance_path}")
+    old = stored.select(
+        "appearance_id",
+        F.col("ingested_at").alias("_old_at"),
+        *[F.col(c).alias(f"_old_{c}") for c in ["player_id", *STATS]],
     )
     joined = new.join(old, "appearance_id", "left")
     changed = joined.where(F.col("_old_at").isNull() | (F.col("ingested_at") > F.col("_old_at")))
@@ -96,22 +112,34 @@ def appearance_deltas(batch: DataFrame, appearance_path: str, buckets: int = DEF
     return signed_totals(plus.unionByName(minus))
 
 
-def add_to_totals(deltas: DataFrame, totals_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def add_to_totals(
+    deltas: DataFrame, totals_path: str, buckets: int = DEFAULT_BUCKETS, commit_id: str | None = None
+) -> None:
     """Add signed deltas to the stored totals of the players they touch."""
     spark = deltas.sparkSession
-    tagged = deltas.withColumn(BUCKET, bucket_of(["player_id"], buckets))
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-    stored = spark.read.parquet(totals_path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    touched = [r[0] for r in deltas.select(bucket_of(["player_id"], buckets)).distinct().collect()]
+    stored = read_buckets(spark, totals_path, touched)
     value_cols = [c for c in deltas.columns if c != "player_id"]
-    both = stored.unionByName(deltas)
+    both = deltas if stored is None else stored.unionByName(deltas)
     updated = both.groupBy("player_id").agg(*[F.sum(c).alias(c) for c in value_cols])
-    merge_keyed(updated, totals_path, ["player_id"], buckets)
+    merge_keyed(updated, totals_path, ["player_id"], buckets, commit_id=commit_id)
 
 
 def apply_increment(
-    batch: DataFrame, appearance_path: str, totals_path: str, buckets: int = DEFAULT_BUCKETS
+    batch: DataFrame,
+    appearance_path: str,
+    totals_path: str,
+    buckets: int = DEFAULT_BUCKETS,
+    increment_id: str | None = None,
 ) -> None:
-    """Apply new appearance rows to both stored tables."""
-    deltas = appearance_deltas(batch, appearance_path, buckets).checkpoint(eager=True)
-    add_to_totals(deltas, totals_path, buckets)
-    merge_appearances(batch, appearance_path, buckets)
+    """Apply new appearance rows to both stored tables.
+
+    ``increment_id`` names the increment (for example its landing folder); an
+    increment already committed under that id is not applied twice.
+    """
+    spark = batch.sparkSession
+    increment_id = increment_id or uuid.uuid4().hex
+    if increment_id not in committed_ids(spark, totals_path):
+        deltas = appearance_deltas(batch, appearance_path, buckets)
+        add_to_totals(deltas, totals_path, buckets, commit_id=increment_id)
+    merge_appearances(batch, appearance_path, buckets, commit_id=increment_id)

@@ -63,7 +63,7 @@ def ingest_tables(
             failures.append(str(err))
             continue
         target = table_path(out_dir, table)
-        typed.write.mode("overwrite").parquet(target)
+        typed.write.mode("errorifexists").parquet(target)
         loaded.append((table, spark.read.parquet(target).count()))
     if failures:
         raise MissingColumnsError("; ".join(failures))

@@ -143,12 +143,12 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def save(fitted: FittedModel, path: str) -> None:
-    """Store the fitted pipeline and its held-out score under ``path``."""
-    fitted.model.write().overwrite().save(f"{path}/pipeline")
+    """Store the fitted pipeline and its held-out score under ``path`` (a new folder)."""
+    fitted.model.write().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
     report = {"held_out_r2": fitted.held_out_r2, "held_out_players": fitted.held_out_players,
               "training_players": fitted.training_players}
-    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("errorifexists").text(
         f"{path}/score"
     )
 

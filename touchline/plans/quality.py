@@ -95,7 +95,7 @@ def validate_appearances(appearances: DataFrame, players: DataFrame, out_dir: st
     if out_dir is None:
         return judged.where(F.col("reason").isNotNull()).select("appearance_id", "ingested_at", "reason")
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-    judged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    judged.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     spark = appearances.sparkSession
     quarantined = spark.read.parquet(f"{out_dir}/status=quarantined")
     return quarantined.select("appearance_id", "ingested_at", "reason")

@@ -58,5 +58,5 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str, options: dict[str, str] | None = None) -> None:
-    """Write ``df`` as a folder of CSV part files with a header row, replacing ``path``."""
-    df.write.mode("overwrite").options(**{**WRITE_OPTIONS, **(options or {})}).csv(path)
+    """Write ``df`` as a new folder of CSV part files with a header row (fails if ``path`` exists)."""
+    df.write.mode("errorifexists").options(**{**WRITE_OPTIONS, **(options or {})}).csv(path)

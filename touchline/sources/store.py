@@ -1,58 +1,121 @@
-"""Keyed Parquet tables that are updated in place.
-
-A keyed table holds one row per key. It is stored as Parquet partitioned by a
-hash bucket of the key (``bucket = pmod(xxhash64(keys), buckets)``). A merge
-touches only the buckets its updates fall into: it reads those buckets
-(partition pruning), combines them with the updates, cuts the lineage with a
-reliable checkpoint (the files are about to be replaced) and rewrites exactly
-those buckets with dynamic partition overwrite. Untouched buckets are never
-read or rewritten.
-
-Two merge rules:
-
-* replace: an update replaces the stored row of its key;
-* latest: the row with the greater version column wins; on a tie the stored
-  row stays, so applying the same updates twice changes nothing.
-
-One writer per table at a time. Keys compare NULL-safely (a NULL key is a key).
+"""Keyed Parquet tables that are updated by merges without deleting anything.
+
+A keyed table holds one row per key, spread over hash buckets of the key
+(``bucket = pmod(xxhash64(keys), buckets)``). Its folder holds:
+
+* ``data/v=<n>-<id>/bucket=<b>/`` -- the rows of bucket b as of version n;
+* ``commits/`` -- a small JSON table with one row per committed version:
+  version number, commit id, its data folder, the buckets it wrote, schema.
+
+A merge reads only the current files of the buckets its updates fall into,
+combines them with the updates, and writes those buckets as a new version.
+The version becomes visible when its commit row is written, which happens
+after the data write has committed, so a failed merge leaves the table as it
+was. Readers take, for every bucket, the folder of the latest version that
+wrote it. Files are never rewritten or deleted; superseded versions stay
+behind until an operator removes them.
+
+Merges may carry a ``commit_id``: a merge whose id is already committed does
+nothing, which makes replays (a streaming micro-batch run again after a
+failure, a batch job re-run) exactly-once.
+
+Two merge rules: *replace* (an update replaces the stored row of its key) and
+*latest* (the row with the greater version column wins; on a tie the stored
+row stays). One writer per table at a time. Keys compare NULL-safely.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from touchline.session import checkpoint_root
+from pyspark.sql.types import StructType
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
+_COMMIT_SCHEMA = "version long, commit_id string, folder string, buckets array<int>, schema string"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create or replace a keyed table (``df`` must hold one row per key)."""
-    tagged = df.withColumn(BUCKET, bucket_of(keys, buckets))
-    tagged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def _commits(spark: SparkSession, path: str) -> list:
+    try:
+        rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/commits").collect()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return []
+        raise
+    return sorted(rows, key=lambda r: r.version)  # one small row per version
+
+
+def committed_ids(spark: SparkSession, path: str) -> set[str]:
+    return {c.commit_id for c in _commits(spark, path) if c.commit_id}
+
+
+def _current(commits: list, only: Iterable[int] | None = None) -> list[str]:
+    """Folder of the latest version of every bucket (or of the buckets in ``only``)."""
+    latest: dict[int, str] = {}
+    for c in commits:
+        for b in c.buckets:
+            latest[b] = f"{c.folder}/{BUCKET}={b}"
+    wanted = latest if only is None else {b: latest[b] for b in only if b in latest}
+    return sorted(wanted.values())
+
+
+def _read(spark: SparkSession, commits: list, only: Iterable[int] | None = None) -> DataFrame | None:
+    if not commits:
+        return None
+    schema = StructType.fromJson(json.loads(commits[-1].schema))
+    folders = _current(commits, only)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a keyed table, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The current rows of a keyed table."""
+    df = _read(spark, _commits(spark, path))
+    if df is None:
+        raise FileNotFoundError(f"no keyed table at {path}")
+    return df
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def read_buckets(spark: SparkSession, path: str, buckets: Iterable[int]) -> DataFrame | None:
+    """Current rows of the given buckets only (None if the table does not exist yet)."""
+    return _read(spark, _commits(spark, path), list(buckets))
+
+
+def _write_version(df: DataFrame, path: str, keys: Sequence[str], buckets: int, commits: list,
+                   commit_id: str | None) -> None:
+    spark = df.sparkSession
+    version = commits[-1].version + 1 if commits else 0
+    folder = f"{path.rstrip('/')}/data/v={version:09d}-{uuid.uuid4().hex[:8]}"
+    tagged = df.withColumn(BUCKET, bucket_of(keys, buckets))
+    tagged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
     try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+        written = sorted(r[0] for r in spark.read.parquet(folder).select(BUCKET).distinct().collect())
+    except AnalysisException:  # nothing written: an empty table
+        written = []
+    record = [(version, commit_id, folder, written, df.schema.json())]
+    spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/commits")
+
+
+def write_keyed(
+    df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS, commit_id: str | None = None
+) -> None:
+    """Create a keyed table from ``df`` (one row per key). Fails if ``path`` already holds one."""
+    commits = _commits(df.sparkSession, path)
+    if commits:
+        if commit_id is not None and commit_id in {c.commit_id for c in commits}:
+            return
+        raise FileExistsError(f"a keyed table already exists at {path}")
+    _write_version(df, path, keys, buckets, commits, commit_id)
 
 
 def merge_keyed(
@@ -61,6 +124,7 @@ def merge_keyed(
     keys: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
     version: str | None = None,
+    commit_id: str | None = None,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``path`` (created if absent).
 
@@ -68,16 +132,18 @@ def merge_keyed(
     ``updates`` may hold several rows per key; the rule picks one.
     """
     spark = updates.sparkSession
-    checkpoint_root(spark)
-    incoming = updates.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn("_src", F.lit(1))
-    stored = _stored(spark, path)
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` ints
-    if not touched:
+    commits = _commits(spark, path)
+    if commit_id is not None and commit_id in {c.commit_id for c in commits}:
+        return
+    incoming = updates.withColumn("_src", F.lit(1))
+    touched = [r[0] for r in updates.select(bucket_of(keys, buckets)).distinct().collect()]  # <= buckets ints
+    if not touched and commits:
         return
+    stored = _read(spark, commits, touched)
     if stored is None:
         combined = incoming
     else:
-        current = stored.where(F.col(BUCKET).isin(touched)).withColumn("_src", F.lit(0))
+        current = stored.withColumn("_src", F.lit(0))
         combined = current.unionByName(incoming.select(*current.columns))
     if version is None:
         order = [F.col("_src").desc()]
@@ -85,11 +151,4 @@ def merge_keyed(
         order = [F.col(version).desc_nulls_last(), F.col("_src").asc()]
     w = Window.partitionBy(*keys).orderBy(*order)
     merged = combined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    _write_version(merged, path, keys, buckets, commits, commit_id)

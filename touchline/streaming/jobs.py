@@ -4,12 +4,13 @@ Each view is a Structured Streaming query with its progress in a checkpoint
 folder; stopping a query and starting it again with the same checkpoint
 resumes where it left off. Results are kept in keyed Parquet tables (see
 :mod:`touchline.sources.store`) that each micro-batch updates in place through
-``foreachBatch``. Every sink write is idempotent (it replaces rows by key with
-absolute values), so a micro-batch replayed after a failure leaves the same
-table.
+``foreachBatch``. Every sink write replaces rows by key with absolute values
+and is committed under the micro-batch id, so a micro-batch replayed after a
+failure is written exactly once.
 
 * top scorers: stream-static join to players, running goal totals per name in
-  the state store, the current top 10 published after every micro-batch;
+  the state store, the current top 10 (with positions) published as a new
+  version of the board table after every micro-batch;
 * club wins: running wins per club name;
 * appearance dedupe: the appearance table upserted with the latest arrival;
 * career totals: corrections handled with per-appearance state that retracts
@@ -33,7 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from touchline.functions.calendar import MICROS_PER_DAY, utc_day_start_micros, week_start
-from touchline.operators.ranking import board_order
+from touchline.operators.ranking import board_order, top_k_per_group
 from touchline.plans.incremental import STATS, merge_appearances, read_player_totals, signed_totals
 from touchline.sources.store import DEFAULT_BUCKETS, merge_keyed, read_keyed
 from touchline.streaming import retraction
@@ -67,6 +68,15 @@ def _held(sink):
     return run
 
 
+def _merge_sink(path: str, keys: list[str], buckets: int):
+    """Upsert each micro-batch's updated rows by key; a replayed batch id is skipped."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_keyed(batch, path, keys, buckets, commit_id=f"batch-{batch_id}")
+
+    return sink
+
+
 def _run(stream: DataFrame, mode: str, checkpoint: str, sink, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_held(sink))
     if available_now:
@@ -89,14 +99,20 @@ def start_top_scorers(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, totals_path, ["name"], buckets)
+        commit = f"batch-{batch_id}"
+        merge_keyed(batch, totals_path, ["name"], buckets, commit_id=commit)
         current = read_keyed(batch.sparkSession, totals_path)
-        top = current.orderBy(*board_order("total_goals", "name")).limit(k)
-        top.write.mode("overwrite").parquet(board_path)
+        top = top_k_per_group(current.withColumn("_board", F.lit(1)), ["_board"], board_order("total_goals", "name"), k)
+        merge_keyed(top.drop("_board"), board_path, ["position"], 1, commit_id=commit)
 
     return _run(totals, "update", checkpoint, publish, available_now)
 
 
+def read_board(spark: SparkSession, board_path: str) -> DataFrame:
+    """The latest published top-scorer board: (name, total_goals) by position."""
+    return read_keyed(spark, board_path).orderBy("position").select("name", "total_goals")
+
+
 # ---- club wins ----------------------------------------------------------------------
 
 def start_club_wins(
@@ -110,7 +126,7 @@ def start_club_wins(
         .groupBy("name")
         .agg(F.sum("is_win").cast("bigint").alias("wingames"))
     )
-    return _run(wins, "update", checkpoint, lambda b, _: merge_keyed(b, wins_path, ["name"], buckets), available_now)
+    return _run(wins, "update", checkpoint, _merge_sink(wins_path, ["name"], buckets), available_now)
 
 
 # ---- appearance dedupe ----------------------------------------------------------------
@@ -120,7 +136,10 @@ def start_appearance_dedupe(
     buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
 ) -> StreamingQuery:
     """Upsert each micro-batch into the appearance table; the latest arrival wins."""
-    return _run(appearances, "append", checkpoint, lambda b, _: merge_appearances(b, store_path, buckets), available_now)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_appearances(batch, store_path, buckets, commit_id=f"batch-{batch_id}")
+
+    return _run(appearances, "append", checkpoint, upsert, available_now)
 
 
 # ---- career totals with corrections ---------------------------------------------------------
@@ -142,7 +161,7 @@ def start_career_totals(
         )
     )
     totals = signed_totals(contributions)
-    return _run(totals, "update", checkpoint, lambda b, _: merge_keyed(b, totals_path, ["player_id"], buckets), available_now)
+    return _run(totals, "update", checkpoint, _merge_sink(totals_path, ["player_id"], buckets), available_now)
 
 
 def read_career_totals(spark: SparkSession, totals_path: str) -> DataFrame:
@@ -160,7 +179,7 @@ def start_weekly_competition_goals(
         F.count(F.lit(1)).alias("appearances"), F.sum("goals").alias("goals")
     )
     keys = ["competition_id", "week_start"]
-    return _run(weekly, "update", checkpoint, lambda b, _: merge_keyed(b, path, keys, buckets), available_now)
+    return _run(weekly, "update", checkpoint, _merge_sink(path, keys, buckets), available_now)
 
 
 # ---- late arrivals ---------------------------------------------------------------------
@@ -182,4 +201,4 @@ def start_late_arrivals(
         F.count(F.when(late, 1)).alias("late_rows"),
         F.max(F.floor(F.col("_delay") / F.lit(MICROS_PER_DAY))).cast("int").alias("max_delay_days"),
     )
-    return _run(monitor, "update", checkpoint, lambda b, _: merge_keyed(b, path, ["competition_id"], buckets), available_now)
+    return _run(monitor, "update", checkpoint, _merge_sink(path, ["competition_id"], buckets), available_now)
