@@ -95,10 +95,12 @@ def validate_appearances(appearances: DataFrame, players: DataFrame, out_dir: st
     if out_dir is None:
         return judged.where(F.col("reason").isNotNull()).select("appearance_id", "ingested_at", "reason")
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-    judged.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(out_dir)
+    written = judged.withColumn("status", status)
+    written.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     spark = appearances.sparkSession
-    quarantined = spark.read.parquet(f"{out_dir}/status=quarantined")
-    return quarantined.select("appearance_id", "ingested_at", "reason")
+    # Read with the known schema: an outcome with no rows has no folder at all.
+    stored = spark.read.schema(written.schema).parquet(out_dir)
+    return stored.where(F.col("status") == "quarantined").select("appearance_id", "ingested_at", "reason")
 
 
 def goal_reconciliation(club_games: DataFrame, appearances: DataFrame) -> DataFrame:
