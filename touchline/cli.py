@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from touchline.plans import approx, boards, building_blocks, model, publish, quality, ratings, reports, totals
 
 JOBS = {
-    **{name: (lambda n: lambda s, r: reports.report(s, r, n))(name) for name in reports.REPORT_TABLES},
+    **{name: getattr(reports, f"{name}_job") for name in reports.REPORT_TABLES},
     "all_player_leaderboards": boards.all_player_leaderboards_job,
     "all_club_leaderboards": boards.all_club_leaderboards_job,
     "top_scorers_by_competition": boards.top_scorers_by_competition_job,
