@@ -22,6 +22,7 @@ two commits is finished by simply re-running it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,6 +141,10 @@ def apply_increment(
     spark = batch.sparkSession
     increment_id = increment_id or uuid.uuid4().hex
     if increment_id not in committed_ids(spark, totals_path):
-        deltas = appearance_deltas(batch, appearance_path, buckets)
-        add_to_totals(deltas, totals_path, buckets, commit_id=increment_id)
+        # Held once: the deltas feed both the bucket lookup and the merge.
+        deltas = appearance_deltas(batch, appearance_path, buckets).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            add_to_totals(deltas, totals_path, buckets, commit_id=increment_id)
+        finally:
+            deltas.unpersist()
     merge_appearances(batch, appearance_path, buckets, commit_id=increment_id)
