@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from touchline.plans.reports import top_scorers
@@ -17,7 +19,8 @@ def _land(spark, rows, folder):
     spark.createDataFrame(rows, APPEARANCE_SCHEMA).coalesce(1).write.parquet(folder)
 
 
-def test_career_totals_survive_a_restart(spark, tmp_path):
+@pytest.mark.parametrize("state_api", ["pandas", "transform"])
+def test_career_totals_survive_a_restart(spark, tmp_path, state_api):
     first = [appearance("a1", 1, 1, 90, 1), appearance("a2", 2, None, 45, 1), appearance("a1", 1, 1, 90, 1)]
     second = [appearance("a3", 1, 2, 30, 3), appearance("a2", 2, 1, 45, 2)]  # new row + correction
     third = [appearance("a1", 1, 5, 90, 20), appearance("a4", None, 1, 1, 20)]  # late correction, no player
@@ -25,11 +28,18 @@ def test_career_totals_survive_a_restart(spark, tmp_path):
     schema = spark.createDataFrame([], APPEARANCE_SCHEMA).schema
     _land(spark, first, f"{source}/s=0")
     _land(spark, second, f"{source}/s=1")
-    stream = jobs.read_stream(spark, source, schema, max_files_per_trigger=1)
-    jobs.start_career_totals(stream, f"{base}/ck", f"{base}/totals", available_now=True).awaitTermination()
-    _land(spark, third, f"{source}/s=2")  # lands while the view is stopped
-    stream = jobs.read_stream(spark, source, schema, max_files_per_trigger=1)
-    jobs.start_career_totals(stream, f"{base}/ck", f"{base}/totals", available_now=True).awaitTermination()
+    if state_api == "transform":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", jobs.ROCKSDB_PROVIDER)
+    try:
+        for landing in (None, third):
+            if landing is not None:
+                _land(spark, landing, f"{source}/s=2")  # lands while the view is stopped
+            stream = jobs.read_stream(spark, source, schema, max_files_per_trigger=1)
+            jobs.start_career_totals(
+                stream, f"{base}/ck", f"{base}/totals", available_now=True, state_api=state_api
+            ).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     everything = spark.createDataFrame(first + second + third, APPEARANCE_SCHEMA)
     expected = sorted((tuple(r) for r in player_career_totals(everything).collect()), key=str)
     assert sorted((tuple(r) for r in jobs.read_career_totals(spark, f"{base}/totals").collect()), key=str) == expected

@@ -144,23 +144,42 @@ def start_appearance_dedupe(
 
 # ---- career totals with corrections ---------------------------------------------------------
 
-def start_career_totals(
-    appearances: DataFrame, checkpoint: str, totals_path: str,
-    buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
-) -> StreamingQuery:
-    """Per-player career totals over current appearance rows, corrections included."""
-    contributions = (
-        appearances.select("appearance_id", "ingested_at", "player_id", *STATS)
-        .groupBy("appearance_id")
-        .applyInPandasWithState(
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _contributions(appearances: DataFrame, state_api: str) -> DataFrame:
+    rows = appearances.select("appearance_id", "ingested_at", "player_id", *STATS).groupBy("appearance_id")
+    if state_api == "auto":
+        provider = appearances.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass", "")
+        state_api = "transform" if provider == ROCKSDB_PROVIDER else "pandas"
+    if state_api == "transform":
+        return rows.transformWithStateInPandas(
+            retraction.RetractReplacedProcessor(), retraction.CONTRIBUTION_SCHEMA, "Append", "None"
+        )
+    if state_api == "pandas":
+        return rows.applyInPandasWithState(
             retraction.retract_replaced,
             retraction.CONTRIBUTION_SCHEMA,
             retraction.STATE_SCHEMA,
             "append",
             GroupStateTimeout.NoTimeout,
         )
-    )
-    totals = signed_totals(contributions)
+    raise ValueError(f"unknown state_api {state_api!r}")
+
+
+def start_career_totals(
+    appearances: DataFrame, checkpoint: str, totals_path: str,
+    buckets: int = DEFAULT_BUCKETS, available_now: bool = False, state_api: str = "auto",
+) -> StreamingQuery:
+    """Per-player career totals over current appearance rows, corrections included.
+
+    ``state_api`` picks the per-appearance state operator: ``"transform"``
+    (transformWithStateInPandas, needs the RocksDB state store, lower per-key
+    cost), ``"pandas"`` (applyInPandasWithState, any state store) or
+    ``"auto"`` (transform when the session uses RocksDB). A checkpoint keeps
+    the operator it was started with, so restart with the same choice.
+    """
+    totals = signed_totals(_contributions(appearances, state_api))
     return _run(totals, "update", checkpoint, _merge_sink(totals_path, ["player_id"], buckets), available_now)
 
 

@@ -1,8 +1,9 @@
 """Per-appearance state for streamed corrections.
 
-Runs inside Python workers through ``applyInPandasWithState``. The module only
-depends on pandas so that it can be shipped to workers by value (no need for
-this package to be installed on executors).
+Runs inside Python workers through ``applyInPandasWithState`` (any state
+store) or ``transformWithStateInPandas`` (RocksDB state store). The module
+only depends on pandas and PySpark so that it can be shipped to workers by
+value (no need for this package to be installed on executors).
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 STATS = ["goals", "assists", "minutes_played", "yellow_cards", "red_cards"]
 CONTRIBUTION_SCHEMA = "sign int, player_id long, " + ", ".join(f"{s} long" for s in STATS)
@@ -46,3 +48,35 @@ def retract_replaced(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd
     out.append((1, *values))
     state.update((arrived.to_pydatetime(), *values))
     yield pd.DataFrame(out, columns=OUTPUT_COLUMNS, dtype=object)
+
+
+class RetractReplacedProcessor(StatefulProcessor):
+    """The same per-appearance logic for ``transformWithStateInPandas``.
+
+    Needs the RocksDB state store; its per-key overhead in PySpark is lower
+    than that of ``applyInPandasWithState``.
+    """
+
+    def init(self, handle) -> None:
+        self.latest = handle.getValueState("latest", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [b for b in rows if len(b)]
+        if not frames:
+            return
+        batch = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        pos = int(batch["ingested_at"].to_numpy().argmax())
+        arrived = batch["ingested_at"].iat[pos]
+        out = []
+        if self.latest.exists():
+            old = self.latest.get()
+            if arrived <= pd.Timestamp(old[0]):
+                return
+            out.append((-1, *old[1:]))
+        values = tuple(_value(batch[c].iat[pos]) for c in ["player_id", *STATS])
+        out.append((1, *values))
+        self.latest.update((arrived.to_pydatetime(), *values))
+        yield pd.DataFrame(out, columns=OUTPUT_COLUMNS, dtype=object)
+
+    def close(self) -> None:
+        pass
