@@ -84,3 +84,19 @@ def test_birth_city_counts(spark, cities):
         counts[c] += 1
     expected = sorted(counts.items(), key=lambda r: (-r[1], r[0] is None, r[0] or ""))[:11]
     assert [tuple(r) for r in reports.top_birth_cities(df).collect()] == expected
+
+
+def test_positions_number_rows_across_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from touchline.operators.ranking import with_positions
+
+    df = spark.range(20_000).select(
+        F.when(F.col("id") % 97 == 0, None).otherwise(F.col("id") * 7919 % 1000).alias("total"),
+        F.concat(F.lit("n"), (F.col("id") % 1500).cast("string")).alias("name"),
+    ).repartition(13)
+    got = with_positions(df, board_order("total", "name")).collect()
+    assert sorted(r.position for r in got) == list(range(1, 20_001))
+    ranked = [(r.total, r.name) for r in sorted(got, key=lambda r: r.position)]
+    expected = sorted(((r.total, r.name) for r in got), key=lambda t: (t[0] is None, -(t[0] or 0), t[1]))
+    assert ranked == expected
