@@ -27,9 +27,11 @@ def test_held_out_log_value_r2(features, seed):
     assert fitted.held_out_r2 >= 0.25
 
 
-def test_predictions_cover_every_player(spark, sf001, tmp_path):
-    predictions = model.market_value_model_job(spark, sf001, model_dir=str(tmp_path / "model"), seed=5)
-    players = read_table(spark, sf001, "players", ["player_id"]).distinct()
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_predictions_cover_every_player(spark, data_root, tmp_path, folder):
+    root = os.path.join(data_root, folder)
+    predictions = model.market_value_model_job(spark, root, model_dir=str(tmp_path / "model"), seed=5)
+    players = read_table(spark, root, "players", ["player_id"]).distinct()
     assert predictions.count() == players.count()
     assert predictions.select("player_id").distinct().count() == players.count()
     values = [r[0] for r in predictions.select("predicted_value_in_eur").collect()]

@@ -54,6 +54,7 @@ class FittedModel:
     held_out_r2: float
     held_out_players: int
     training_players: int
+    log_value_range: tuple[float, float]  # smallest and largest training label
 
 
 def _per_appearance(column: str):
@@ -129,17 +130,25 @@ def train(features: DataFrame, seed: int | None = None, holdout: float = HOLDOUT
     labelled = features.where(F.col("label").isNotNull())
     held_out, training = labelled.randomSplit([holdout, 1.0 - holdout], seed=seed)
     training = training.cache()
+    low, high = training.agg(F.min("label"), F.max("label")).first()
     model = _pipeline().fit(training)
-    scored = model.transform(held_out)
+    scored = model.transform(held_out).withColumn("prediction", _clamped(F.col("prediction"), (low, high)))
     r2 = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2").evaluate(scored)
-    fitted = FittedModel(model, r2, held_out.count(), training.count())
+    fitted = FittedModel(model, r2, held_out.count(), training.count(), (float(low), float(high)))
     training.unpersist()
     return fitted
 
 
-def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
+def _clamped(prediction, bounds: tuple[float, float]):
+    """Keep log predictions inside the range of values seen in training, so that
+    extrapolation can never produce zero or infinite values."""
+    return F.least(F.greatest(prediction, F.lit(bounds[0])), F.lit(bounds[1]))
+
+
+def predict(fitted: FittedModel, features: DataFrame) -> DataFrame:
     """(player_id, predicted_value_in_eur) for every player in ``features``."""
-    return model.transform(features).select("player_id", F.exp("prediction").alias("predicted_value_in_eur"))
+    log_value = _clamped(F.col("prediction"), fitted.log_value_range)
+    return fitted.model.transform(features).select("player_id", F.exp(log_value).alias("predicted_value_in_eur"))
 
 
 def save(fitted: FittedModel, path: str) -> None:
@@ -147,7 +156,7 @@ def save(fitted: FittedModel, path: str) -> None:
     fitted.model.write().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
     report = {"held_out_r2": fitted.held_out_r2, "held_out_players": fitted.held_out_players,
-              "training_players": fitted.training_players}
+              "training_players": fitted.training_players, "log_value_range": list(fitted.log_value_range)}
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("errorifexists").text(
         f"{path}/score"
     )
@@ -171,4 +180,4 @@ def market_value_model_job(
     fitted = train(features, seed=seed)
     print(f"market value model: held-out R^2 {fitted.held_out_r2:.3f} on {fitted.held_out_players} players")
     save(fitted, model_dir or work_dir(spark, "market-value-model"))
-    return predict(fitted.model, features)
+    return predict(fitted, features)
