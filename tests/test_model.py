@@ -6,7 +6,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from touchline.plans import model
 from touchline.sources.tables import read_table

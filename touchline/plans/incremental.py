@@ -22,13 +22,13 @@ two commits is finished by simply re-running it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.dedupe import current_appearances
-import uuid
-
 from touchline.sources.store import (
     DEFAULT_BUCKETS,
     bucket_of,
