@@ -17,6 +17,7 @@ CASES = {
     "club_goal_difference": (boards.club_goal_difference_job, boards.CLUB_GOAL_DIFFERENCE_SQL),
     "biggest_wins": (boards.biggest_wins_job, boards.BIGGEST_WINS_SQL),
     "club_discipline": (totals.club_discipline_job, totals.CLUB_DISCIPLINE_SQL),
+    "competition_scoring_rates": (totals.competition_scoring_rates_job, totals.COMPETITION_SCORING_RATES_SQL),
     "dedupe_appearances": (totals.dedupe_appearances_job, totals.DEDUPE_APPEARANCES_SQL),
     "player_career_totals": (totals.player_career_totals_job, totals.PLAYER_CAREER_TOTALS_SQL),
     "player_season_totals": (totals.player_season_totals_job, totals.PLAYER_SEASON_TOTALS_SQL),

@@ -31,6 +31,7 @@ JOBS = {
     "club_goal_difference": boards.club_goal_difference_job,
     "biggest_wins": boards.biggest_wins_job,
     "club_discipline": totals.club_discipline_job,
+    "competition_scoring_rates": totals.competition_scoring_rates_job,
     "dedupe_appearances": totals.dedupe_appearances_job,
     "player_career_totals": totals.player_career_totals_job,
     "player_season_totals": totals.player_season_totals_job,

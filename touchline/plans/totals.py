@@ -335,3 +335,52 @@ SELECT player_club_id AS club_id, {_SEASON} AS season, COUNT(DISTINCT game_id) A
        (coalesce(SUM(yellow_cards), 0) + coalesce(SUM(red_cards), 0)) / COUNT(DISTINCT game_id) AS cards_per_game
 FROM ({_CURRENT}) GROUP BY 1, 2
 """
+
+
+# ---- scoring rates ---------------------------------------------------------------------
+
+def competition_scoring_rates(club_games: DataFrame, appearances: DataFrame) -> DataFrame:
+    """Goals per game and results by venue, per competition and season.
+
+    Club game rows count once per (game_id, club_id) and need both goals; a
+    game's competition and match day come from its appearance rows. goals sums
+    each side's own goals from its own row; games counts distinct games;
+    home_wins, away_wins and draws are counted from the home side's row.
+    """
+    rows = _club_game_rows(club_games).where(
+        F.col("own_goals").isNotNull() & F.col("opponent_goals").isNotNull()
+    )
+    games = game_competitions(appearances)
+    home = F.col("hosting") == "Home"
+    own, opp = F.col("own_goals"), F.col("opponent_goals")
+    rates = rows.join(games, "game_id").groupBy("competition_id", season_of(F.col("date")).alias("season")).agg(
+        F.countDistinct("game_id").alias("games"),
+        F.sum(own).alias("goals"),
+        F.count(F.when(home & (own > opp), 1)).alias("home_wins"),
+        F.count(F.when(home & (own < opp), 1)).alias("away_wins"),
+        F.count(F.when(home & (own == opp), 1)).alias("draws"),
+    )
+    return rates.withColumn("goals_per_game", F.col("goals") / F.col("games")).select(
+        "competition_id", "season", "games", "goals", "goals_per_game", "home_wins", "away_wins", "draws"
+    )
+
+
+def competition_scoring_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    club_games = read_table(
+        spark, root, "club_games", ["game_id", "club_id", "own_goals", "opponent_goals", "hosting"]
+    )
+    appearances = _appearances(spark, root, ["game_id", "competition_id", "date"])
+    return competition_scoring_rates(club_games, appearances)
+
+
+COMPETITION_SCORING_RATES_SQL = f"""
+WITH g AS (SELECT game_id, min(competition_id) AS competition_id, min(date) AS date FROM appearances GROUP BY game_id),
+r AS (SELECT DISTINCT game_id, club_id, own_goals, opponent_goals, hosting FROM club_games
+      WHERE own_goals IS NOT NULL AND opponent_goals IS NOT NULL)
+SELECT g.competition_id, {_SEASON.replace('date', 'g.date')} AS season, COUNT(DISTINCT r.game_id) AS games,
+       CAST(SUM(own_goals) AS BIGINT) AS goals, SUM(own_goals) / COUNT(DISTINCT r.game_id) AS goals_per_game,
+       COUNT(*) FILTER (WHERE hosting = 'Home' AND own_goals > opponent_goals) AS home_wins,
+       COUNT(*) FILTER (WHERE hosting = 'Home' AND own_goals < opponent_goals) AS away_wins,
+       COUNT(*) FILTER (WHERE hosting = 'Home' AND own_goals = opponent_goals) AS draws
+FROM r JOIN g USING (game_id) GROUP BY 1, 2
+"""
