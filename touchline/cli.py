@@ -32,6 +32,7 @@ JOBS = {
     "biggest_wins": boards.biggest_wins_job,
     "club_discipline": totals.club_discipline_job,
     "competition_scoring_rates": totals.competition_scoring_rates_job,
+    "player_rolling_form": totals.player_rolling_form_job,
     "dedupe_appearances": totals.dedupe_appearances_job,
     "player_career_totals": totals.player_career_totals_job,
     "player_season_totals": totals.player_season_totals_job,

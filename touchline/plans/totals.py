@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.calendar import season_of
 from touchline.operators.dedupe import current_appearances, one_row_per_key
+from touchline.operators.rolling import rolling
 from touchline.sources.tables import read_table
 
 STAT_COLUMNS = ["goals", "assists", "minutes_played", "yellow_cards", "red_cards"]
@@ -384,3 +385,47 @@ SELECT g.competition_id, {_SEASON.replace('date', 'g.date')} AS season, COUNT(DI
        COUNT(*) FILTER (WHERE hosting = 'Home' AND own_goals = opponent_goals) AS draws
 FROM r JOIN g USING (game_id) GROUP BY 1, 2
 """
+
+
+# ---- form -----------------------------------------------------------------------------
+
+FORM_GAMES = 5
+
+
+def player_rolling_form(appearances: DataFrame, games: int = FORM_GAMES) -> DataFrame:
+    """Goals and minutes over each player's last ``games`` current appearances.
+
+    One row per current appearance with a player: the sums cover that
+    appearance and the player's ``games - 1`` appearances before it, ordered by
+    match day and then appearance id. Sums skip NULLs (NULL when all are NULL);
+    ``window_games`` is how many appearances the window holds.
+    """
+    current = current_appearances(appearances).where(F.col("player_id").isNotNull()).select(
+        "player_id", "date", "appearance_id", "goals", "minutes_played"
+    )
+    return rolling(
+        current,
+        "player_id",
+        ["date", "appearance_id"],
+        games,
+        {
+            "goals_last_games": F.sum("goals"),
+            "minutes_last_games": F.sum("minutes_played"),
+            "window_games": F.count(F.lit(1)),
+        },
+    ).select("player_id", "appearance_id", "date", "goals_last_games", "minutes_last_games", "window_games")
+
+
+def player_rolling_form_job(spark: SparkSession, root: str) -> DataFrame:
+    cols = ["appearance_id", "ingested_at", "player_id", "date", "goals", "minutes_played"]
+    return player_rolling_form(_appearances(spark, root, cols))
+
+
+PLAYER_ROLLING_FORM_SQL = f"""
+SELECT player_id, appearance_id, date,
+       CAST(SUM(goals) OVER w AS BIGINT) AS goals_last_games,
+       CAST(SUM(minutes_played) OVER w AS BIGINT) AS minutes_last_games,
+       COUNT(*) OVER w AS window_games
+FROM ({_CURRENT}) WHERE player_id IS NOT NULL
+WINDOW w AS (PARTITION BY player_id ORDER BY date, appearance_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
