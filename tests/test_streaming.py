@@ -76,3 +76,18 @@ def test_top_scorers_weekly_and_late_views(spark, tmp_path):
     assert late.rows == len(rows)
     assert late.late_rows == sum(d > dt.timedelta(days=7) for d in delays)
     assert late.max_delay_days == max(d.days for d in delays)
+
+
+def test_state_partitions_leave_the_callers_session_alone(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = [appearance("a1", 1, 1, 90, 1), appearance("a1", 1, 3, 90, 5), appearance("a2", 2, 2, 30, 2)]
+    source, base = str(tmp_path / "src"), str(tmp_path / "view")
+    _land(spark, rows, f"{source}/s=0")
+    schema = spark.createDataFrame([], APPEARANCE_SCHEMA).schema
+    stream = jobs.read_stream(spark, source, schema, state_partitions=3)
+    assert stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert stream.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    jobs.start_career_totals(stream, f"{base}/ck", f"{base}/totals", available_now=True).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    expected = sorted((tuple(r) for r in player_career_totals(spark.createDataFrame(rows, APPEARANCE_SCHEMA)).collect()), key=str)
+    assert sorted((tuple(r) for r in jobs.read_career_totals(spark, f"{base}/totals").collect()), key=str) == expected

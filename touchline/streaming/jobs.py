@@ -45,11 +45,47 @@ cloudpickle.register_pickle_by_value(retraction)
 LATE_AFTER_DAYS = 7
 
 
+# Settings a stream's own session takes over from the caller's session.
+_CARRIED_CONF = (
+    "spark.sql.session.timeZone",
+    "spark.sql.ansi.enabled",
+    "spark.sql.streaming.stateStore.providerClass",
+)
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a stream runs in.
+
+    A streaming query keeps the shuffle partition count of its first start
+    for its state, for good. With ``state_partitions`` the stream gets its own
+    session (sharing the caller's context, cache and checkpoint folder) with
+    that many partitions, so the caller's session is left unchanged.
+    """
+    if state_partitions is None:
+        return spark
+    session = spark.newSession()
+    for key in _CARRIED_CONF:
+        value = spark.conf.get(key, None)
+        if value is not None:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def read_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``source_dir`` (any sub-folder)."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    """A stream of the Parquet files landing in ``source_dir`` (any sub-folder).
+
+    Static tables joined to the stream should be read from the stream's
+    session (``stream.sparkSession``); see :func:`stream_session` for
+    ``state_partitions``.
+    """
+    reader = stream_session(spark, state_partitions).readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
