@@ -4,7 +4,7 @@
 * orphans: fact rows whose player or club id matches no dimension row (dropped
   by the inner joins);
 * unreadable heights (read as NULL by the height report);
-* appearance validation: each stored row judged on its own, with the first
+* appearance validation: each stored row classified on its own, with the first
   failing rule as the reason;
 * goal reconciliation: club game rows whose goals differ from the goals
   credited to that club's players in that game.
@@ -57,7 +57,7 @@ MAX_YELLOW_CARDS = 2
 MAX_RED_CARDS = 1
 
 
-def judge_appearances(appearances: DataFrame, players: DataFrame) -> DataFrame:
+def classify_appearances(appearances: DataFrame, players: DataFrame) -> DataFrame:
     """Every appearance row with a ``reason`` column: NULL for valid rows."""
     known = one_row_per_key(players.select("player_id"), ["player_id"]).withColumn("_known", F.lit(True))
     tagged = appearances.join(known, "player_id", "left")
@@ -77,25 +77,25 @@ def judge_appearances(appearances: DataFrame, players: DataFrame) -> DataFrame:
 
 def split_appearances(appearances: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with reason); together they are every input row."""
-    judged = judge_appearances(appearances, players)
-    valid = judged.where(F.col("reason").isNull()).drop("reason")
-    quarantined = judged.where(F.col("reason").isNotNull())
+    classified = classify_appearances(appearances, players)
+    valid = classified.where(F.col("reason").isNull()).drop("reason")
+    quarantined = classified.where(F.col("reason").isNotNull())
     return valid, quarantined
 
 
 def validate_appearances(appearances: DataFrame, players: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Quarantine report (appearance_id, ingested_at, reason).
 
-    With ``out_dir`` the judged rows are written once, partitioned by outcome
+    With ``out_dir`` the classified rows are written once, partitioned by outcome
     (``status=valid`` / ``status=quarantined``), so valid and quarantined rows
     come from one pass and always add up to the input; the report is then read
     back from the quarantine folder.
     """
-    judged = judge_appearances(appearances, players)
+    classified = classify_appearances(appearances, players)
     if out_dir is None:
-        return judged.where(F.col("reason").isNotNull()).select("appearance_id", "ingested_at", "reason")
+        return classified.where(F.col("reason").isNotNull()).select("appearance_id", "ingested_at", "reason")
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-    written = judged.withColumn("status", status)
+    written = classified.withColumn("status", status)
     written.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     spark = appearances.sparkSession
     # Read with the known schema: an outcome with no rows has no folder at all.
@@ -144,7 +144,7 @@ def invalid_heights_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_appearances_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every appearance row, write the valid and quarantined tables and return the quarantine.
+    """Classify every appearance row, write the valid and quarantined tables and return the quarantine.
 
     Tables go to ``out_dir``, or to a fresh folder under the shared checkpoint
     folder when none is given.
