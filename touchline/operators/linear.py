@@ -24,10 +24,18 @@ from pyspark.sql import functions as F
 from touchline.session import checkpoint_root
 
 
+ROWS_PER_PARTITION = 100_000
+
+
 class NoConvergence(RuntimeError):
     pass
 
 
+def _partitions_for(spark, rows: int) -> int:
+    """Partitions for ``rows`` vector or matrix rows: about 100k each, at most the default parallelism."""
+    return max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
+
+
 def _apply(entries: DataFrame, state: DataFrame, vec: str, out: str) -> DataFrame:
     """state + column ``out`` = A @ state[vec] (diagonal from state column ``d``)."""
     products = (
@@ -54,9 +62,14 @@ def solve(
     Raises :class:`NoConvergence` if the relative residual does not fall below
     ``tol`` within ``max_iter`` iterations.
     """
-    checkpoint_root(diagonal.sparkSession)
-    a = entries.select("i", "j", F.col("a").cast("double").alias("a")).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = diagonal.sparkSession
+    checkpoint_root(spark)
     col = F.col
+    a = entries.select("i", "j", col("a").cast("double").alias("a"))
+    # Vectors and entries are small next to the data they come from: keep
+    # their partition count proportional to their size, not to the session's
+    # shuffle partitions, so each iteration runs few, well-filled tasks.
+    a = a.coalesce(_partitions_for(spark, a.count())).persist(StorageLevel.MEMORY_AND_DISK)
     state = (
         diagonal.select("id", col("d").cast("double").alias("d"))
         .join(rhs.select("id", col("b").cast("double").alias("b")), "id", "left")
@@ -70,8 +83,9 @@ def solve(
             F.lit(0.0).alias("p"),
             F.lit(0.0).alias("v"),
         )
-        .checkpoint(eager=True)
     )
+    width = _partitions_for(spark, state.count())
+    state = state.coalesce(width).checkpoint(eager=True)
     norms = _sums(state, bb=col("b") * col("b"))
     b_norm = math.sqrt(norms["bb"])
     if b_norm == 0.0:
@@ -95,7 +109,7 @@ def solve(
             beta = (rho_new / rho) * (alpha / omega)
             state = state.withColumn("p", col("r") + F.lit(beta) * (col("p") - F.lit(omega) * col("v")))
             state = state.withColumn("y", col("p") / col("d"))
-            state = hold(_apply(a, state, "y", "v"))
+            state = hold(_apply(a, state, "y", "v").coalesce(width))
             rv = _sums(state, rv=col("rh") * col("v"))["rv"]
             if rv == 0.0:
                 raise NoConvergence("breakdown: (r0, v) = 0")
@@ -103,7 +117,7 @@ def solve(
             state = state.withColumn("x", col("x") + F.lit(alpha) * col("y"))
             state = state.withColumn("s", col("r") - F.lit(alpha) * col("v"))
             state = state.withColumn("z", col("s") / col("d"))
-            state = hold(_apply(a, state, "z", "t"))
+            state = hold(_apply(a, state, "z", "t").coalesce(width))
             ts = _sums(state, ts=col("t") * col("s"), tt=col("t") * col("t"), ss=col("s") * col("s"))
             if math.sqrt(ts["ss"]) <= tol * b_norm:
                 return state.select("id", "x").checkpoint(eager=True)
