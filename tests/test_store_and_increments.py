@@ -125,3 +125,23 @@ def test_incremental_totals_on_odd_rows(spark, tmp_path, odd_root):
     got = incremental.read_player_totals(spark, t_path)
     expected = player_career_totals(appearances)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
+    import json
+    import os
+
+    path = str(tmp_path / "kv")
+    rows = [(f"k{i}", 1, i) for i in range(200)]
+    write_keyed(spark.createDataFrame(rows, "k string, v int, x int"), path, ["k"], buckets=8)
+    merge_keyed(spark.createDataFrame([("k7", 2, -1)], "k string, v int, x int"), path, ["k"], buckets=8, version="v")
+    commits = sorted(
+        (json.loads(line) for f in os.listdir(tmp_path / "kv" / "commits") if f.endswith(".json")
+         for line in open(tmp_path / "kv" / "commits" / f)),
+        key=lambda c: c["version"],
+    )
+    assert [len(c["buckets"]) for c in commits] == [8, 1]
+    current = {r.k: (r.v, r.x) for r in read_keyed(spark, path).collect()}
+    assert len(current) == 200 and current["k7"] == (2, -1) and current["k8"] == (1, 8)
+    # Both versions' data folders are still there: nothing was rewritten or deleted.
+    assert len(os.listdir(tmp_path / "kv" / "data")) == 2
