@@ -100,8 +100,12 @@ def with_positions(df: DataFrame, order: Sequence[Column], position: str = "posi
     of all earlier partitions. The offsets table has one row per partition, so
     broadcasting it is bounded by the partition count, not by the data.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    # One range partition per core: ordered across partitions, and independent
+    # of the session's shuffle partitions.
+    ranged = df.repartitionByRange(spark.sparkContext.defaultParallelism, *order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("_rid"), 33)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
