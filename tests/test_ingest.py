@@ -95,3 +95,22 @@ def test_numeric_looking_height_stays_text(spark, tmp_path):
     write_csv(df, str(tmp_path / "p"))
     back = scan_players_csv(spark, str(tmp_path / "p"))
     assert sorted(r.height_in_cm for r in back.collect()) == ["180", "181.0"]
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "clubs"
+    folder.mkdir()
+    (folder / "a.csv").write_text("club_id,name\n1,North\n", encoding="utf-8")
+    (folder / "b c.csv").write_text("name,club_id\nSouth,2\n", encoding="utf-8")
+    rows = read_csv(spark, str(folder), infer=False).collect()
+    assert sorted((r.club_id, r.name) for r in rows) == [("1", "North"), ("2", "South")]
+    (folder / "c.csv").write_text("name\nEast\n", encoding="utf-8")
+    with pytest.raises(MissingColumnsError, match="c.csv.*club_id"):
+        read_csv(spark, str(folder), infer=False, required=["club_id", "name"])
+
+
+def test_text_that_looks_numeric_is_kept(spark, tmp_path):
+    (tmp_path / "p.csv").write_text(
+        "player_id,name,city_of_birth,height_in_cm,market_value_in_eur\n1,007,2020,180,5\n", encoding="utf-8")
+    row = scan_players_csv(spark, str(tmp_path / "p.csv")).first()
+    assert (row.name, row.city_of_birth) == ("007", "2020")

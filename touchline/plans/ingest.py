@@ -15,15 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.sources.csv import read_csv
-from touchline.sources.schemas import TABLE_COLUMNS
+from touchline.sources.csv import MissingColumnsError, read_csv
+from touchline.sources.schemas import TABLE_COLUMNS, column_names
 from touchline.sources.tables import TABLE_NAMES, table_path
 
 
-class MissingColumnsError(ValueError):
-    """A raw file's header lacks columns the table requires."""
-
-
 def typed_table(raw: DataFrame, table: str) -> DataFrame:
     """Cast the known columns of a text-typed raw table; extra columns stay text.
 
@@ -56,11 +52,11 @@ def ingest_tables(
     loaded: list[tuple[str, int]] = []
     failures: list[str] = []
     for table in tables:
-        raw = read_csv(spark, table_path(raw_dir, table, "csv"), infer=False)
         try:
+            raw = read_csv(spark, table_path(raw_dir, table, "csv"), infer=False, required=column_names(table))
             typed = typed_table(raw, table)
         except MissingColumnsError as err:
-            failures.append(str(err))
+            failures.append(f"table {table}: {err}")
             continue
         target = table_path(out_dir, table)
         typed.write.mode("errorifexists").parquet(target)
@@ -79,8 +75,8 @@ PLAYER_SCAN_COLUMNS = ["player_id", "name", "city_of_birth", "height_in_cm", "ma
 
 
 def scan_players_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Players from CSV with header names and inferred types; height stays text."""
-    df = read_csv(spark, path, infer=True, text_columns=["height_in_cm"])
+    """Players from CSV with header names and inferred types; names, cities and heights stay text."""
+    df = read_csv(spark, path, infer=True, text_columns=["name", "city_of_birth", "height_in_cm"])
     return df.select(
         F.col("player_id").cast("bigint").alias("player_id"),
         F.col("name").cast("string").alias("name"),

@@ -1,7 +1,8 @@
 """CSV in and out, the way the raw feeds are delivered.
 
 Files carry a header row; columns are bound by header *name*, never by
-position, so a feed may reorder or add columns. Reading keeps text exactly as
+position, and each file of a folder by its own header, so a feed may reorder or
+add columns from one file to the next. Reading keeps text exactly as
 stored: surrounding spaces survive, a quoted empty field ("") stays empty text
 and an unquoted empty field is NULL. Quotes inside fields are doubled (RFC
 4180). A path may name a folder of part files or a single file, with or
@@ -10,9 +11,13 @@ without an extension.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Unquoted empty fields are parsed as this marker and then read as NULL, which
@@ -29,14 +34,57 @@ WRITE_OPTIONS = {
 }
 
 
+class MissingColumnsError(ValueError):
+    """A raw file's header lacks columns the table requires."""
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Header line -> the files that start with it. The driver gets one row per file."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"))
+    firsts = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")).collect()
+    groups: dict[str, list[str]] = defaultdict(list)
+    for row in sorted(firsts):
+        groups[row.header].append(unquote(row.file))
+    return groups
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     infer: bool = True,
     text_columns: Iterable[str] = (),
     options: dict[str, str] | None = None,
+    required: Iterable[str] = (),
+) -> DataFrame:
+    """Read a CSV file or folder, each file by its own header row; see :func:`_read_alike` for the options.
+
+    Columns that some files lack are NULL there, except that a file without one
+    of the ``required`` columns raises :class:`MissingColumnsError`. For cells
+    with line breaks pass ``options={"multiLine": "true"}``.
+    """
+    text_columns = list(text_columns)
+    groups = _files_by_header(spark, path)
+    if len(groups) < 2:
+        groups = {header: [path] for header in groups} or {"": [path]}
+    frames = []
+    for files in groups.values():
+        frames.append(_read_alike(spark, files, infer, text_columns, options))
+        missing = [c for c in required if c not in frames[-1].columns]
+        if missing:
+            raise MissingColumnsError(f"{files[0]}: header lacks required columns {missing}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _read_alike(
+    spark: SparkSession,
+    path: list[str],
+    infer: bool,
+    text_columns: Iterable[str],
+    options: dict[str, str] | None,
 ) -> DataFrame:
-    """Read CSV with a header row.
+    """Read CSV files that share one header row.
 
     ``infer`` takes column types from the values (one extra pass over the
     data); otherwise every column is text. ``text_columns`` are kept as text
