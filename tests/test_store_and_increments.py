@@ -145,3 +145,14 @@ def test_a_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
     assert len(current) == 200 and current["k7"] == (2, -1) and current["k8"] == (1, 8)
     # Both versions' data folders are still there: nothing was rewritten or deleted.
     assert len(os.listdir(tmp_path / "kv" / "data")) == 2
+
+
+def test_a_table_keeps_its_buckets_and_columns(spark, tmp_path):
+    import pytest
+
+    path = str(tmp_path / "kv")
+    write_keyed(spark.range(50).selectExpr("id AS k", "1 AS v"), path, ["k"], buckets=16)
+    merge_keyed(spark.range(20).selectExpr("id AS k", "2 AS v"), path, ["k"])
+    assert [r.n for r in read_keyed(spark, path).groupBy("v").agg(F.count("*").alias("n")).orderBy("v").collect()] == [30, 20]
+    with pytest.raises(ValueError, match="extra"):
+        merge_keyed(spark.range(1).selectExpr("id AS k", "2 AS v", "3 AS extra"), path, ["k"])

@@ -91,3 +91,43 @@ def test_state_partitions_leave_the_callers_session_alone(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     expected = sorted((tuple(r) for r in player_career_totals(spark.createDataFrame(rows, APPEARANCE_SCHEMA)).collect()), key=str)
     assert sorted((tuple(r) for r in jobs.read_career_totals(spark, f"{base}/totals").collect()), key=str) == expected
+
+
+@pytest.mark.parametrize("view", ["weekly", "career", "late"])
+def test_views_resume_after_a_crash_between_sink_and_checkpoint(spark, tmp_path, view):
+    import os
+    import shutil
+
+    start, path = {
+        "weekly": (jobs.start_weekly_competition_goals, "out"),
+        "career": (jobs.start_career_totals, "out"),
+        "late": (jobs.start_late_arrivals, "out"),
+    }[view]
+    source, schema = str(tmp_path / "src"), spark.createDataFrame([], APPEARANCE_SCHEMA).schema
+    rows = [appearance(f"a{i}", i % 3, i % 4, 90, 1 + i % 20) for i in range(30)]
+
+    def run(checkpoint, out):
+        stream = jobs.read_stream(spark, source, schema, max_files_per_trigger=1)
+        start(stream, str(tmp_path / checkpoint), str(tmp_path / out), available_now=True).awaitTermination()
+
+    for part in range(2):
+        _land(spark, rows[part::3], f"{source}/s={part}")
+    run("ck", path)
+    # As if stopped after the sink had committed the last batch, but before the checkpoint recorded it.
+    last = max(int(f) for f in os.listdir(tmp_path / "ck" / "commits") if f.isdigit())
+    shutil.copytree(tmp_path / "ck", tmp_path / "crashed", ignore=lambda d, names: [
+        n for n in names if d.endswith("commits") and n in (str(last), f".{last}.crc")])
+    _land(spark, rows[2::3], f"{source}/s=2")
+    run("crashed", path)
+    run("fresh", "whole")
+    read = lambda p: sorted(map(str, read_keyed(spark, str(tmp_path / p)).collect()))
+    assert read(path) == read("whole")
+
+
+def test_two_dedupe_streams_fill_one_table(spark, tmp_path):
+    schema = spark.createDataFrame([], APPEARANCE_SCHEMA).schema
+    for name in ("x", "y"):
+        _land(spark, [appearance(name, 1, 1, 90, 1)], str(tmp_path / name / "s=0"))
+        stream = jobs.read_stream(spark, str(tmp_path / name), schema)
+        jobs.start_appearance_dedupe(stream, str(tmp_path / f"ck-{name}"), str(tmp_path / "store"), available_now=True).awaitTermination()
+    assert {r.appearance_id for r in read_keyed(spark, str(tmp_path / "store")).collect()} == {"x", "y"}

@@ -69,7 +69,7 @@ def solve(
     # Vectors and entries are small next to the data they come from: keep
     # their partition count proportional to their size, not to the session's
     # shuffle partitions, so each iteration runs few, well-filled tasks.
-    a = a.coalesce(_partitions_for(spark, a.count())).persist(StorageLevel.MEMORY_AND_DISK)
+    a = a.repartition(_partitions_for(spark, a.count())).persist(StorageLevel.MEMORY_AND_DISK)
     state = (
         diagonal.select("id", col("d").cast("double").alias("d"))
         .join(rhs.select("id", col("b").cast("double").alias("b")), "id", "left")
@@ -85,7 +85,7 @@ def solve(
         )
     )
     width = _partitions_for(spark, state.count())
-    state = state.coalesce(width).checkpoint(eager=True)
+    state = state.repartition(width).checkpoint(eager=True)
     norms = _sums(state, bb=col("b") * col("b"))
     b_norm = math.sqrt(norms["bb"])
     if b_norm == 0.0:
@@ -109,7 +109,7 @@ def solve(
             beta = (rho_new / rho) * (alpha / omega)
             state = state.withColumn("p", col("r") + F.lit(beta) * (col("p") - F.lit(omega) * col("v")))
             state = state.withColumn("y", col("p") / col("d"))
-            state = hold(_apply(a, state, "y", "v").coalesce(width))
+            state = hold(_apply(a, state, "y", "v").repartition(width))
             rv = _sums(state, rv=col("rh") * col("v"))["rv"]
             if rv == 0.0:
                 raise NoConvergence("breakdown: (r0, v) = 0")
@@ -117,7 +117,7 @@ def solve(
             state = state.withColumn("x", col("x") + F.lit(alpha) * col("y"))
             state = state.withColumn("s", col("r") - F.lit(alpha) * col("v"))
             state = state.withColumn("z", col("s") / col("d"))
-            state = hold(_apply(a, state, "z", "t").coalesce(width))
+            state = hold(_apply(a, state, "z", "t").repartition(width))
             ts = _sums(state, ts=col("t") * col("s"), tt=col("t") * col("t"), ss=col("s") * col("s"))
             if math.sqrt(ts["ss"]) <= tol * b_norm:
                 return state.select("id", "x").checkpoint(eager=True)

@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from touchline.operators.dedupe import current_appearances
 from touchline.sources.store import (
     DEFAULT_BUCKETS,
-    bucket_of,
     committed_ids,
     merge_keyed,
     read_buckets,
     read_keyed,
+    touched_buckets,
     write_keyed,
 )
 
@@ -95,7 +95,7 @@ def appearance_deltas(batch: DataFrame, appearance_path: str, buckets: int = DEF
     """Signed per-player deltas of applying ``batch`` to the appearance table."""
     spark = batch.sparkSession
     new = current_appearances(batch)
-    touched = [r[0] for r in new.select(bucket_of(["appearance_id"], buckets)).distinct().collect()]  # <= buckets ints
+    touched = touched_buckets(new, appearance_path, ["appearance_id"], buckets)
     stored = read_buckets(spark, appearance_path, touched)
     if stored is None:
         raise FileNotFoundError(f"no appearance table at {appearance_path}")
@@ -118,7 +118,7 @@ def add_to_totals(
 ) -> None:
     """Add signed deltas to the stored totals of the players they touch."""
     spark = deltas.sparkSession
-    touched = [r[0] for r in deltas.select(bucket_of(["player_id"], buckets)).distinct().collect()]
+    touched = touched_buckets(deltas, totals_path, ["player_id"], buckets)
     stored = read_buckets(spark, totals_path, touched)
     value_cols = [c for c in deltas.columns if c != "player_id"]
     both = deltas if stored is None else stored.unionByName(deltas)

@@ -5,7 +5,8 @@ A keyed table holds one row per key, spread over hash buckets of the key
 
 * ``data/v=<n>-<id>/bucket=<b>/`` -- the rows of bucket b as of version n;
 * ``commits/`` -- a small JSON table with one row per committed version:
-  version number, commit id, its data folder, the buckets it wrote, schema.
+  version number, commit id, its data folder, the buckets it wrote, schema,
+  and the number of buckets, which is fixed when the table is created.
 
 A merge reads only the current files of the buckets its updates fall into,
 combines them with the updates, and writes those buckets as a new version.
@@ -37,7 +38,7 @@ from pyspark.sql.types import StructType
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
-_COMMIT_SCHEMA = "version long, commit_id string, folder string, buckets array<int>, schema string"
+_COMMIT_SCHEMA = "version long, commit_id string, folder string, buckets array<int>, schema string, bucket_count int"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -54,10 +55,21 @@ def _commits(spark: SparkSession, path: str) -> list:
     return sorted(rows, key=lambda r: r.version)  # one small row per version
 
 
+def json_columns(schema: str) -> list[str]:
+    return StructType.fromJson(json.loads(schema)).names
+
+
 def committed_ids(spark: SparkSession, path: str) -> set[str]:
     return {c.commit_id for c in _commits(spark, path) if c.commit_id}
 
 
+def touched_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> list[int]:
+    """The buckets of the table at ``path`` that rows of ``df`` fall into; ``buckets`` counts if there is no table yet."""
+    commits = _commits(df.sparkSession, path)
+    count = commits[-1].bucket_count if commits else buckets
+    return [r[0] for r in df.select(bucket_of(keys, count)).distinct().collect()]  # at most ``count`` ints
+
+
 def _current(commits: list, only: Iterable[int] | None = None) -> list[str]:
     """Folder of the latest version of every bucket (or of the buckets in ``only``)."""
     latest: dict[int, str] = {}
@@ -97,12 +109,13 @@ def _write_version(df: DataFrame, path: str, keys: Sequence[str], buckets: int,
     version = commits[-1].version + 1 if commits else 0
     folder = f"{path.rstrip('/')}/data/v={version:09d}-{uuid.uuid4().hex[:8]}"
     tagged = df.withColumn(BUCKET, bucket_of(keys, buckets))
-    tagged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+    # Rebalancing gathers small buckets and splits large ones over several tasks.
+    tagged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
     try:
         written = sorted(r[0] for r in spark.read.parquet(folder).select(BUCKET).distinct().collect())
     except AnalysisException:  # nothing written: an empty table
         written = []
-    record = [(version, commit_id, folder, written, df.schema.json())]
+    record = [(version, commit_id, folder, written, df.schema.json(), buckets)]
     spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/commits")
 
 
@@ -129,12 +142,19 @@ def merge_keyed(
     """Merge ``updates`` into the keyed table at ``path`` (created if absent).
 
     Without ``version`` the replace rule applies, with it the latest rule.
-    ``updates`` may hold several rows per key; the rule picks one.
+    ``updates`` may hold several rows per key; the rule picks one. An existing
+    table keeps its number of buckets, whatever ``buckets`` says. Columns that
+    the table lacks are an error.
     """
     spark = updates.sparkSession
     commits = _commits(spark, path)
     if commit_id is not None and commit_id in {c.commit_id for c in commits}:
         return
+    if commits:
+        buckets = commits[-1].bucket_count
+        unknown = set(updates.columns) - set(json_columns(commits[-1].schema))
+        if unknown:
+            raise ValueError(f"the keyed table at {path} has no columns {sorted(unknown)}")
     incoming = updates.withColumn("_src", F.lit(1))
     touched = [r[0] for r in updates.select(bucket_of(keys, buckets)).distinct().collect()]  # <= buckets ints
     if not touched and commits:

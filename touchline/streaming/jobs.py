@@ -92,11 +92,16 @@ def read_stream(
 
 
 def _held(sink):
-    """Wrap a micro-batch sink so the batch is computed once, however many actions the sink runs."""
+    """Wrap a micro-batch sink so the batch is computed once and in full, however much of it the sink reads.
+
+    A batch replayed after a crash may already be in the sink's table. It must
+    still be computed, because that is what saves its state.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         held = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            held.write.format("noop").mode("overwrite").save()
             sink(held, batch_id)
         finally:
             held.unpersist()
@@ -104,11 +109,17 @@ def _held(sink):
     return run
 
 
+def _commit_id(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch of one streaming query; the query keeps its id across restarts from its checkpoint."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}-{batch_id}"
+
+
 def _merge_sink(path: str, keys: list[str], buckets: int):
     """Upsert each micro-batch's updated rows by key; a replayed batch id is skipped."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, path, keys, buckets, commit_id=f"batch-{batch_id}")
+        merge_keyed(batch, path, keys, buckets, commit_id=_commit_id(batch, batch_id))
 
     return sink
 
@@ -135,7 +146,7 @@ def start_top_scorers(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        commit = f"batch-{batch_id}"
+        commit = _commit_id(batch, batch_id)
         merge_keyed(batch, totals_path, ["name"], buckets, commit_id=commit)
         current = read_keyed(batch.sparkSession, totals_path)
         top = top_k_per_group(current.withColumn("_board", F.lit(1)), ["_board"], board_order("total_goals", "name"), k)
@@ -173,7 +184,7 @@ def start_appearance_dedupe(
 ) -> StreamingQuery:
     """Upsert each micro-batch into the appearance table; the latest arrival wins."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_appearances(batch, store_path, buckets, commit_id=f"batch-{batch_id}")
+        merge_appearances(batch, store_path, buckets, commit_id=_commit_id(batch, batch_id))
 
     return _run(appearances, "append", checkpoint, upsert, available_now)
 
