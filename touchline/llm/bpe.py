@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, filterfalse
@@ -33,7 +34,7 @@ from touchline.sources.tables import read_table
 
 #: How byte-level vocabularies cut text: contractions, then letters, digits or signs with one space before, then space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 _INNER_SPACE = re.compile(r" (?<=\s )\s")
 _SECTION = 1 << 22
 
@@ -144,14 +145,14 @@ class TextEncoder:
         self.encode_word = encode_word
         self.special = {t: np.array([i], dtype="<i4").tobytes() for t, i in special.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
-        self.words: dict[str, bytes] = {}  # word -> ids as little-endian int32 bytes
+        self.words: dict[str, bytes] = {}  # word -> ids as int32 bytes
         self.after_space: dict[str, bytes] = {}  # text between two spaces -> ids with the space before it
 
     def _learn(self, words: set[str]) -> None:
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
         for word in sorted(filterfalse(self.words.__contains__, words)):
-            self.words[word] = np.array(self.encode_word(word), dtype="<i4").tobytes()
+            self.words[word] = array("i", self.encode_word(word)).tobytes()
 
     def _by_pattern(self, text: str) -> bytes:
         words = WORDS.findall(text)

@@ -42,9 +42,9 @@ FILE_OPTIONS = {
 def _library_encoder(vocabulary: str) -> TextEncoder:
     """Encodes words with the tokenizers library's own model, each distinct word once."""
     tokenizer = Tokenizer.from_str(vocabulary)
-    model, written = tokenizer.model, {b: c for c, b in printable_bytes().items()}
+    model, written = tokenizer.model, {b: c for c, b in printable_bytes().items()}  # a table for str.translate
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return TextEncoder(special, lambda word: [t.id for t in model.tokenize("".join(map(written.__getitem__, word.encode())))])
+    return TextEncoder(special, lambda word: [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(written))])
 
 
 def library_ids(text: Column, vocabulary: str, end_id: int | None = None) -> Column:
