@@ -237,8 +237,10 @@ def decode(ids: Column, vocabulary: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = _byte_table(vocabulary)
         for lists in batches:
-            rows = (b"".join(map(spelled.__getitem__, row or ())).decode("utf-8", "replace") for row in lists.to_pylist())
-            yield pa.array(rows, pa.string())
+            # One row at a time: a whole batch of ids as Python numbers would take much memory.
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+            rows = (b"".join(map(spelled.__getitem__, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:]))
+            yield pa.array([row.decode("utf-8", "replace") for row in rows], pa.string())
 
     return run(ids)
 
