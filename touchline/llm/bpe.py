@@ -17,15 +17,15 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import filterfalse
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,7 @@ from touchline.sources.tables import read_table
 #: How byte-level vocabularies cut text: contractions, then letters, digits or signs with one space before, then space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 REMEMBERED_WORDS = 700_000
-_INNER_SPACE = re.compile(r" (?<=\s )\s")
-_SECTION = 1 << 22
+_SECTION = 1 << 24
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -132,64 +131,78 @@ class PrefixEncoder:
 
 
 class TextEncoder:
-    """Cuts texts into words, encodes every word it has not met yet, and joins the ids.
+    """Cuts a column of texts into words, encodes every word it has not met yet, and joins the ids.
 
-    Words are looked up together with what follows them up to the next space,
-    because cutting at spaces is much cheaper than running the word pattern
-    over whole texts. That cut is exact wherever no space stands between two
-    other white-space characters; texts that have such a place are cut by the
-    pattern alone.
+    Arrow cuts the texts at spaces and numbers the distinct pieces; only those
+    are cut by the word pattern, each with the space before it. That is exact
+    wherever no space that follows white space is followed by white space or
+    the end; texts that have such a place, or a special token, are cut by the
+    pattern as a whole.
     """
 
     def __init__(self, special: dict[str, int], encode_word: Callable[[str], list[int]]):
         self.encode_word = encode_word
         self.special = {t: np.array([i], dtype="<i4").tobytes() for t, i in special.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
-        self.words: dict[str, bytes] = {}  # word -> ids as int32 bytes
-        self.after_space: dict[str, bytes] = {}  # text between two spaces -> ids with the space before it
+        self.known: dict[str, bytes] = {}  # word -> ids as int32 bytes
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        for word in sorted(filterfalse(self.words.__contains__, words)):
-            self.words[word] = array("i", self.encode_word(word)).tobytes()
-
-    def _by_pattern(self, text: str) -> bytes:
+    def _words(self, text: str) -> tuple[list[str], list[bytes]]:
+        """The words of ``text`` and the ids of each."""
         words = WORDS.findall(text)
-        self._learn(set(words))
-        return b"".join(map(self.words.__getitem__, words))
-
-    def _by_spaces(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        new = set(filterfalse(self.after_space.__contains__, set(rest)))
-        if new:
-            if len(self.after_space) > REMEMBERED_WORDS:
-                self.after_space, new = {}, set(rest)
-            parts = {chunk: WORDS.findall(" " + chunk) for chunk in new}
-            self._learn(set(chain.from_iterable(parts.values())))
-            for chunk, words in parts.items():
-                self.after_space[chunk] = b"".join(map(self.words.__getitem__, words))
-        return self._by_pattern(first) + b"".join(map(self.after_space.__getitem__, rest))
-
-    def _plain(self, text: str) -> bytes:
-        if _INNER_SPACE.search(text):
-            return self._by_pattern(text)
-        out, start = [], 0
-        while len(text) - start > _SECTION:  # bounds the memory that a very long text takes
-            end = text.find(" ", start + _SECTION)
-            if end < 0:
-                break
-            out.append(self._by_spaces(text[start:end]))
-            start = end
-        return b"".join([*out, self._by_spaces(text[start:])])
-
-    def __call__(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian int32 bytes."""
-        if not text:
-            return b""
-        if not any(t in text for t in self.special):
-            return self._plain(text)
-        return b"".join(self.special.get(part) or self._plain(part) for part in self.cut.split(text) if part)
+        for word in sorted(set(filterfalse(self.known.__contains__, words))):
+            self.known[word] = array("i", self.encode_word(word)).tobytes()
+        return words, list(map(self.known.__getitem__, words))
+
+    def _whole(self, text: str) -> bytes:
+        parts = self.cut.split(text) if self.special else [text]
+        return b"".join(self.special.get(part) or b"".join(self._words(part)[1]) for part in parts)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        split = pc.split_pattern(texts, " ")
+        coded, ends = split.values.dictionary_encode(), split.offsets.to_numpy()
+        pieces, at, firsts = coded.dictionary, coded.indices.to_numpy(), ends[:-1]
+
+        def blank(start: int, stop: int | None) -> np.ndarray:
+            """Whether the pieces are empty or have white space there."""
+            end = pc.utf8_slice_codeunits(pieces, start, stop)
+            return pc.or_(pc.utf8_is_space(end), pc.equal(end, "")).to_numpy(zero_copy_only=False)
+
+        opens = blank(0, 1)
+        inexact = np.concatenate(([False], blank(-1, None)[at[:-1]] & opens[at[1:]]))
+        inexact[firsts] = False
+        whole = np.logical_or.reduceat(inexact, firsts)
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+
+        # One run of the pattern cuts all pieces: each starts at a word with a space in front.
+        words, ids = self._words("".join(pc.binary_join_element_wise(" ", pieces.filter(pa.array(~opens)), "").to_numpy(
+            zero_copy_only=False)))
+        of_words = id_lists(ids)
+        heads = np.flatnonzero(pc.starts_with(pa.array(words, pa.string()), " ").to_numpy(zero_copy_only=False))
+        joined = pa.ListArray.from_arrays(pa.array(of_words.offsets.to_numpy()[np.append(heads, len(words))]), of_words.values)
+        blanks = [self._whole(" " + p) for p in pieces.filter(pa.array(opens)).to_pylist()]
+        starts = [self._whole(texts[i].as_py() if w else pieces[at[a]].as_py()) for i, (a, w) in enumerate(zip(firsts, whole))]
+        entries = pa.concat_arrays([joined, id_lists([*blanks, *starts, b""])])
+
+        place = np.empty(len(pieces), dtype=np.int64)
+        place[~opens], place[opens] = np.arange(len(joined)), len(joined) + np.arange(len(blanks))
+        entry = np.where(np.repeat(whole, np.diff(ends)), len(entries) - 1, place[at])
+        entry[firsts] = len(joined) + len(blanks) + np.arange(len(texts))
+        lists = entries.take(pa.array(entry))
+        return pa.ListArray.from_arrays(pa.array(lists.offsets.to_numpy()[ends]), lists.values)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The ids (list<int32>) of each text; null and empty texts have none."""
+        texts = pc.fill_null(texts, "")
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+        # Sections of bounded size, besides single long texts, bound the memory.
+        cuts = np.flatnonzero(np.diff(sizes // _SECTION, prepend=0)).tolist()
+        bounds, lists = sorted({0, *cuts, len(texts)}), []
+        for a, b in zip(bounds, bounds[1:]):
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known = {}
+            lists.append(self._encode(texts.slice(a, b - a)))
+        return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
 
 def id_lists(encoded: list[bytes]) -> pa.Array:
@@ -225,7 +238,7 @@ def encode(text: Column, vocabulary: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary)
         for texts in batches:
-            yield id_lists([encoder(t) for t in texts.to_pylist()])
+            yield encoder(texts)
 
     return run(text)
 

@@ -15,14 +15,13 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from touchline.llm.bpe import TextEncoder, id_lists, printable_bytes, read_vocabulary
+from touchline.llm.bpe import TextEncoder, printable_bytes, read_vocabulary
 from touchline.llm.rows import stored
 from touchline.session import work_dir
 from touchline.sources.tables import read_table
@@ -44,20 +43,25 @@ def _library_encoder(vocabulary: str) -> TextEncoder:
     tokenizer = Tokenizer.from_str(vocabulary)
     model, written = tokenizer.model, {b: c for c, b in printable_bytes().items()}  # a table for str.translate
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return TextEncoder(special, lambda word: [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(written))])
+
+    def encode_word(word: str) -> list[int]:
+        if word.isascii() and word.isprintable():  # of these bytes only the space is written differently
+            return [t.id for t in model.tokenize(word.replace(" ", written[32]))]
+        return [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(written))]
+
+    return TextEncoder(special, encode_word)
 
 
 def library_ids(text: Column, vocabulary: str, end_id: int | None = None) -> Column:
     """Ids (array<int>) of ``text``, followed by ``end_id`` if given; null and empty texts have no other ids."""
-    end = b"" if end_id is None else np.array([end_id], dtype="<i4").tobytes()
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _library_encoder(vocabulary)
         for texts in batches:
-            yield id_lists([encoder(t) + end for t in texts.to_pylist()])
+            yield encoder(texts)
 
-    return run(text)
+    return run(text) if end_id is None else F.concat(run(text), F.array(F.lit(end_id)))
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int | None = END_ID) -> None:
