@@ -223,8 +223,10 @@ def _encoder(text: str) -> TextEncoder:
 
 
 @lru_cache(1)
-def _byte_table(text: str) -> dict[int, bytes]:
-    return _vocabulary(text).bytes
+def _byte_table(text: str) -> pa.Array:
+    """The bytes of every token, at the place of its id."""
+    spelled = _vocabulary(text).bytes
+    return pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.large_binary())
 
 
 def encode(text: Column, vocabulary: str) -> Column:
@@ -250,10 +252,16 @@ def decode(ids: Column, vocabulary: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = _byte_table(vocabulary)
         for lists in batches:
-            # One row at a time: a whole batch of ids as Python numbers would take much memory.
-            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            rows = (b"".join(map(spelled.__getitem__, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:]))
-            yield pa.array([row.decode("utf-8", "replace") for row in rows], pa.string())
+            # The bytes of all tokens, taken one after the other, are the bytes of the texts.
+            tokens = spelled.take(lists.flatten())
+            ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())))
+            at = np.frombuffer(tokens.buffers()[1], np.int64) if len(tokens) else np.zeros(1, np.int64)
+            buffers = [None, pa.py_buffer(at[ends]), tokens.buffers()[2]]
+            texts = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
+            try:
+                yield texts.cast(pa.large_string()).cast(pa.string())
+            except pa.ArrowInvalid:  # not UTF-8
+                yield pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
     return run(ids)
 
