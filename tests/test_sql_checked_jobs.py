@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from touchline.plans import boards, quality, totals
+from touchline.plans import boards, history, partnerships, quality, totals
 from tests.oracle import assert_same
 
 CASES = {
@@ -28,6 +28,8 @@ CASES = {
     "club_squad_values": (totals.club_squad_values_job, totals.CLUB_SQUAD_VALUES_SQL),
     "competition_summary": (totals.competition_summary_job, totals.COMPETITION_SUMMARY_SQL),
     "season_standings": (totals.season_standings_job, totals.SEASON_STANDINGS_SQL),
+    "appearance_history": (history.appearance_history_job, history.APPEARANCE_HISTORY_SQL),
+    "teammate_partnerships": (partnerships.teammate_partnerships_job, partnerships.TEAMMATE_PARTNERSHIPS_SQL),
     "namesake_players": (quality.namesake_players_job, quality.NAMESAKE_PLAYERS_SQL),
     "orphan_appearances": (quality.orphan_appearances_job, quality.ORPHAN_APPEARANCES_SQL),
     "orphan_club_games": (quality.orphan_club_games_job, quality.ORPHAN_CLUB_GAMES_SQL),

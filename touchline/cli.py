@@ -1,11 +1,13 @@
-"""Command line: run a job over a tables folder, or publish the reports.
+"""Command line: load raw feeds, run a job over a tables folder, or publish the reports.
 
     python -m touchline.cli list
+    python -m touchline.cli ingest --feeds /data/raw --out /data/football
     python -m touchline.cli run top_scorers --tables /data/football [--out /data/results/top_scorers]
     python -m touchline.cli publish --tables /data/football --jdbc-url jdbc:mysql://db/football \
         --jdbc-user analyst --jdbc-password-env FOOTBALL_DB_PASSWORD --jdbc-driver com.mysql.cj.jdbc.Driver
 
-``run`` prints up to 20 result rows, or writes the whole result as Parquet
+A tables folder holds Parquet tables or the raw CSV feeds themselves; loading the
+feeds once with ``ingest`` spares every later job the parsing. ``run`` prints up to 20 result rows, or writes the whole result as Parquet
 with ``--out``. The session comes from ``spark-submit`` / the environment;
 the command only adds an application name.
 """
@@ -18,7 +20,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from touchline.plans import approx, boards, building_blocks, model, publish, quality, ratings, reports, totals
+from touchline.plans import (
+    approx, boards, building_blocks, history, model, partnerships, profile, publish, quality, ratings, reports, totals,
+)
+from touchline.plans.ingest import ingest_tables
+from touchline.sources.tables import TABLE_NAMES
 
 JOBS = {
     **{name: getattr(reports, f"{name}_job") for name in reports.REPORT_TABLES},
@@ -55,6 +61,10 @@ JOBS = {
     "club_colley_ratings": ratings.club_colley_ratings_job,
     "club_win_rank": ratings.club_win_rank_job,
     "market_value_model": model.market_value_model_job,
+    "appearance_history": history.appearance_history_job,
+    "teammate_partnerships": partnerships.teammate_partnerships_job,
+    "profile_tables": profile.profile_tables_job,
+    "report_places": publish.report_places,
     "project_columns": building_blocks.project_columns_job,
     "cast_to_int": building_blocks.cast_to_int_job,
     "rename_column": building_blocks.rename_column_job,
@@ -73,8 +83,12 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
-    run.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
+    run.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets or CSV feeds")
     run.add_argument("--out", help="write the whole result here as Parquet instead of printing")
+    load = sub.add_parser("ingest", help="load CSV feeds into typed Parquet tables")
+    load.add_argument("--feeds", required=True, help="folder holding <table>.csv or <table>, files or folders")
+    load.add_argument("--out", required=True, help="folder for the typed tables")
+    load.add_argument("--only", help="comma-separated subset of the five tables")
     pub = sub.add_parser("publish", help="replace one database table per report")
     pub.add_argument("--tables", required=True)
     pub.add_argument("--jdbc-url", required=True)
@@ -88,6 +102,10 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(JOBS)))
         return 0
     spark = SparkSession.builder.appName(f"touchline-{args.command}").getOrCreate()
+    if args.command == "ingest":
+        names = tuple(args.only.split(",")) if args.only else TABLE_NAMES
+        ingest_tables(spark, args.feeds, args.out, names).show(truncate=False)
+        return 0
     if args.command == "run":
         result = JOBS[args.job](spark, args.tables)
         if args.out:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.sources.csv import MissingColumnsError, read_csv
 from touchline.sources.schemas import TABLE_COLUMNS, column_names
-from touchline.sources.tables import TABLE_NAMES, table_path
+from touchline.sources.tables import TABLE_NAMES, read_feed, table_path
 
 
 def typed_table(raw: DataFrame, table: str) -> DataFrame:
@@ -53,8 +53,7 @@ def ingest_tables(
     failures: list[str] = []
     for table in tables:
         try:
-            raw = read_csv(spark, table_path(raw_dir, table, "csv"), infer=False, required=column_names(table))
-            typed = typed_table(raw, table)
+            typed = typed_table(read_feed(spark, raw_dir, table, column_names(table)), table)
         except MissingColumnsError as err:
             failures.append(f"table {table}: {err}")
             continue
