@@ -34,8 +34,8 @@ from touchline.sources.tables import read_table
 
 #: How byte-level vocabularies cut text: contractions, then letters, digits or signs with one space before, then space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED_WORDS = 700_000
-_SECTION = 1 << 24
+REMEMBERED_WORDS = 400_000
+_SECTION = 1 << 22
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -88,7 +88,7 @@ class PrefixEncoder:
             if token not in special:
                 self.automaton.add_word(spelled.decode("latin-1"), (len(spelled), token))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(1 << 19)(self._compatible)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         self.spelled, self.last = "", [None]  # of the word before: its bytes and the last token of each prefix
 
     def _compatible(self, left: int, right: int) -> bool:
@@ -130,6 +130,14 @@ class PrefixEncoder:
         return ids[::-1]
 
 
+def _sections(ends: np.ndarray, size: int) -> list[int]:
+    """Bounds that cut rows, given the running sum of their sizes, into sections of about ``size``.
+
+    They bound the memory of a step; only a single larger row makes a larger section.
+    """
+    return sorted({0, *np.flatnonzero(np.diff(ends // size, prepend=0)).tolist(), len(ends)})
+
+
 class TextEncoder:
     """Cuts a column of texts into words, encodes every word it has not met yet, and joins the ids.
 
@@ -195,9 +203,7 @@ class TextEncoder:
         """The ids (list<int32>) of each text; null and empty texts have none."""
         texts = pc.fill_null(texts, "")
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-        # Sections of bounded size, besides single long texts, bound the memory.
-        cuts = np.flatnonzero(np.diff(sizes // _SECTION, prepend=0)).tolist()
-        bounds, lists = sorted({0, *cuts, len(texts)}), []
+        bounds, lists = _sections(sizes, _SECTION), []
         for a, b in zip(bounds, bounds[1:]):
             if len(self.known) > REMEMBERED_WORDS:
                 self.known = {}
@@ -245,6 +251,18 @@ def encode(text: Column, vocabulary: str) -> Column:
     return run(text)
 
 
+def _spell(lists: pa.Array, spelled: pa.Array) -> pa.Array:
+    """The texts of lists of ids: the bytes of all tokens, taken one after the other, are those of the texts."""
+    tokens = spelled.take(lists.flatten())
+    at = np.frombuffer(tokens.buffers()[1], np.int64) if len(tokens) else np.zeros(1, np.int64)
+    ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())))
+    texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(at[ends]), tokens.buffers()[2]])
+    try:
+        return texts.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:  # not UTF-8
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
 def decode(ids: Column, vocabulary: str) -> Column:
     """The text that token ids spell; bytes that are not UTF-8 become U+FFFD. Null ids give an empty text."""
 
@@ -252,16 +270,10 @@ def decode(ids: Column, vocabulary: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = _byte_table(vocabulary)
         for lists in batches:
-            # The bytes of all tokens, taken one after the other, are the bytes of the texts.
-            tokens = spelled.take(lists.flatten())
-            ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())))
-            at = np.frombuffer(tokens.buffers()[1], np.int64) if len(tokens) else np.zeros(1, np.int64)
-            buffers = [None, pa.py_buffer(at[ends]), tokens.buffers()[2]]
-            texts = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
-            try:
-                yield texts.cast(pa.large_string()).cast(pa.string())
-            except pa.ArrowInvalid:  # not UTF-8
-                yield pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+            sizes = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int64)
+            bounds = _sections(sizes, _SECTION // 4)
+            texts = [_spell(lists.slice(a, b - a), spelled) for a, b in zip(bounds, bounds[1:])]
+            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return run(ids)
 
