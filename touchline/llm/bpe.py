@@ -34,8 +34,7 @@ from touchline.sources.tables import read_table
 
 #: How byte-level vocabularies cut text: contractions, then letters, digits or signs with one space before, then space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED_WORDS = 400_000
-_SECTION = 1 << 22
+_DECODED_IDS = 1 << 20  # decoded at a time
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -146,10 +145,12 @@ class TextEncoder:
     wherever no space that follows white space is followed by white space or
     the end; texts that have such a place, or a special token, are cut by the
     pattern as a whole.
+
+    ``remembered`` words and texts of ``section`` bytes at a time bound the memory.
     """
 
-    def __init__(self, special: dict[str, int], encode_word: Callable[[str], list[int]]):
-        self.encode_word = encode_word
+    def __init__(self, special: dict[str, int], encode_word: Callable[[str], list[int]], remembered: int, section: int):
+        self.encode_word, self.remembered, self.section = encode_word, remembered, section
         self.special = {t: np.array([i], dtype="<i4").tobytes() for t, i in special.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
         self.known: dict[str, bytes] = {}  # word -> ids as int32 bytes
@@ -203,9 +204,9 @@ class TextEncoder:
         """The ids (list<int32>) of each text; null and empty texts have none."""
         texts = pc.fill_null(texts, "")
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-        bounds, lists = _sections(sizes, _SECTION), []
+        bounds, lists = _sections(sizes, self.section), []
         for a, b in zip(bounds, bounds[1:]):
-            if len(self.known) > REMEMBERED_WORDS:
+            if len(self.known) > self.remembered:
                 self.known = {}
             lists.append(self._encode(texts.slice(a, b - a)))
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
@@ -225,13 +226,13 @@ def _vocabulary(text: str) -> Vocabulary:
 @lru_cache(1)
 def _encoder(text: str) -> TextEncoder:
     vocabulary = _vocabulary(text)
-    return TextEncoder(vocabulary.special, PrefixEncoder(vocabulary))
+    return TextEncoder(vocabulary.special, PrefixEncoder(vocabulary), remembered=200_000, section=1 << 22)
 
 
 @lru_cache(1)
 def _byte_table(text: str) -> pa.Array:
     """The bytes of every token, at the place of its id."""
-    spelled = _vocabulary(text).bytes
+    spelled = Vocabulary(text).bytes
     return pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.large_binary())
 
 
@@ -247,6 +248,7 @@ def encode(text: Column, vocabulary: str) -> Column:
         encoder = _encoder(vocabulary)
         for texts in batches:
             yield encoder(texts)
+            pa.default_memory_pool().release_unused()
 
     return run(text)
 
@@ -271,9 +273,10 @@ def decode(ids: Column, vocabulary: str) -> Column:
         spelled = _byte_table(vocabulary)
         for lists in batches:
             sizes = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int64)
-            bounds = _sections(sizes, _SECTION // 4)
+            bounds = _sections(sizes, _DECODED_IDS)
             texts = [_spell(lists.slice(a, b - a), spelled) for a, b in zip(bounds, bounds[1:])]
             yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+            pa.default_memory_pool().release_unused()
 
     return run(ids)
 

@@ -49,7 +49,7 @@ def _library_encoder(vocabulary: str) -> TextEncoder:
             return [t.id for t in model.tokenize(word.replace(" ", written[32]))]
         return [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(written))]
 
-    return TextEncoder(special, encode_word)
+    return TextEncoder(special, encode_word, remembered=700_000, section=1 << 24)
 
 
 def library_ids(text: Column, vocabulary: str, end_id: int | None = None) -> Column:
