@@ -19,8 +19,7 @@ def _land(spark, rows, folder):
     spark.createDataFrame(rows, APPEARANCE_SCHEMA).coalesce(1).write.parquet(folder)
 
 
-@pytest.mark.parametrize("state_api", ["pandas", "transform"])
-def test_career_totals_survive_a_restart(spark, tmp_path, state_api):
+def test_career_totals_survive_a_restart(spark, tmp_path):
     first = [appearance("a1", 1, 1, 90, 1), appearance("a2", 2, None, 45, 1), appearance("a1", 1, 1, 90, 1)]
     second = [appearance("a3", 1, 2, 30, 3), appearance("a2", 2, 1, 45, 2)]  # new row + correction
     third = [appearance("a1", 1, 5, 90, 20), appearance("a4", None, 1, 1, 20)]  # late correction, no player
@@ -28,18 +27,13 @@ def test_career_totals_survive_a_restart(spark, tmp_path, state_api):
     schema = spark.createDataFrame([], APPEARANCE_SCHEMA).schema
     _land(spark, first, f"{source}/s=0")
     _land(spark, second, f"{source}/s=1")
-    if state_api == "transform":
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", jobs.ROCKSDB_PROVIDER)
-    try:
-        for landing in (None, third):
-            if landing is not None:
-                _land(spark, landing, f"{source}/s=2")  # lands while the view is stopped
-            stream = jobs.read_stream(spark, source, schema, max_files_per_trigger=1)
-            jobs.start_career_totals(
-                stream, f"{base}/ck", f"{base}/totals", available_now=True, state_api=state_api
-            ).awaitTermination()
-    finally:
-        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    for landing in (None, third):
+        if landing is not None:
+            _land(spark, landing, f"{source}/s=2")  # lands while the view is stopped
+        stream = jobs.read_stream(spark, source, schema, max_files_per_trigger=1)
+        jobs.start_career_totals(
+            stream, f"{base}/ck", f"{base}/appearances", f"{base}/totals", available_now=True
+        ).awaitTermination()
     everything = spark.createDataFrame(first + second + third, APPEARANCE_SCHEMA)
     expected = sorted((tuple(r) for r in player_career_totals(everything).collect()), key=str)
     assert sorted((tuple(r) for r in jobs.read_career_totals(spark, f"{base}/totals").collect()), key=str) == expected
@@ -87,7 +81,7 @@ def test_state_partitions_leave_the_callers_session_alone(spark, tmp_path):
     stream = jobs.read_stream(spark, source, schema, state_partitions=3)
     assert stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
     assert stream.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
-    jobs.start_career_totals(stream, f"{base}/ck", f"{base}/totals", available_now=True).awaitTermination()
+    jobs.start_career_totals(stream, f"{base}/ck", f"{base}/appearances", f"{base}/totals", available_now=True).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     expected = sorted((tuple(r) for r in player_career_totals(spark.createDataFrame(rows, APPEARANCE_SCHEMA)).collect()), key=str)
     assert sorted((tuple(r) for r in jobs.read_career_totals(spark, f"{base}/totals").collect()), key=str) == expected
@@ -100,7 +94,8 @@ def test_views_resume_after_a_crash_between_sink_and_checkpoint(spark, tmp_path,
 
     start, path = {
         "weekly": (jobs.start_weekly_competition_goals, "out"),
-        "career": (jobs.start_career_totals, "out"),
+        "career": (lambda stream, checkpoint, out, **how: jobs.start_career_totals(
+            stream, checkpoint, f"{out}-appearances", out, **how), "out"),
         "late": (jobs.start_late_arrivals, "out"),
     }[view]
     source, schema = str(tmp_path / "src"), spark.createDataFrame([], APPEARANCE_SCHEMA).schema

@@ -48,21 +48,19 @@ def rolling(
     tails = (
         rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*last_first)))
         .where(F.col("_rn") <= back)
-        .drop("_rn")
+        .select("_part", F.col(key).alias("_key"), F.struct(*df.columns).alias("_row"))
     )
-    heads = (
-        rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*keys)))
-        .where(F.col("_rn") == 1)
-        .select(F.col("_part").alias("_to"), F.col(key).alias("_first"))
-    )
-    # For each partition's first key: its last rows in earlier partitions.
-    candidates = tails.join(heads, (tails[key] == heads["_first"]) & (tails["_part"] < heads["_to"]))
-    pick = Window.partitionBy("_to").orderBy(*last_first)
+    # Each partition asks, just before its own rows, for the last rows of its first key so far.
+    asked = rows.groupBy("_part").agg(F.min(F.struct(key)).alias("_first")).select("_part", F.col(f"_first.{key}").alias("_key"))
+    events = tails.unionByName(asked, allowMissingColumns=True)
+    in_order = ["_part", F.col("_row").isNotNull(), *[F.col(f"_row.{c}") for c in order]]
+    # A partition of the key adds at least one row for each that asks, so twice the rows reach back far enough.
+    before = F.collect_list("_row").over(Window.partitionBy("_key").orderBy(*in_order).rowsBetween(-2 * size, -1))
     carry = (
-        candidates.withColumn("_rn", F.row_number().over(pick))
-        .where(F.col("_rn") <= back)
-        .select(*[F.col(c) for c in df.columns], F.col("_to").alias("_part"))
-        .withColumn("_carry", F.lit(True))
+        events.withColumn("_before", before)
+        .where(F.col("_row").isNull())
+        .select("_part", F.explode(F.slice(F.reverse("_before"), 1, back)).alias("_row"))
+        .select("_row.*", "_part", F.lit(True).alias("_carry"))
     )
     both = rows.withColumn("_carry", F.lit(False)).unionByName(carry)
     w = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(-back, 0)

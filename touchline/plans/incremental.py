@@ -92,13 +92,13 @@ def read_player_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def appearance_deltas(batch: DataFrame, appearance_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Signed per-player deltas of applying ``batch`` to the appearance table."""
+    """Signed per-player deltas of applying ``batch`` to the appearance table, which may not exist yet."""
     spark = batch.sparkSession
     new = current_appearances(batch)
     touched = touched_buckets(new, appearance_path, ["appearance_id"], buckets)
     stored = read_buckets(spark, appearance_path, touched)
     if stored is None:
-        raise FileNotFoundError(f"no appearance table at {appearance_path}")
+        return signed_totals(_contribution(new, 1))
     old = stored.select(
         "appearance_id",
         F.col("ingested_at").alias("_old_at"),

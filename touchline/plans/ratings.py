@@ -27,46 +27,49 @@ from pyspark.sql import functions as F
 
 from touchline.operators.dedupe import one_row_per_key
 from touchline.operators.linear import solve
+from touchline.session import checkpoint_root
 from touchline.sources.tables import read_table
 
 DAMPING = 0.85
 
 
-def _results(club_games: DataFrame) -> DataFrame:
+def _pairings(club_games: DataFrame) -> DataFrame:
+    """Games ``t``, wins ``w`` and losses ``l`` of every club against every opponent.
+
+    Checkpointed, so the games are read and deduplicated once for all that is derived from it.
+    """
     rows = one_row_per_key(
         club_games.select("game_id", "club_id", "opponent_id", "own_goals", "opponent_goals"), ["game_id", "club_id"]
     )
-    return rows.where(F.col("own_goals").isNotNull() & F.col("opponent_goals").isNotNull())
+    checkpoint_root(club_games.sparkSession)
+    known = rows.where(F.col("own_goals").isNotNull() & F.col("opponent_goals").isNotNull())
+    return known.groupBy("club_id", "opponent_id").agg(
+        F.count(F.lit(1)).alias("t"),
+        F.count_if(F.col("own_goals") > F.col("opponent_goals")).alias("w"),
+        F.count_if(F.col("own_goals") < F.col("opponent_goals")).alias("l"),
+    ).checkpoint()
 
 
-def _teams(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("club_id").alias("id")).union(rows.select(F.col("opponent_id").alias("id"))).distinct()
+def _teams(pairings: DataFrame) -> DataFrame:
+    return pairings.select(F.col("club_id").alias("id")).union(pairings.select(F.col("opponent_id").alias("id"))).distinct()
 
 
 def club_colley_ratings(club_games: DataFrame) -> DataFrame:
-    rows = _results(club_games)
-    own, opp = F.col("own_goals"), F.col("opponent_goals")
-    per_team = rows.groupBy(F.col("club_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("t"),
-        F.count(F.when(own > opp, 1)).alias("w"),
-        F.count(F.when(own < opp, 1)).alias("l"),
-    )
-    teams = _teams(rows).join(per_team, "id", "left").fillna(0, ["t", "w", "l"])
+    pairings = _pairings(club_games)
+    per_team = pairings.groupBy(F.col("club_id").alias("id")).agg(*[F.sum(c).alias(c) for c in ("t", "w", "l")])
+    teams = _teams(pairings).join(per_team, "id", "left").fillna(0, ["t", "w", "l"])
     diagonal = teams.select("id", (F.lit(2.0) + F.col("t")).alias("d"))
     rhs = teams.select("id", (F.lit(1.0) + (F.col("w") - F.col("l")) / 2.0).alias("b"))
-    entries = rows.groupBy(F.col("club_id").alias("i"), F.col("opponent_id").alias("j")).agg(
-        (-F.count(F.lit(1)).cast("double")).alias("a")
-    )
+    entries = pairings.select(F.col("club_id").alias("i"), F.col("opponent_id").alias("j"), (-F.col("t").cast("double")).alias("a"))
     ratings = solve(diagonal, entries, rhs)
     return ratings.select(F.col("id").alias("club_id"), F.col("x").alias("rating"))
 
 
 def club_win_rank(club_games: DataFrame, damping: float = DAMPING) -> DataFrame:
-    rows = _results(club_games)
-    teams = _teams(rows)
-    wins = rows.where(F.col("own_goals") > F.col("opponent_goals")).groupBy(
-        F.col("opponent_id").alias("src"), F.col("club_id").alias("dst")
-    ).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    pairings = _pairings(club_games)
+    teams = _teams(pairings)
+    wins = pairings.where("w > 0").select(
+        F.col("opponent_id").alias("src"), F.col("club_id").alias("dst"), F.col("w").cast("double").alias("w"))
     out_weight = wins.groupBy("src").agg(F.sum("w").alias("out"))
     # Row i of (I - damping * P^T): entry for j -> i is -damping * w_ji / W_j.
     entries = wins.join(out_weight, "src").select(

@@ -13,9 +13,8 @@ failure is written exactly once.
   version of the board table after every micro-batch;
 * club wins: running wins per club name;
 * appearance dedupe: the appearance table upserted with the latest arrival;
-* career totals: corrections handled with per-appearance state that retracts
-  the replaced row's contribution (the only Python step, Arrow-batched), then
-  running signed sums per player;
+* career totals: each micro-batch is an increment on a table of current
+  appearances and on the totals, so a correction takes back what it replaces;
 * weekly competition goals and late-arrival monitor: running aggregates per
   competition and week / competition, with no watermark because late rows must
   still update old groups. Their state is bounded by competitions x weeks.
@@ -26,21 +25,16 @@ provider (see ``touchline.session.RECOMMENDED_CONF``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from touchline.functions.calendar import MICROS_PER_DAY, utc_day_start_micros, week_start
 from touchline.operators.ranking import board_order, top_k_per_group
-from touchline.plans.incremental import STATS, merge_appearances, read_player_totals, signed_totals
+from touchline.plans.incremental import STATS, apply_increment, merge_appearances, read_player_totals
 from touchline.sources.store import DEFAULT_BUCKETS, merge_keyed, read_keyed
-from touchline.streaming import retraction
-
-# Ship the worker-side state function by value.
-cloudpickle.register_pickle_by_value(retraction)
 
 LATE_AFTER_DAYS = 7
 
@@ -191,43 +185,19 @@ def start_appearance_dedupe(
 
 # ---- career totals with corrections ---------------------------------------------------------
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _contributions(appearances: DataFrame, state_api: str) -> DataFrame:
-    rows = appearances.select("appearance_id", "ingested_at", "player_id", *STATS).groupBy("appearance_id")
-    if state_api == "auto":
-        provider = appearances.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass", "")
-        state_api = "transform" if provider == ROCKSDB_PROVIDER else "pandas"
-    if state_api == "transform":
-        return rows.transformWithStateInPandas(
-            retraction.RetractReplacedProcessor(), retraction.CONTRIBUTION_SCHEMA, "Append", "None"
-        )
-    if state_api == "pandas":
-        return rows.applyInPandasWithState(
-            retraction.retract_replaced,
-            retraction.CONTRIBUTION_SCHEMA,
-            retraction.STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    raise ValueError(f"unknown state_api {state_api!r}")
-
-
 def start_career_totals(
-    appearances: DataFrame, checkpoint: str, totals_path: str,
-    buckets: int = DEFAULT_BUCKETS, available_now: bool = False, state_api: str = "auto",
+    appearances: DataFrame, checkpoint: str, appearances_path: str, totals_path: str,
+    buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
 ) -> StreamingQuery:
     """Per-player career totals over current appearance rows, corrections included.
 
-    ``state_api`` picks the per-appearance state operator: ``"transform"``
-    (transformWithStateInPandas, needs the RocksDB state store, lower per-key
-    cost), ``"pandas"`` (applyInPandasWithState, any state store) or
-    ``"auto"`` (transform when the session uses RocksDB). A checkpoint keeps
-    the operator it was started with, so restart with the same choice.
+    The table at ``appearances_path`` holds the current row of every appearance seen so far.
     """
-    totals = signed_totals(_contributions(appearances, state_api))
-    return _run(totals, "update", checkpoint, _merge_sink(totals_path, ["player_id"], buckets), available_now)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_increment(batch, appearances_path, totals_path, buckets, increment_id=_commit_id(batch, batch_id))
+
+    rows = appearances.select("appearance_id", "ingested_at", "player_id", *STATS)
+    return _run(rows, "append", checkpoint, apply, available_now)
 
 
 def read_career_totals(spark: SparkSession, totals_path: str) -> DataFrame:
