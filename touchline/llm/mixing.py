@@ -9,8 +9,8 @@ A source's target then becomes whole repetitions of all its documents plus a
 rest. The rest is read from documents in the order of a seeded hash of their
 id, the last one in part, so the words taken equal the target and the same
 documents are chosen on every run. The place where the rest ends is found from
-sums per range of hashes first and within one range after that, so no task
-orders a whole source.
+sums per range of hashes, then per smaller range within that one, and so on, so
+no task orders more than a small part of a source.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 WEIGHTS = (5, 2, 1)
 SEED = 20
-_RANGE_BITS = 16
+#: Leading bits of a hash that name its range, from wide ranges to single hashes.
+_RANGE_BITS = (10, 20, 63)
 
 
 def word_count(text: Column) -> Column:
@@ -76,23 +77,16 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
         "rest": F.when(size > 0, words % size).otherwise(0).cast("long"),
     }), "mix-targets")
 
-    def crossing(sums: DataFrame, at: str) -> DataFrame:
-        """The row of each source at which its running sum of ``n`` exceeds ``rest``."""
-        upto = F.sum("n").over(Window.partitionBy("source").orderBy(at))
-        return sums.withColumn("upto", upto).where("upto - n <= rest AND rest < upto")
-
     hashed = sizes.where("size > 0").select("source", "size", _order(F.col("doc_id"), seed).alias("hash"))
-    hashed = hashed.withColumn("range", F.shiftright("hash", 63 - _RANGE_BITS))
-    rest = targets.select(F.col("source").alias("of"), "rest")
-    by_range = hashed.groupBy("source", "range").agg(F.sum("size").alias("n"))
-    ends = crossing(by_range.join(rest, F.col("source").eqNullSafe(F.col("of"))), "range").select(
-        "of", F.col("range").alias("end_range"), (F.col("rest") - F.col("upto") + F.col("n")).alias("rest")
-    )
-    inside = hashed.join(stored(ends, "mix-ends"), F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("end_range")))
-    cuts = crossing(inside.groupBy("source", "hash", "rest").agg(F.sum("size").alias("n")), "hash").select(
-        F.col("source").alias("of"), F.col("hash").alias("cut"), F.col("n").alias("cut_size"),
-        (F.col("rest") - F.col("upto") + F.col("n")).alias("part"),
-    )
+    # Per source: the range in which its rest ends, and how much of the rest lies in that range.
+    cuts = targets.select(F.col("source").alias("of"), F.lit(0).cast("long").alias("cut"), F.col("rest").alias("part"))
+    upto = F.sum("n").over(Window.partitionBy("of").orderBy("range"))
+    for outer, bits in zip((0, *_RANGE_BITS), _RANGE_BITS):
+        here = F.col("source").eqNullSafe(F.col("of")) & (F.shiftright("hash", 63 - outer) == F.col("cut"))
+        sums = hashed.join(cuts, here).groupBy("of", "part", F.shiftright("hash", 63 - bits).alias("range")).agg(F.sum("size").alias("n"))
+        ends = sums.withColumn("upto", upto).where("upto - n <= part AND part < upto")
+        cuts = stored(ends.select("of", F.col("range").alias("cut"), F.col("n").alias("cut_size"),
+                                  (F.col("part") - F.col("upto") + F.col("n")).alias("part")), "mix-cuts")
     return stored(targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "rest", "weight"), "mix-plan")
 
 
