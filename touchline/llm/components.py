@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.rows import stored
 from touchline.session import checkpoint_root
 
 
@@ -41,13 +42,13 @@ def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "component-least")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them; edges have a > b."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("least")), "component-least")
     moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least).distinct()
 

@@ -13,6 +13,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     This cuts lineage, so lost executors cost no recomputation, and tells the
     planner the size of the table: joins broadcast it if that is small enough.
+    Larger ones are dealt by key, and adaptive execution splits the rows of a hot
+    key; it can't where one side is aggregated by that key in the same stage, so
+    such a side is stored before the join.
     """
     path = work_dir(df.sparkSession, label)
     df.write.parquet(path)

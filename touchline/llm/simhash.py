@@ -111,11 +111,11 @@ def near_duplicates(
     prints = stored(docs.select(id_col, simhash(F.col(text_col), shingle_words).alias("fp")), "simhash")
     classes = prints.groupBy("fp").agg(F.min(id_col).alias("first_id"))
     labels = component_labels(linked_fingerprints(classes.select("fp"), max_bits))
-    groups = classes.join(labels.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+    groups = stored(classes.join(labels.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
-    )
-    firsts = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = groups.join(firsts, "component").select("fp", "component_id")
+    ), "simhash-groups")
+    firsts = stored(groups.groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash-firsts")
+    members = stored(groups.join(firsts, "component").select("fp", "component_id"), "simhash-members")
     return prints.join(members, "fp").select(id_col, "fp", "component_id")
 
 
