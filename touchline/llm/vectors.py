@@ -115,12 +115,12 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     pairs = stored(near_pairs(classes, min_cosine), "vector-pairs")
     size = classes.select(F.col("id").alias("b"), "n")
     links = pairs.union(pairs.select("b", "a")).join(size, "b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("linked"))
-    groups = classes.select("id", "key", "first_id", "n").join(links, "id", "left").join(
+    groups = stored(classes.select("id", "key", "first_id", "n").join(links, "id", "left").join(
         component_labels(pairs).withColumnRenamed("node", "id"), "id", "left"
-    ).withColumn("component", F.coalesce("component", "id"))
-    firsts = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_key = groups.join(firsts, "component").select(
-        F.col("key").alias("of"), "component_id", (F.coalesce("linked", F.lit(0)) + F.col("n") - 1).alias("n_links"))
+    ).withColumn("component", F.coalesce("component", "id")), "vector-groups")
+    firsts = stored(groups.groupBy("component").agg(F.min("first_id").alias("component_id")), "vector-firsts")
+    by_key = stored(groups.join(firsts, "component").select(
+        F.col("key").alias("of"), "component_id", (F.coalesce("linked", F.lit(0)) + F.col("n") - 1).alias("n_links")), "vector-members")
     component = F.when(F.col("key").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return rows.select("vec_id", "key").join(by_key, F.col("key") == F.col("of"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
