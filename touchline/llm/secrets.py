@@ -67,13 +67,13 @@ def scan_new(texts: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rul
     """
     blobs = texts.select(blob_id(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
     names = F.array(*[F.lit(r.name) for r in rules])
+    once = blobs.groupBy("blob").agg(F.first("text").alias("text"))
     if ledger is None:
-        blobs = blobs.withColumn("todo", names)
+        once = once.withColumn("todo", names)
     else:
         known = ledger.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("known"))
         todo = F.array_except(names, F.coalesce("known", F.array().cast("array<string>")))
-        blobs = blobs.join(known, "blob", "left").withColumn("todo", todo).where(F.size("todo") > 0)
-    once = blobs.groupBy("blob").agg(F.first("text").alias("text"), F.first("todo").alias("todo"))
+        once = once.join(known, "blob", "left").withColumn("todo", todo).where(F.size("todo") > 0)
     hits = [F.when(F.array_contains("todo", r.name), _hits(F.col("text"), r)) for r in rules]
     none = F.array().cast("array<struct<kind:string,step:int,size:int,value_size:int>>")
     scanned = stored(once.select("blob", "todo", *[F.coalesce(h, none).alias(f"hits{i}") for i, h in enumerate(hits)]), "secret-hits")
@@ -93,7 +93,7 @@ def scan_new(texts: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rul
 
 def findings(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """``versions`` (which has ``blob``) with the sorted ``spans`` that the ledger holds for it."""
-    spans = ledger.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
+    spans = stored(ledger.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans")), "secret-spans")
     return versions.join(spans, "blob", "left")
 
 
