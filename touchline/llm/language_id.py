@@ -113,11 +113,17 @@ def learn(docs: DataFrame, documents: int = DOCUMENTS_PER_LANGUAGE, characters:
     """Trees from the ``text`` and ``lang`` of ``docs``; None if no row has both.
 
     Learns from a sample bounded by ``documents`` and ``characters`` for each
-    language, chosen by a hash of the text. The trees are bounded by it too.
+    language, chosen by a hash of the text; copies of a text count once. The
+    trees are bounded by it too.
     """
-    texts = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    texts = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(
+        "lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("hash"))
+    hashes = stored(texts.select("lang", "hash", F.length("text").alias("n")), "language-hashes")
+    # Only hashes small enough to be among the first are ranked: about twice as many as needed.
+    kinds = stored(hashes.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")), "language-sizes")
+    small = hashes.join(kinds, "lang").where(F.col("hash") / 2.0**63 < 2.0 * documents / F.col("texts"))
     ranked = Window.partitionBy("lang").orderBy("hash")
-    first = texts.select("lang", "hash", F.length("text").alias("n")).withColumn(
+    first = small.groupBy("lang", "hash").agg(F.max("n").alias("n")).withColumn(
         "place", F.row_number().over(ranked)).where(F.col("place") <= documents)
     enough = first.withColumn("before", F.sum("n").over(ranked.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"))
     last = stored(enough.where(F.col("before") < characters).groupBy("lang").agg(F.max("hash").alias("last")), "language-sample")
@@ -133,7 +139,7 @@ def learn(docs: DataFrame, documents: int = DOCUMENTS_PER_LANGUAGE, characters:
                     grams, n = np.unique(_grams(codes, size)[own[size - 1 :]], return_counts=True)
                     yield pd.DataFrame({"lang": lang, "size": size, "gram": grams, "n": n})
 
-    sample = texts.join(last, "lang").where("hash <= last").select("lang", "text")
+    sample = texts.join(last, "lang").where("hash <= last").groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text")
     counts = sample.mapInPandas(counted, "lang string, size int, gram long, n long")
     table = counts.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).toPandas()
     return ContextTrees.from_counts(table, order) if len(table) else None
