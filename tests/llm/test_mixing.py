@@ -1,9 +1,9 @@
-"""Source mixing: targets against plain water-filling, and the words taken against the targets."""
+"""Source mixing: targets against plain water-filling, and the words and documents taken against the targets."""
 
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -53,7 +53,30 @@ def test_taken_words_meet_the_targets(documents):
 
     mixed = mix_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(word_count(F.col("text")))).first()[0] == sum(taken.values())
+    words, longest = defaultdict(int), defaultdict(int)
+    for r in mixed.select("source", word_count(F.col("text")).alias("size")).collect():
+        words[r.source] += r.size
+    for r in rows:
+        longest[r.source] = max(longest[r.source], r.size)
+    assert all(abs(words[s] - target[s]) <= longest[s] / 2 + 1 for s in target)
+
+
+def test_mixed_documents_are_whole(documents):
+    rng = random.Random(3)
+    text = lambda: "".join(rng.choice(["word", "é"]) + rng.choice([" ", "  ", "\n", "\n\n\t"]) for _ in range(rng.randint(1, 60)))
+    # In "shared" all rows have the same id, and in "long" one document holds nearly all words.
+    docs = documents(*[(i, text(), None, "abc"[i % 3]) for i in range(90)], *[(None, text(), None, "shared") for _ in range(60)],
+                     (200, "a long\nline  \n" * 400, None, "long"), (201, "short\n", None, "long"))
+    given, mixed = docs.collect(), Counter(mix_documents(docs).collect())
+    assert set(mixed) <= set(given)
+    for source in ("a", "b", "c", "shared"):
+        copies = {mixed[r] for r in given if r.source == source}
+        assert max(copies) - min(copies) <= 1
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    for plan in plan_mix(sizes).collect():
+        of_source = [r for r in given if r.source == plan.source]
+        words = sum(mixed[r] * len(r.text.split()) for r in of_source)
+        assert abs(words - plan.target) <= max(len(r.text.split()) for r in of_source) / 2 + 1
 
 
 def test_empty_table(documents):

@@ -6,11 +6,15 @@ share exceeds their cap are clamped, and the excess goes to the others by
 weight, until no share is above its cap.
 
 A source's target then becomes whole repetitions of all its documents plus a
-rest. The rest is read from documents in the order of a seeded hash of their
-id, the last one in part, so the words taken equal the target and the same
-documents are chosen on every run. The place where the rest ends is found from
-sums per range of hashes, then per smaller range within that one, and so on, so
-no task orders more than a small part of a source.
+rest. The rest is counted off from documents in the order of a seeded hash, the
+last one in part, so the words counted equal the target and the same documents
+are chosen on every run. The place where the rest ends is found from sums per
+range of hashes, then per smaller range within that one, and so on, so no task
+orders more than a small part of a source.
+
+The mixed corpus itself holds only whole documents: the one at which the rest
+ends is in it if at least half of it belongs to the rest. A source may therefore
+miss its target by up to half a document.
 """
 
 from __future__ import annotations
@@ -100,24 +104,20 @@ def apply_mix(docs: DataFrame, plan: DataFrame, doc_id: Column, source: Column,
 
 
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """The mixed corpus with the columns of ``docs``: repeated documents as repeated rows, parts as their first words.
+    """The mixed corpus with the columns of ``docs``: rows as they are, repeated documents as repeated rows.
 
+    The document at which a source's rest ends is taken once more if at least
+    half of it belongs to the rest. Rows are ordered by id and text, so those
+    that share only an id are chosen one by one; equal rows are chosen together.
     Documents without words, which add nothing to the mix, are left out, and so
     is what the mix does not take. Empty tables stay empty.
     """
     packed = docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("size"))
-    sizes = stored(packed.select("doc.doc_id", "doc.source", "size"), "mix-sizes")
-    mixed = apply_mix(packed, plan_mix(sizes, seed=seed), F.col("doc.doc_id"), F.col("doc.source"), F.col("size"), seed)
-    whole = F.col("mix.repeats") + F.when(F.col("extra") == F.col("size"), 1).otherwise(0)
-    part = F.when((F.col("extra") > 0) & (F.col("extra") < F.col("size")), F.col("extra"))
-    pieces = F.concat(F.array_repeat(F.lit(None).cast("long"), whole.cast("int")),
-                      F.when(part.isNotNull(), F.array(part)).otherwise(F.array().cast("array<long>")))
-    rows = mixed.where("size > 0").select("doc", F.explode(pieces).alias("words"))
-    first_words = F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0)), 1, F.col("words").cast("int")), " ")
-    cut = F.col("doc").withField("text", first_words)
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.length(first_words).cast("long"))
-    return rows.select(F.when(F.col("words").isNull(), F.col("doc")).otherwise(cut).alias("doc")).select("doc.*")
+    row = F.xxhash64("doc.doc_id", "doc.text")
+    sizes = stored(packed.select(row.alias("doc_id"), "doc.source", "size"), "mix-sizes")
+    mixed = apply_mix(packed, plan_mix(sizes, seed=seed), row, F.col("doc.source"), F.col("size"), seed)
+    copies = F.col("mix.repeats") + F.when(F.col("extra") * 2 >= F.col("size"), 1).otherwise(0)
+    return mixed.where("size > 0").select("doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("doc.*")
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
