@@ -20,6 +20,33 @@ def test_peeling_recovers_exactly_what_differs(spark):
         assert sorted(r.d) == sorted(set(r.a) ^ set(r.b))
 
 
+def test_digests_that_cannot_be_peeled_are_recovered_too(spark):
+    rng = random.Random(2)
+    shared = [rng.getrandbits(63) for _ in range(10)]
+    # "one" and its twin differ in a bit that chooses neither block nor cell; the crowd all falls into one block.
+    one = shared[0] ^ (1 << 40)
+    crowd = [rng.getrandbits(31) << 32 for _ in range(1500)]
+    rows = [(shared + [one], shared + [one ^ 256]), (shared + [one, one ^ 256], shared), (shared + crowd[:700], shared + crowd[700:])]
+    df = spark.createDataFrame(rows, "a array<long>, b array<long>")
+    found = df.select("a", "b", sketch.differing_digests(F.col("a"), F.col("b")).alias("d"), sketch.likeness(F.col("a"), F.col("b")).alias("near"))
+    for r in found.collect():
+        a, b = set(r.a), set(r.b)
+        assert sorted(r.d) == sorted(a ^ b)
+        assert abs(r.near - len(a & b) / len(a | b)) < 1e-9
+
+
+def test_salted_cells_part_digests_that_share_theirs(spark):
+    df = spark.createDataFrame([([5 << 40], [5 << 40 | 1])], "a array<long>, b array<long>")
+
+    def peeled(salt):
+        cells = [sketch._sketch(F.col(c), 256, salt) for c in "ab"]
+        return sketch._peeled(F.zip_with(*cells, sketch._minus), 256, salt)
+
+    stuck, parted = df.select(peeled(0), peeled(1)).first()
+    assert stuck is None
+    assert sorted(parted) == [5 << 40, 5 << 40 | 1]
+
+
 def test_likeness_equals_shared_over_all_pieces(spark):
     texts = ["", None, "one\ntwo\nthree", "one\ntwo\nfour", "one\none\ntwo\nthree", "x" * 1000, "x" * 900 + "é" * 100, "\n\n"]
     rows = [(i, a, b) for i, a in enumerate(texts) for b in texts]

@@ -7,7 +7,9 @@ and a cell holds only a count, the XOR of its digests and the XOR of their
 checks. Subtracting the sketches of two versions leaves just the digests that
 differ. They are recovered by peeling: a cell with a single digest left gives it
 away, it is taken out of its other cells, and so on. If cells remain that cannot
-be peeled, the sketch is built again with larger tables.
+be peeled, the sketch is built again with larger tables, and then with other
+cells for every digest, since two digests may share all their cells at any size.
+What even that leaves is settled by comparing the digests themselves.
 
 Digests are dealt into blocks with a small sketch each, in proportion to the
 size of the texts, so that the work grows with their length. All of it is made
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 PIECE = r"[^\n]{1,128}"
 #: Cells in each of the three tables of a block: the first attempt, then larger ones.
 TABLE_SIZES = (8, 32, 256)
+#: Table size and salt of each attempt; a salt other than 0 deals digests to cells anew.
+_ATTEMPTS = (*((size, 0) for size in TABLE_SIZES), (TABLE_SIZES[-1], 1))
 _PER_BLOCK = 12
 _ROUNDS = 12
 
@@ -39,14 +43,15 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
 
 
-def _cell(digest: Column, table: Column | int, size: int) -> Column:
-    """Which cell of a table a digest falls into; each table reads other bits of it."""
+def _cell(digest: Column, table: Column | int, size: int, salt: int = 0) -> Column:
+    """Which cell of a table a digest falls into; each table reads other bits of it, or of its salted hash."""
+    digest = F.xxhash64(digest, F.lit(salt)) if salt else digest
     bits = F.shiftrightunsigned(digest, 32 + 10 * table) if isinstance(table, int) else F.call_function(
         "shiftrightunsigned", digest, F.lit(32) + F.lit(10) * table)
     return bits.bitwiseAND(F.lit(size - 1))
 
 
-def _sketch(items: Column, size: int) -> Column:
+def _sketch(items: Column, size: int, salt: int = 0) -> Column:
     """Cells (n, key, check) of the three tables, one after the other."""
     def cell(members: Column) -> Column:
         return F.struct(
@@ -57,7 +62,7 @@ def _sketch(items: Column, size: int) -> Column:
 
     def table(number: int) -> Column:
         places = F.sequence(F.lit(0), F.lit(size - 1))
-        return F.transform(places, lambda at: _let(F.filter(items, lambda d: _cell(d, number, size) == at), cell))
+        return F.transform(places, lambda at: _let(F.filter(items, lambda d: _cell(d, number, size, salt) == at), cell))
 
     return F.concat(*map(table, range(3)))
 
@@ -67,7 +72,7 @@ def _minus(a: Column, b: Column) -> Column:
                     a["check"].bitwiseXOR(b["check"]).alias("check"))
 
 
-def _peeled(cells: Column, size: int) -> Column:
+def _peeled(cells: Column, size: int, salt: int = 0) -> Column:
     """The digests left in subtracted ``cells``, or null if peeling gets stuck."""
     def single(cell: Column) -> Column:
         return (F.abs(cell["n"]) == 1) & (cell["check"] == F.xxhash64(cell["key"]))
@@ -75,7 +80,7 @@ def _peeled(cells: Column, size: int) -> Column:
     def without(cells: Column, singles: Column) -> Column:
         def cleared(cell: Column, at: Column) -> Column:
             table, place = F.floor(at / size).cast("int"), (at % size).cast("long")
-            return F.aggregate(F.filter(singles, lambda s: _cell(s["key"], table, size) == place), cell, _minus)
+            return F.aggregate(F.filter(singles, lambda s: _cell(s["key"], table, size, salt) == place), cell, _minus)
 
         return F.transform(cells, cleared)
 
@@ -92,11 +97,11 @@ def _peeled(cells: Column, size: int) -> Column:
 
 
 def _recovered(a: Column, b: Column) -> Column:
-    """Differing digests of two small sets, by the first table size whose sketches can be peeled."""
-    def attempt(size: int) -> Column:
-        return _peeled(F.zip_with(_sketch(a, size), _sketch(b, size), _minus), size)
+    """Differing digests of two small sets, by the first attempt whose sketches can be peeled, else by comparing the sets."""
+    def attempt(size: int, salt: int) -> Column:
+        return _peeled(F.zip_with(_sketch(a, size, salt), _sketch(b, size, salt), _minus), size, salt)
 
-    return F.coalesce(*map(attempt, TABLE_SIZES))
+    return F.coalesce(*[attempt(*each) for each in _ATTEMPTS], F.concat(F.array_except(a, b), F.array_except(b, a)))
 
 
 def _blocks(items: Column, side: Column) -> Column:
@@ -126,8 +131,8 @@ def fingerprint(items: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Shared digests over all digests of two digest arrays, from 0 to 1; two empty texts are alike."""
-    total, differing = F.size(a) + F.size(b), F.coalesce(F.size(differing_digests(a, b)), F.size(a) + F.size(b))
-    return _let(differing, lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
+    total = F.size(a) + F.size(b)
+    return _let(F.size(differing_digests(a, b)), lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
 
 
 def compare_versions(texts: DataFrame, text: str, others: list[str]) -> DataFrame:
