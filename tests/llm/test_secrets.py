@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from touchline.llm.secrets import RULES, Rule, blob_id, findings, scan_new
+from touchline.llm.secrets import RULES, Rule, blob_id, findings, scan_by_increments, scan_new, secret_scan_job
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -44,3 +44,18 @@ def test_only_unseen_blobs_and_rules_are_scanned(documents):
     again = scan_new(later, ledger, wider).collect()
     assert sorted(r.rules for r in again) == [["assign@1", "access@1", "hex@1", "pin@2"], ["pin@2"]]
     assert scan_new(first.limit(0)).count() == 0
+
+
+def test_a_table_is_scanned_in_increments(spark, documents, tmp_path, monkeypatch):
+    texts = [f"token=aaaaaaa{i % 7}" for i in range(40)] + [f"only here, secret=bbbbbb{i}" for i in range(20)]
+    docs = documents(*enumerate(texts), (None, texts[0]))
+    assert scan_by_increments(docs).count() == len(set(texts))
+
+    ledgers = []
+    monkeypatch.setattr("touchline.llm.secrets.scan_new", lambda part, ledger=None: ledgers.append(ledger) or scan_new(part, ledger))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = secret_scan_job(spark, str(tmp_path)).collect()
+    assert len(ledgers) == 2 and ledgers[1].count() > 0
+    assert len(rows) == 61
+    for r in rows:
+        assert r.spans == ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in plain(texts[r.doc_id or 0]))

@@ -40,6 +40,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+INCREMENTS = 2
 
 
 def blob_id(text: Column) -> Column:
@@ -91,6 +92,16 @@ def scan_new(texts: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rul
     return scanned.join(by_blob, "blob", "left").select("blob", F.col("todo").alias("rules"), F.coalesce("spans", empty).alias("spans"))
 
 
+def scan_by_increments(docs: DataFrame, increments: int = INCREMENTS) -> DataFrame:
+    """The ledger of all ``docs`` (doc_id, text), scanned in parts that each skip what the parts before have scanned."""
+    ledger = None
+    for i in range(increments):
+        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(increments)) == i)
+        new = stored(scan_new(part, ledger), "secret-ledger")
+        ledger = new if ledger is None else ledger.unionAll(new)
+    return ledger
+
+
 def findings(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """``versions`` (which has ``blob``) with the sorted ``spans`` that the ledger holds for it."""
     spans = stored(ledger.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans")), "secret-spans")
@@ -104,8 +115,7 @@ def _listed(spans: Column) -> Column:
 def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document of the corpus: secrets by kind, and their places as kind:start:end."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    ledger = stored(scan_new(docs), "secret-ledger")
-    found = findings(docs.select("doc_id", blob_id(F.col("text")).alias("blob")), ledger)
+    found = findings(docs.select("doc_id", blob_id(F.col("text")).alias("blob")), scan_by_increments(docs))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id", *[count(r.kind).alias(f"n_{r.kind}") for r in RULES],
