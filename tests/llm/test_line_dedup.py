@@ -69,6 +69,20 @@ def test_runs_compact_and_never_repeat_a_key(spark):
     assert [len(level) for level in runs.levels] == [1, 2]
 
 
+def test_later_batches_read_compacted_runs(spark, monkeypatch):
+    read, unseen = [], SortedRuns.unseen
+    added, add = [], SortedRuns.add
+    monkeypatch.setattr(SortedRuns, "unseen", lambda runs, lines: read.append([len(x) for x in runs.levels]) or unseen(runs, lines))
+    monkeypatch.setattr(SortedRuns, "add", lambda runs, keys, level=0: added.append(level) or add(runs, keys, level))
+    rows = [(i, i, bytes([i % 17]), [0]) for i in range(120)]
+    kept = keepers(spark.createDataFrame(rows, "row long, doc_id long, key binary, positions array<int>")).collect()
+    assert {bytes(r.key): r.row for r in kept} == {key: row for row, _, key, _ in rows}
+    assert len(kept) == 17
+    assert read[-1] == [1, 1]
+    # No run is made of the last batch, which nothing would read.
+    assert added.count(0) == len(read) - 1
+
+
 def test_keeper_does_not_depend_on_the_number_of_batches(spark):
     rows = [(i, i % 50, f"{i % 7}".encode(), [0]) for i in range(200)]
     lines = spark.createDataFrame(rows, "row long, doc_id long, key binary, positions array<int>")

@@ -30,8 +30,9 @@ from touchline.sources.tables import read_table
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
-BATCHES = 4
 FANOUT = 4
+#: More than FANOUT, so that the later batches read compacted runs.
+BATCHES = 6
 
 
 @dataclass
@@ -87,11 +88,12 @@ def keepers(lines: DataFrame, batches: int = BATCHES) -> DataFrame:
     cuts = sorted(set(cuts))
     runs, kept = SortedRuns(), []
     for low, high in reversed(list(zip([None, *cuts], [*cuts, None]))):
+        if kept:
+            runs.add(kept[-1])
         inside = F.lit(True) if high is None else F.coalesce(F.col("doc_id") <= high, F.lit(True))
         batch = lines.where(inside if low is None else inside & (F.col("doc_id") > low))
         newest = batch.groupBy("key").agg(F.max(F.struct("doc_id", "row")).alias("last"))
         kept.append(stored(runs.unseen(newest).select("key", F.col("last.row").alias("row")), "line-keepers"))
-        runs.add(kept[-1])
     return reduce(DataFrame.unionAll, kept)
 
 
