@@ -62,12 +62,11 @@ def test_equals_counting_every_phrase(spark, texts):
 
 def test_long_texts_are_counted_whole(spark, texts, monkeypatch):
     monkeypatch.setattr(phrases, "_SLICE", 50)
-    monkeypatch.setattr(phrases, "_CHUNK", 20)
     rng = random.Random(4)
     rows = [("en", " ".join(rng.choices("a b c".split(), k=3000))), ("en", "a,b." * 500), ("fr", "z" * 500)]
     # The small sizes hold in this process, so the counter is driven here and not in a task.
-    for words in range(1, 5):
-        counter, got = PhraseCounter(words, lambda lang, found: np.ones(len(found), bool), limit=30), Counter()
+    for least, most in [(1, 1), (2, 2), (3, 4), (1, 3), (4, 4)]:
+        counter, got = PhraseCounter(least, most, lambda lang, found: np.ones(len(found), bool), limit=30), Counter()
         batches = [b for lang, text in rows for b in counter.read(lang.encode(), text.encode())] + list(counter.finish())
         for b in batches:
             for r in b.to_pylist():
@@ -76,7 +75,8 @@ def test_long_texts_are_counted_whole(spark, texts, monkeypatch):
         for lang, text in rows:
             for piece in re.split("[.,]", text):
                 w = piece.split()
-                want.update((lang, " ".join(w[i : i + words])) for i in range(len(w) - words + 1))
+                for words in range(least, most + 1):
+                    want.update((lang, " ".join(w[i : i + words])) for i in range(len(w) - words + 1))
         assert got == want
 
 
@@ -84,17 +84,18 @@ def test_empty_table(texts):
     assert collocations(texts([("en", "a b")]).limit(0)).count() == 0
 
 
-def test_trie_bursts_and_spills_its_largest_containers():
-    trie, rng, want = PhraseTrie(burst=8), random.Random(1), Counter()
-    for _ in range(3000):
-        phrase = (0, rng.randint(1, 5), rng.randint(1, 9), rng.randint(1, 9))
-        trie.add(phrase, 2)
-        want[phrase] += 2
+@pytest.mark.parametrize("words", [1, 2, 3, 4])
+def test_trie_bursts_and_spills_its_largest_containers(words):
+    trie, rng, want = PhraseTrie(words, burst=8), np.random.default_rng(1), Counter()
+    for _ in range(20):
+        rows, counts = np.unique(rng.integers(1, 7, size=(150, words)), axis=0, return_counts=True)
+        trie.add(list(rows.T), counts)
+        want.update(dict(zip(map(tuple, rows.tolist()), counts.tolist())))
     assert trie.size == len(want)
-    first = list(trie.spill(len(want) // 2))
-    assert trie.size <= len(want) // 2 and len(first) > 1
+    assert any(type(x) is not dict for x in trie.root.values()) == (words > 2)
+    some = list(trie.spill(len(want) // 2))
+    assert trie.size <= len(want) // 2
     got = Counter()
-    for container in [*first, *trie.spill(0)]:
-        assert len({p[:2] for p in container}) == 1
-        got.update(container)
+    for columns, counts in [*some, *trie.spill(0)]:
+        got.update(dict(zip(zip(*[c.tolist() for c in columns]), counts.tolist())))
     assert got == want and trie.size == 0

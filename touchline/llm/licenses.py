@@ -85,17 +85,15 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def licence_places(texts: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
-    """Where licences stand in the texts of column ``text``: (content, template, label, start, share).
+def _diagonals(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Votes per distinct text, template and diagonal: (content, template, start, found, n_words).
 
-    ``content`` is the text's :func:`content_id`, ``template`` the position in
-    ``templates``, ``start`` the 0-based word where the template begins (for a
-    passage with changes: would begin, which may be before the text) and ``share``
-    the part of its runs found there. Null and empty texts have none.
+    ``found`` has a bit for each run of the template. Every text with a word also
+    has a row without a template, which tells its ``n_words`` from the same scan.
     """
     words = texts.where("text IS NOT NULL").select(content_id(F.col("text")).alias("content"), _words(F.col("text")).alias("words"))
     shifted = [F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in range(GRAM_WORDS)]
-    runs = words.select("content", F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
+    runs = words.select("content", F.size("words").alias("n_words"), F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
     own = [F.col(f"run.w{i}") for i in range(GRAM_WORDS)]
     theirs = [F.col("gram")[i] for i in range(GRAM_WORDS)]
     known = _template_grams(texts.sparkSession, templates).select("template", "place", "bit", "gram", F.xxhash64(*theirs).alias("hash"))
@@ -103,17 +101,30 @@ def licence_places(texts: DataFrame, templates: Sequence[Template] = TEMPLATES)
     for a, b in zip(own, theirs):
         same &= a == b
     # The templates are part of the call, a few hundred runs at most, so they fit every task.
-    hits = runs.join(F.broadcast(known), same)
-    # A bit for each run found: copies of a text set the same bits again.
-    diagonals = stored(hits.groupBy("content", "template", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.bit_or("bit").alias("found")), "licence-diagonals")
+    hits = runs.join(F.broadcast(known), same, "left").where("template IS NOT NULL OR at = 0")
+    # Copies of a text set the same bits again.
+    votes = hits.groupBy("content", "template", (F.col("at") - F.col("place")).alias("start"))
+    return stored(votes.agg(F.bit_or("bit").alias("found"), F.max("n_words").alias("n_words")), "licence-diagonals")
+
+
+def licence_places(texts: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
+    """Where licences stand in the texts of column ``text``: (content, template, label, start, share).
+
+    ``content`` is the text's :func:`content_id`, ``template`` the position in
+    ``templates``, ``start`` the 0-based word where the template begins (for a
+    passage with changes: would begin, which may be before the text) and ``share``
+    the part of its runs found there. Null and empty texts have none.
+    """
+    return _places(_diagonals(texts, templates), templates)
+
 
+def _places(diagonals: DataFrame, templates: Sequence[Template]) -> DataFrame:
     sizes = F.array(*[F.lit(len(t.text.split()) - GRAM_WORDS + 1) for t in templates])[F.col("template")]
     needed = F.array(*[F.lit(float(t.share)) for t in templates])[F.col("template")]
     exact = needed == 1.0
     order = Window.partitionBy("content", "template").orderBy("start")
     merged = F.when(exact, F.col("found")).otherwise(F.bit_or("found").over(order.rangeBetween(0, SHIFT)))
-    voted = diagonals.select("*", (F.bit_count(merged) / sizes).alias("share")).where(F.col("share") >= needed)
+    voted = diagonals.where("template IS NOT NULL").select("*", (F.bit_count(merged) / sizes).alias("share")).where(F.col("share") >= needed)
     # Of neighbouring diagonals that all count, the best one is the place.
     best = F.max(F.struct("share", (-F.col("start")).alias("first"))).over(order.rangeBetween(-SHIFT, SHIFT))
     places = voted.withColumn("best", best).where(exact | (F.col("best") == F.struct("share", (-F.col("start")).alias("first"))))
@@ -129,17 +140,18 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, ph
     and ``score`` is the highest share found, 0 without any. Repeated rows and
     null ids each return a row.
     """
-    places = licence_places(docs.select("text"), templates)
+    diagonals = _diagonals(docs.select("text"), templates)
+    places = _places(diagonals, templates)
     start = F.when(F.col("template").isin([i for i, t in enumerate(templates) if t in phrases]), F.col("start").cast("long"))
     listed = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")
-    found = stored(places.groupBy("content").agg(
+    found = places.groupBy("content").agg(
         F.count(start).alias("n_base"), F.min(start).alias("first_word"), F.max(start).alias("last_word"),
-        listed(F.when(start.isNotNull(), F.col("label"))).alias("base_labels"), listed("label").alias("labels"), F.max("share").alias("score"),
-    ), "licence-texts")
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    rows = docs.select("doc_id", n_words.alias("n_words"), content_id(F.col("text")).alias("content"))
-    return rows.join(found, "content", "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
+        listed(F.when(start.isNotNull(), F.col("label"))).alias("base_labels"), listed("label").alias("labels"), F.max("share").alias("score"))
+    sizes = diagonals.groupBy("content").agg(F.max("n_words").cast("long").alias("n_words"))
+    by_content = stored(sizes.join(found, "content", "left"), "licence-texts")
+    rows = docs.select("doc_id", content_id(F.col("text")).alias("content"))
+    return rows.join(by_content, "content", "left").select(
+        "doc_id", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))
 

@@ -4,14 +4,13 @@ A text is lower-cased (A-Z), cut into pieces at sentence marks and line breaks,
 and into words at blanks. Phrases never cross pieces, and every language has its
 own counts.
 
-Phrases are counted by length. One pass over the texts counts the phrases of one
-length, and only those whose two parts (without the last and without the first
-word) are frequent themselves, which no frequent phrase can fail. Each task counts
+Phrases are counted by length: single words in a first pass over the texts, pairs of
+frequent words in a second, and in a third all longer phrases made of frequent pairs,
+which every frequent phrase is. Each task counts
 in a HAT-trie (Askitis and Sinha, 2007): hash containers below a shallow trie of
 word ids, which burst into one container for each next word when they get large.
 A full trie spills its largest containers as sorted runs. The runs of all tasks
-are dealt out by ranges of the phrase, so that each partition merges the counts of
-neighbouring prefixes and a common first word is spread over many partitions.
+are dealt out by the first two words, and each partition merges those of its prefixes.
 
 Frequent phrases reach the tasks as a bitmap of ``FILTER_BITS`` hashed bits, the
 same at every table size. A phrase let through by chance is counted and dropped
@@ -21,11 +20,14 @@ when the counts are merged, so results are exact.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,140 +43,212 @@ PER_LANGUAGE = 2000
 UNKNOWN_LANGUAGE = "und"
 FILTER_BITS = 1 << 27
 
-_BREAK = b"\xff"  # in no UTF-8 text
-_MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", _BREAK * 10 + b" ")
-_EDGE = re.compile(b"[ \xff]")
-_SLICE = 1 << 22  # bytes of one text cut into words at a time
-_CHUNK = 1 << 19  # words counted at a time
+_MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")  # pieces end at line breaks, words at spaces
+_EDGE = re.compile(b"[ \n]")
+_SLICE = 1 << 22  # bytes counted at a time; longer texts are cut between words
 _BLOCK_BITS = 1 << 15  # of one bitmap that Spark builds
-_RUN_SCHEMA = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+_ID_BITS = 21  # so that three ids fit a long
+_RUN_ROWS = 200_000
+
+
+class _Node(dict):
+    """An inner node of a trie: the containers and nodes below it by word id."""
 
 
 class PhraseTrie:
-    """Counts tuples of ids in hash containers below a shallow trie."""
-
-    def __init__(self, burst: int = 4096):
-        self.root, self.size, self.burst = _Node(), 0, burst
-
-    def add(self, phrase: tuple[int, ...], count: int) -> None:
-        node, depth = self.root, 0
-        while type(below := node.get(phrase[depth])) is _Node:
-            node, depth = below, depth + 1
-        if below is None:
-            below = node[phrase[depth]] = {}
-        before = below.get(phrase)
-        if before is None:
-            self.size += 1
-            if len(below) >= self.burst and depth + 2 < len(phrase):
-                parts = node[phrase[depth]] = _Node()
-                for other, n in below.items():
-                    parts.setdefault(other[depth + 1], {})[other] = n
-                below = parts.setdefault(phrase[depth + 1], {})
-        below[phrase] = (before or 0) + count
-
-    def spill(self, keep: int) -> Iterator[dict[tuple[int, ...], int]]:
-        """Take containers out, largest first, until at most ``keep`` phrases are left."""
-        for node, key in sorted(self._containers(self.root), key=lambda at: -len(at[0][at[1]])):
-            if self.size <= keep:
-                return
-            self.size -= len(node[key])
-            yield node.pop(key)
+    """Counts phrases of ``words`` word ids in hash containers below a shallow trie.
+
+    A container belongs to a first word (to none for single words) and maps the ids
+    after it, packed into one integer, to their count. One that grows beyond
+    ``burst`` phrases becomes a node with a container for each next word.
+    """
+
+    def __init__(self, words: int, burst: int = 4096):
+        self.words, self.burst, self.size, self.root = words, burst, 0, _Node()
+
+    def add(self, columns: list[np.ndarray], counts: np.ndarray) -> None:
+        """Count distinct phrases; ``columns`` are their first, second, ... ids."""
+        first, *rest = columns if self.words > 1 else [np.zeros_like(counts), *columns]
+        packed = reduce(lambda left, right: left << _ID_BITS | right, rest)
+        order = np.lexsort((packed, first))
+        self._add(self.root, first[order], packed[order], counts[order], len(rest))
 
-    def _containers(self, node: _Node) -> Iterator[tuple[_Node, int]]:
+    def _add(self, node: _Node, heads: np.ndarray, rests: np.ndarray, counts: np.ndarray, left: int) -> None:
+        starts = np.flatnonzero(np.diff(heads, prepend=-1))
+        for head, a, b in zip(heads[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(heads)]):
+            below = node.get(head)
+            if type(below) is _Node:
+                self._add(below, *self._next(rests[a:b], left), counts[a:b], left - 1)
+                continue
+            new = dict(zip(rests[a:b].tolist(), counts[a:b].tolist()))
+            if below is None:
+                node[head], before = new, 0
+            else:
+                before = len(below)
+                for both in below.keys() & new.keys():
+                    new[both] += below[both]
+                below.update(new)
+                new = below
+            self.size += len(new) - before
+            if len(new) > self.burst and left > 1:
+                rest, n = np.array(sorted(new.items()), dtype=np.int64).T
+                self.size -= len(new)
+                node[head] = _Node()
+                self._add(node[head], *self._next(rest, left), n, left - 1)
+
+    @staticmethod
+    def _next(rests: np.ndarray, left: int) -> tuple[np.ndarray, np.ndarray]:
+        """The next ids, and what follows them."""
+        below = _ID_BITS * (left - 1)
+        return rests >> below, rests & ((1 << below) - 1)
+
+    def _containers(self, node: _Node, path: int, left: int) -> Iterator[tuple[_Node, int, int]]:
         for key, below in node.items():
             if type(below) is _Node:
-                yield from self._containers(below)
+                yield from self._containers(below, path << _ID_BITS | key, left - 1)
             else:
-                yield node, key
+                yield node, key, (path << _ID_BITS | key) << _ID_BITS * left
 
+    def spill(self, keep: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """Take containers out, largest first, until at most ``keep`` phrases are left: columns of ids and counts."""
+        tail = _ID_BITS * max(1, self.words - 1)
+        rests, counts, paths, sizes = [], [], [], []
 
-class _Node(dict):
-    """An inner node: the containers and nodes below it by id."""
+        def taken() -> tuple[list[np.ndarray], np.ndarray]:
+            # More than three ids take more bits than a long has, so the first one is apart.
+            heads, inside = (np.repeat(np.array(c, dtype=np.int64), sizes) for c in ([p >> tail for p in paths], [p & ((1 << tail) - 1) for p in paths]))
+            packed = np.array(rests, dtype=np.int64) | inside
+            ids = [packed >> _ID_BITS * i & ((1 << _ID_BITS) - 1) for i in reversed(range(max(1, self.words - 1)))]
+            return ([heads, *ids] if self.words > 1 else ids), np.array(counts, dtype=np.int64)
+
+        for node, key, path in sorted(self._containers(self.root, 0, max(1, self.words - 1)), key=lambda at: -len(at[0][at[1]])):
+            if self.size <= keep:
+                break
+            container = node.pop(key)
+            self.size -= len(container)
+            rests += container
+            counts += container.values()
+            paths.append(path)
+            sizes.append(len(container))
+            if len(rests) >= _RUN_ROWS:
+                yield taken()
+                rests, counts, paths, sizes = [], [], [], []
+        if rests:
+            yield taken()
 
 
 class PhraseCounter:
-    """Counts the phrases of ``words`` words in a stream of texts and emits sorted runs.
+    """Counts the phrases of ``least`` to ``most`` words in a stream of texts and emits sorted runs (lang, phrase, n).
 
-    ``known(lang, phrases)`` says which shorter phrases are frequent. At most
-    ``limit`` phrases and twice as many word ids are held at a time.
+    ``known(lang, phrases)`` says which phrases of fewer than ``least`` words are
+    frequent. About ``limit`` phrases and twice as many words are held at a time.
     """
 
-    def __init__(self, words: int, known: Callable[[bytes, list[bytes]], np.ndarray], limit: int = 500_000):
-        self.words, self.known, self.limit = words, known, limit
-        self.trie = PhraseTrie()
-        self.waiting: dict[bytes, list[np.ndarray]] = {}  # ids by language, not counted yet
-        self.ids: dict[bytes, int] = {_BREAK: 0}
+    def __init__(self, least: int, most: int, known: Callable[[bytes, list[bytes]], np.ndarray], limit: int = 500_000):
+        self.least, self.most, self.known, self.limit = least, most, known, limit
+        self.waiting: dict[bytes, list[bytes]] = defaultdict(list)  # by language, not counted yet
+        self.bytes: dict[bytes, int] = defaultdict(int)
+        self.carried: dict[bytes, int] = defaultdict(int)  # words at the start that were counted before
+        self.tries: dict[tuple[bytes, int], PhraseTrie] = {}
+        self.ids: defaultdict[bytes, int] = defaultdict()
+        self.ids.default_factory = lambda: len(self.ids) + 1
 
     def read(self, lang: bytes, text: bytes) -> Iterator[pa.RecordBatch]:
-        text, at = text.lower().translate(_MARKS), 0
+        text, at = text.lower().translate(_MARKS) + b"\n", 0
         while at < len(text):
             edge = _EDGE.search(text, at + _SLICE)
             end = edge.start() if edge else len(text)
-            found = text[at:end].replace(_BREAK, b" \xff ").split()
-            ids = self.ids
-            numbers = [ids.setdefault(word, len(ids)) for word in found]
+            self.waiting[lang].append(text[at:end])
+            self.bytes[lang] += end - at
             at = end
-            waiting = self.waiting.setdefault(lang, [])
-            waiting.append(np.array(numbers if at < len(text) else [*numbers, 0], dtype=np.int64))
-            if sum(map(len, waiting)) >= _CHUNK:
+            if self.bytes[lang] >= _SLICE:
                 self._count(lang)
+                held = sum(trie.size for trie in self.tries.values())
                 if len(self.ids) > 2 * self.limit:
                     yield from self._runs(0)
-                    self._renumber()
-                elif self.trie.size > self.limit:
-                    yield from self._runs(self.limit // 2)
+                    self.ids.clear()
+                elif held > self.limit:
+                    yield from self._runs(0.5)
+
+    def _words(self, lang: bytes) -> np.ndarray:
+        """Ids of the words that wait, 0 for breaks and for words in no frequent phrase."""
+        joined = b" ".join(self.waiting.pop(lang)).replace(b"\n", b" \n ")
+        self.bytes[lang] = 0
+        coded = pc.split_pattern(pa.array([joined], pa.large_string()), " ").values.dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        at = coded.indices.to_numpy()
+        if b"" in words:
+            at = at[at != words.index(b"")]
+        if self.most > 1:
+            # What follows may continue the last words.
+            tail = at[-self.most + 1 :].tolist()
+            self.waiting[lang].append(b" ".join([words[i] for i in tail]))
+            self.carried[lang] = len(tail)
+        counted = self.known(lang, words) if self.least > 1 else np.ones(len(words), dtype=bool)
+        ids = np.zeros(len(words), dtype=np.int64)
+        ids[counted] = [self.ids[words[i]] for i in np.flatnonzero(counted).tolist()]
+        if b"\n" in words:
+            ids[words.index(b"\n")] = 0
+        return ids[at]
 
     def _count(self, lang: bytes) -> None:
-        """Count what waits; the last words stay, as the next ones may continue them."""
-        ids = np.concatenate(self.waiting[lang])
-        self.waiting[lang] = [ids[max(0, len(ids) - self.words + 1) :]]
-        spelled, lang_id = list(self.ids), self.ids.setdefault(lang, len(self.ids))
-        part = ids
-        for size in range(1, self.words + 1):
+        carried = self.carried[lang]
+        ids = part = self._words(lang)  # part: the phrase that starts at each word, 0 for none
+        spelled = pa.array(list(self.ids), pa.binary()) if self.least > 2 else None
+        for size in range(1, self.most + 1):
             if size == 1:
-                at, codes = np.flatnonzero(part), part[part > 0]
+                at = np.flatnonzero(part)
+                codes = part[at]
             else:
                 at = np.flatnonzero((part[:-1] > 0) & (part[1:] > 0))
                 codes = part[at] << 32 | part[at + 1]
-            _, first, same, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
-            columns = [ids[at[first] + i].tolist() for i in range(size)]
-            if size < self.words:
-                frequent = self.known(lang, list(map(b" ".join, zip(*[map(spelled.__getitem__, c) for c in columns]))))
+            if size == 1 < self.least:
+                continue
+            same, first = _distinct(codes, at)
+            kept = np.arange(1, len(first) + 1)
+            columns = [ids[first + i] for i in range(size)]
+            if size < self.least:
+                kept *= self.known(lang, _spelled(spelled, columns).to_pylist())
+            else:
+                counts = np.bincount(same[at > carried - size], minlength=len(first))
+                some = counts > 0
+                trie = self.tries.setdefault((lang, size), PhraseTrie(size))
+                trie.add([c[some] for c in columns], counts[some])
+            if size < self.most:
                 part = np.zeros(max(0, len(part) - (size > 1)), dtype=np.int64)
-                part[at] = np.where(frequent, np.arange(1, len(first) + 1), 0)[same]
-        for phrase, count in zip(zip([lang_id] * len(first), *columns), counts.tolist()):
-            self.trie.add(phrase, count)
-
-    def _renumber(self) -> None:
-        """Forget all words but those that wait to be counted."""
-        spelled, self.ids = list(self.ids), {_BREAK: 0}
-        for lang, parts in self.waiting.items():
-            words = [spelled[i] for i in np.concatenate(parts)]
-            self.waiting[lang] = [np.array([self.ids.setdefault(w, len(self.ids)) for w in words], dtype=np.int64)]
-
-    def _runs(self, keep: int) -> Iterator[pa.RecordBatch]:
-        spelled, rows = list(self.ids), []
-
-        def batch() -> pa.RecordBatch:
-            columns = zip(*rows) if rows else ([], [], [])
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _RUN_SCHEMA.types)], schema=_RUN_SCHEMA)
-
-        for container in self.trie.spill(keep):
-            rows += sorted((spelled[p[0]], b" ".join([spelled[i] for i in p[1:]]), n) for p, n in container.items())
-            if len(rows) > 50_000:
-                yield batch()
-                rows = []
-        yield batch()
+                part[at] = kept[same]
+
+    def _runs(self, keep: float) -> Iterator[pa.RecordBatch]:
+        """Sorted runs of what the tries spill when each keeps at most this part of its phrases."""
+        spelled = pa.array(list(self.ids), pa.binary())
+        for (lang, _), trie in self.tries.items():
+            for columns, counts in trie.spill(int(keep * trie.size)):
+                phrases = _spelled(spelled, columns).cast("string")
+                langs = pa.array([lang], pa.binary()).cast("string").take(pa.array(np.zeros(len(counts), dtype=np.int64)))
+                yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts)], ["lang", "phrase", "n"]).sort_by("phrase")
 
     def finish(self) -> Iterator[pa.RecordBatch]:
         """Count and emit everything that is left."""
-        for lang in self.waiting:
+        for lang in list(self.waiting):
             self._count(lang)
         yield from self._runs(0)
 
 
-def _phrase_runs(texts: DataFrame, words: int, bits: np.ndarray) -> DataFrame:
-    """Sorted runs (lang, phrase, n) of the phrases of ``words`` words; a phrase may be in several runs."""
+def _distinct(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each code the number of its kind, and a place of each kind."""
+    same, kinds = pd.factorize(codes)
+    places = np.empty(len(kinds), dtype=np.int64)
+    places[same] = at
+    return same, places
+
+
+def _spelled(words: pa.Array, columns: list[np.ndarray]) -> pa.Array:
+    """The phrases whose word ids (from 1) stand in ``columns``, words joined by spaces."""
+    return pc.binary_join_element_wise(*[words.take(pa.array(c - 1)) for c in columns], b" ")
+
+
+def _phrase_runs(texts: DataFrame, least: int, most: int, bits: np.ndarray) -> DataFrame:
+    """Sorted runs (lang, phrase, n) of the phrases of ``least`` to ``most`` words; a phrase may be in several runs."""
 
     def known(lang: bytes, phrases: list[bytes]) -> np.ndarray:
         seed = xxhash.xxh64_intdigest(lang, 42)
@@ -182,7 +256,7 @@ def _phrase_runs(texts: DataFrame, words: int, bits: np.ndarray) -> DataFrame:
         return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter(words, known)
+        counter = PhraseCounter(least, most, known)
         for batch in batches:
             for lang, text in zip(*batch.columns):
                 yield from counter.read(lang.as_py(), text.as_py())
@@ -210,13 +284,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).cast("binary"), F.coalesce("text", F.lit("")).cast("binary"))
     bits, levels, totals = np.zeros(FILTER_BITS // 8, dtype=np.uint8), [], None
-    for words in range(1, max_words + 1):
-        runs = stored(_phrase_runs(texts, words, bits), f"phrase-runs-{words}")
-        if totals is None:
-            totals = stored(runs.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
-        merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        levels.append(stored(merged.where(F.col("n") >= min_count).withColumn("words", F.lit(words)), f"phrases-{words}"))
-        if words < max_words:
+    for least, most in [(1, 1), (2, 2), (3, max_words)][:max_words]:
+        # Partitions hold whole prefixes of two words, so a common first word is spread over many.
+        runs = _phrase_runs(texts, least, most, bits).withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
+        level = runs.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n")
+        if least == 1:
+            level = stored(level, "phrase-words")
+            totals = stored(level.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
+        levels.append(stored(level.where(F.col("n") >= min_count), f"phrases-{least}"))
+        if most < max_words:
             bits = bits | _filter_bits(levels[-1])
     return reduce(DataFrame.unionAll, levels), totals
 
