@@ -43,25 +43,31 @@ def test_equals_scoring_every_pair(spark, monkeypatch):
 
 
 class CountingRows(np.ndarray):
-    """An array that adds up how many rows were taken from it by a mask."""
+    """An array that adds up how many rows were taken from it."""
 
     taken = 0
 
     def __getitem__(self, at):
-        if getattr(at, "dtype", None) == bool:
-            CountingRows.taken += int(at.sum())
+        CountingRows.taken += len(at)
         return np.asarray(self)[at]
 
 
 def test_search_stops_before_it_has_scored_everything():
     x = (np.random.default_rng(1).normal(size=(20_000, 3)) * 256).astype(np.int64)
     lists, anchor = SortedLists(x), np.array([200, -100, 5])
-    lists.x = x.view(CountingRows)
-    (hits, scores), = lists.best(anchor, np.ones(len(x), bool), [negatives._ANY], 5)
+    lists.as_floats = lists.as_floats.view(CountingRows)
+    (hits, scores), = lists.best(anchor, np.ones(len(x), bool), [(-(1 << 40), 1 << 40)], 5)
     assert np.sort(scores)[-5:].tolist() == np.sort(x @ anchor)[-5:].tolist()
     assert 0 < CountingRows.taken < len(x) / 2
 
 
+def test_large_components_are_scored_exactly():
+    x = np.array([[2**25 + 1, 3], [2**25, 2**25], [-5, 2]])
+    anchor = np.array([2**25 - 1, 1]) * 2
+    (hits, scores), = SortedLists(x).best(anchor, np.ones(3, bool), [(-(1 << 60), 1 << 60)], 3)
+    assert dict(zip(hits.tolist(), scores.tolist())) == {i: sum(int(a) * int(b) for a, b in zip(v, anchor)) for i, v in enumerate(x)}
+
+
 def test_empty_and_odd_tables(spark):
     rows = [(0, [1.0, 2.0], 1, "x"), (0, [1.0, 2.0], 1, "x"), (None, [1.0, 2.0], 1, "x"), (3, [1e30, 0.0], 1, "x")]
     df = spark.createDataFrame(rows, SCHEMA)

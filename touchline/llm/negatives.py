@@ -31,10 +31,12 @@ _ANY = (-(1 << 62), 1 << 62)
 
 
 class SortedLists:
-    """Vectors (rows of ``x``, integers) with the order of the rows by each component."""
+    """Vectors (rows of ``x``, integers) with the order of the rows by each component, from both ends."""
 
     def __init__(self, x: np.ndarray):
-        self.x, self.order = x, np.argsort(x, axis=0, kind="stable")
+        self.x, self.as_floats, self.largest = x, x.astype(np.float64), np.abs(x).max(initial=0)
+        upwards = np.argsort(x.T, axis=1, kind="stable").astype(np.int32)
+        self.lists = np.stack([upwards[:, ::-1], upwards])
 
     def best(self, anchor: np.ndarray, allowed: np.ndarray, windows: list[tuple[int, int]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per window (low, high): rows among ``allowed`` scoring inside it, and their scores.
@@ -42,28 +44,28 @@ class SortedLists:
         The ``k`` highest are among them, and every row that ties with the k-th.
         """
         rows, dims = self.x.shape
+        # Floats multiply faster and are exact up to 53 bits.
+        x = self.as_floats if int(self.largest) * int(np.abs(anchor).sum()) < 1 << 53 else self.x
         scores, met = np.zeros(rows, dtype=np.int64), np.zeros(rows, dtype=bool)
-        dim, upwards = np.arange(dims), anchor < 0
+        dim, side = np.arange(dims), (anchor < 0).astype(int)
         at, depth = 0, min(_FIRST_DEPTH, rows)
         while True:
-            ranks = np.arange(at, depth)[:, None]
-            places = np.where(upwards, ranks, rows - 1 - ranks)
+            read = self.lists[side, dim, at:depth]
             new = np.zeros(rows, dtype=bool)
-            new[self.order[places, dim]] = True
-            new &= ~met
-            met |= new
-            scores[new] = self.x[new] @ anchor
-            found = []
+            new[read] = True
+            places = np.flatnonzero(new & ~met)
+            met[places] = True
+            # Past a quarter of the rows, scoring all of them is faster than picking some.
+            scores[places] = (x @ anchor)[places] if 4 * len(places) > rows else x[places] @ anchor
             # A vector not met yet has at best the last value read in every list.
-            threshold = int(self.x[self.order[places[-1], dim], dim] @ anchor) if rows else 0
-            for low, high in windows:
-                hits = np.flatnonzero(met & allowed & (scores >= low) & (scores <= high))
-                found.append((hits, scores[hits]))
-            settled = (threshold < low or (len(s) >= k and threshold < np.partition(s, -k)[-k])
-                       for (low, _), (_, s) in zip(windows, found))
-            if met.all() or all(settled):
-                return found
-            at, depth = depth, min(3 * depth, rows)
+            threshold = int(self.x[read[:, -1], dim] @ anchor)
+            last = met.all()
+            if last or all(threshold < high for _, high in windows):
+                found = [np.flatnonzero(met & allowed & (scores >= low) & (scores <= high)) for low, high in windows]
+                if last or all(threshold < low or (len(hits) >= k and threshold < np.partition(scores[hits], -k)[-k])
+                               for (low, _), hits in zip(windows, found)):
+                    return [(hits, scores[hits]) for hits in found]
+            at, depth = depth, min(4 * depth, rows)
 
 
 def usable_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:

@@ -286,8 +286,11 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     bits, levels, totals = np.zeros(FILTER_BITS // 8, dtype=np.uint8), [], None
     for least, most in [(1, 1), (2, 2), (3, max_words)][:max_words]:
         # Partitions hold whole prefixes of two words, so a common first word is spread over many.
-        runs = _phrase_runs(texts, least, most, bits).withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-        level = runs.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n")
+        runs = _phrase_runs(texts, least, most, bits).withColumn("head", F.substring_index("phrase", " ", 2)).select(
+            "lang", "head", F.expr("substring(phrase, length(head) + 1)").alias("rest"), "n")
+        merged = runs.repartition("lang", "head").groupBy("lang", "head", "rest").agg(F.sum("n").alias("n"))
+        phrase = F.concat("head", "rest")
+        level = merged.select("lang", phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("words"), "n")
         if least == 1:
             level = stored(level, "phrase-words")
             totals = stored(level.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
