@@ -70,7 +70,7 @@ def test_long_texts_are_counted_whole(spark, texts, monkeypatch):
         batches = [b for lang, text in rows for b in counter.read(lang.encode(), text.encode())] + list(counter.finish())
         for b in batches:
             for r in b.to_pylist():
-                got[r["lang"], r["phrase"]] += r["n"]
+                got[r["lang"], f"{r['head']} {r['rest']}".rstrip()] += r["n"]
         want = Counter()
         for lang, text in rows:
             for piece in re.split("[.,]", text):

@@ -49,6 +49,12 @@ _SLICE = 1 << 22  # bytes counted at a time; longer texts are cut between words
 _BLOCK_BITS = 1 << 15  # of one bitmap that Spark builds
 _ID_BITS = 21  # so that three ids fit a long
 _RUN_ROWS = 200_000
+_RUN_COLUMNS = ["lang", "head", "rest", "n"]
+
+
+def _packed(columns: list[np.ndarray]) -> np.ndarray:
+    """Up to three ids in one integer."""
+    return reduce(lambda left, right: left << _ID_BITS | right, columns)
 
 
 class _Node(dict):
@@ -69,7 +75,7 @@ class PhraseTrie:
     def add(self, columns: list[np.ndarray], counts: np.ndarray) -> None:
         """Count distinct phrases; ``columns`` are their first, second, ... ids."""
         first, *rest = columns if self.words > 1 else [np.zeros_like(counts), *columns]
-        packed = reduce(lambda left, right: left << _ID_BITS | right, rest)
+        packed = _packed(rest)
         order = np.lexsort((packed, first))
         self._add(self.root, first[order], packed[order], counts[order], len(rest))
 
@@ -138,9 +144,9 @@ class PhraseTrie:
 
 
 class PhraseCounter:
-    """Counts the phrases of ``least`` to ``most`` words in a stream of texts and emits sorted runs (lang, phrase, n).
+    """Counts the phrases of ``least`` to ``most`` words in a stream of texts and emits sorted runs (lang, head, rest, n).
 
-    ``known(lang, phrases)`` says which phrases of fewer than ``least`` words are
+    ``head`` has the first two words of a phrase and ``rest`` the others. ``known(lang, phrases)`` says which phrases of fewer than ``least`` words are
     frequent. About ``limit`` phrases and twice as many words are held at a time.
     """
 
@@ -219,13 +225,18 @@ class PhraseCounter:
                 part[at] = kept[same]
 
     def _runs(self, keep: float) -> Iterator[pa.RecordBatch]:
-        """Sorted runs of what the tries spill when each keeps at most this part of its phrases."""
+        """Runs, sorted word by word, of what the tries spill when each keeps at most this part of its phrases."""
         spelled = pa.array(list(self.ids), pa.binary())
+        rank = np.empty(len(spelled), dtype=np.int64)
+        rank[pc.sort_indices(spelled).to_numpy()] = np.arange(len(rank))
         for (lang, _), trie in self.tries.items():
             for columns, counts in trie.spill(int(keep * trie.size)):
-                phrases = _spelled(spelled, columns).cast("string")
-                langs = pa.array([lang], pa.binary()).cast("string").take(pa.array(np.zeros(len(counts), dtype=np.int64)))
-                yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts)], ["lang", "phrase", "n"]).sort_by("phrase")
+                keys = [_packed([rank[c - 1] for c in part]) for part in (columns[:2], columns[2:]) if part]
+                order = np.lexsort(keys[::-1])
+                columns, none = [c[order] for c in columns], pa.array(np.zeros(len(counts), dtype=np.int64))
+                parts = [_spelled(spelled, c) if c else pa.array([b""]).take(none) for c in (columns[:2], columns[2:])]
+                yield pa.RecordBatch.from_arrays(
+                    [x.cast("string") for x in (pa.array([lang], pa.binary()).take(none), *parts)] + [pa.array(counts[order])], _RUN_COLUMNS)
 
     def finish(self) -> Iterator[pa.RecordBatch]:
         """Count and emit everything that is left."""
@@ -248,7 +259,7 @@ def _spelled(words: pa.Array, columns: list[np.ndarray]) -> pa.Array:
 
 
 def _phrase_runs(texts: DataFrame, least: int, most: int, bits: np.ndarray) -> DataFrame:
-    """Sorted runs (lang, phrase, n) of the phrases of ``least`` to ``most`` words; a phrase may be in several runs."""
+    """Sorted runs (lang, head, rest, n) of the phrases of ``least`` to ``most`` words; a phrase may be in several runs."""
 
     def known(lang: bytes, phrases: list[bytes]) -> np.ndarray:
         seed = xxhash.xxh64_intdigest(lang, 42)
@@ -262,7 +273,7 @@ def _phrase_runs(texts: DataFrame, least: int, most: int, bits: np.ndarray) -> D
                 yield from counter.read(lang.as_py(), text.as_py())
         yield from counter.finish()
 
-    return texts.mapInArrow(run, "lang string, phrase string, n long")
+    return texts.mapInArrow(run, "lang string, head string, rest string, n long")
 
 
 def _filter_bits(phrases: DataFrame) -> np.ndarray:
@@ -286,10 +297,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     bits, levels, totals = np.zeros(FILTER_BITS // 8, dtype=np.uint8), [], None
     for least, most in [(1, 1), (2, 2), (3, max_words)][:max_words]:
         # Partitions hold whole prefixes of two words, so a common first word is spread over many.
-        runs = _phrase_runs(texts, least, most, bits).withColumn("head", F.substring_index("phrase", " ", 2)).select(
-            "lang", "head", F.expr("substring(phrase, length(head) + 1)").alias("rest"), "n")
-        merged = runs.repartition("lang", "head").groupBy("lang", "head", "rest").agg(F.sum("n").alias("n"))
-        phrase = F.concat("head", "rest")
+        merged = _phrase_runs(texts, least, most, bits).repartition("lang", "head").groupBy("lang", "head", "rest").agg(F.sum("n").alias("n"))
+        phrase = F.when(F.col("rest") == "", F.col("head")).otherwise(F.concat_ws(" ", "head", "rest"))
         level = merged.select("lang", phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("words"), "n")
         if least == 1:
             level = stored(level, "phrase-words")
