@@ -34,7 +34,7 @@ from touchline.sources.tables import read_table
 
 #: How byte-level vocabularies cut text: contractions, then letters, digits or signs with one space before, then space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_DECODED_IDS = 1 << 20  # decoded at a time
+_DECODED_IDS = 1 << 19  # decoded at a time
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -200,16 +200,14 @@ class TextEncoder:
         lists = entries.take(pa.array(entry))
         return pa.ListArray.from_arrays(pa.array(lists.offsets.to_numpy()[ends]), lists.values)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """The ids (list<int32>) of each text; null and empty texts have none."""
-        texts = pc.fill_null(texts, "")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-        bounds, lists = _sections(sizes, self.section), []
+    def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The ids (list<int32>) of each text, a section at a time; null and empty texts have none."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+        bounds = _sections(sizes, self.section)
         for a, b in zip(bounds, bounds[1:]):
             if len(self.known) > self.remembered:
                 self.known = {}
-            lists.append(self._encode(texts.slice(a, b - a)))
-        return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+            yield self._encode(pc.fill_null(texts.slice(a, b - a), ""))
 
 
 def id_lists(encoded: list[bytes]) -> pa.Array:
@@ -226,13 +224,13 @@ def _vocabulary(text: str) -> Vocabulary:
 @lru_cache(1)
 def _encoder(text: str) -> TextEncoder:
     vocabulary = _vocabulary(text)
-    return TextEncoder(vocabulary.special, PrefixEncoder(vocabulary), remembered=200_000, section=1 << 22)
+    return TextEncoder(vocabulary.special, PrefixEncoder(vocabulary), remembered=200_000, section=1 << 20)
 
 
 @lru_cache(1)
 def _byte_table(text: str) -> pa.Array:
     """The bytes of every token, at the place of its id."""
-    spelled = Vocabulary(text).bytes
+    spelled = _vocabulary(text).bytes
     return pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.large_binary())
 
 
@@ -247,7 +245,7 @@ def encode(text: Column, vocabulary: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary)
         for texts in batches:
-            yield encoder(texts)
+            yield from encoder(texts)
             pa.default_memory_pool().release_unused()
 
     return run(text)
@@ -274,8 +272,8 @@ def decode(ids: Column, vocabulary: str) -> Column:
         for lists in batches:
             sizes = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int64)
             bounds = _sections(sizes, _DECODED_IDS)
-            texts = [_spell(lists.slice(a, b - a), spelled) for a, b in zip(bounds, bounds[1:])]
-            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+            for a, b in zip(bounds, bounds[1:]):
+                yield _spell(lists.slice(a, b - a), spelled)
             pa.default_memory_pool().release_unused()
 
     return run(ids)

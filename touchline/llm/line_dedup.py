@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.rows import numbered_rows, stored
+from touchline.llm.rows import hashed_bits, may_be_among, placed_rows, stored
 from touchline.sources.tables import read_table
 
 MIN_CHARS = 40
@@ -67,19 +67,20 @@ def line_keys(rows: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: list[tuple] = []
-            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
+            for file, place, doc_id, text in zip(batch["file"], batch["at"], batch["doc_id"], batch["text"]):
                 places: dict[bytes, list[int]] = {}
                 # For bytes, lower() and strip() know A-Z and ASCII white space only.
                 for at, line in enumerate((text or b"").lower().split(b"\n")):
                     line = line.strip()
                     if len(line) >= min_chars and len(line.decode("utf-8", "replace")) >= min_chars:
                         places.setdefault(xxhash.xxh3_128_digest(line), []).append(at)
-                found += [(row, doc_id, key, at) for key, at in places.items()]
-            out = pd.DataFrame(found, columns=["row", "doc_id", "key", "positions"])
+                found += [(file, place, doc_id, key, at) for key, at in places.items()]
+            out = pd.DataFrame(found, columns=["file", "at", "doc_id", "key", "positions"])
             yield out.astype({"doc_id": "Int64"})
 
-    texts = rows.select("row", F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInPandas(hashed, "row long, doc_id long, key binary, positions array<int>")
+    texts = rows.select("row.*", F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    found = texts.mapInPandas(hashed, "file long, at long, doc_id long, key binary, positions array<int>")
+    return found.select(F.struct("file", "at").alias("row"), "doc_id", "key", "positions")
 
 
 def keepers(lines: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -92,7 +93,7 @@ def keepers(lines: DataFrame, batches: int = BATCHES) -> DataFrame:
             runs.add(kept[-1])
         inside = F.lit(True) if high is None else F.coalesce(F.col("doc_id") <= high, F.lit(True))
         batch = lines.where(inside if low is None else inside & (F.col("doc_id") > low))
-        newest = batch.groupBy("key").agg(F.max(F.struct("doc_id", "row")).alias("last"))
+        newest = stored(batch.groupBy("key").agg(F.max(F.struct("doc_id", "row")).alias("last")), "line-newest")
         kept.append(stored(runs.unseen(newest).select("key", F.col("last.row").alias("row")), "line-keepers"))
     return reduce(DataFrame.unionAll, kept)
 
@@ -114,17 +115,23 @@ def drop_common_lines(
     line and keep their value. Null ids count as smallest; of rows that repeat
     an id one keeps the line. A text that loses all lines becomes empty.
     """
-    rows = numbered_rows(docs, "line-docs")
+    rows = placed_rows(docs, "line-docs")
     lines = stored(line_keys(rows.select("row", "doc.doc_id", "doc.text"), min_chars), "line-keys")
     common = lines.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents)
     shared = stored(lines.join(stored(common.select("key"), "line-common"), "key"), "line-shared")
     dropped = shared.join(keepers(shared, batches), ["key", "row"], "left_anti")
     by_row = stored(dropped.groupBy("row").agg(F.flatten(F.collect_list("positions")).alias("places")), "line-drops")
+    # Texts that lose nothing stay where they are; only the others are dealt out to meet their places.
+    moved = may_be_among(F.xxhash64("row"), hashed_bits(by_row, F.xxhash64("row")))
+    marked = rows.withColumn("moved", moved)
+    cut = marked.where("moved").join(by_row, "row", "left")
+    kept = marked.where("NOT moved").withColumn("places", F.lit(None).cast("array<int>"))
+    rows = cut.unionByName(kept)
     text, touched = F.col("doc.text"), F.col("places").isNotNull()
     # Only texts that lose lines travel to Python.
     rewritten = F.pandas_udf(_without_lines, "string")(F.when(touched, text), "places")
     line_breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
-    return rows.join(by_row, "row", "left").select(
+    return rows.select(
         "doc",
         F.when(touched, rewritten).otherwise(text).alias("kept_text"),
         F.coalesce(line_breaks + 1, F.lit(1)).cast("long").alias("n_lines"),

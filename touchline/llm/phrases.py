@@ -12,8 +12,7 @@ word ids, which burst into one container for each next word when they get large.
 A full trie spills its largest containers as sorted runs. The runs of all tasks
 are dealt out by the first two words, and each partition merges those of its prefixes.
 
-Frequent phrases reach the tasks as a bitmap of ``FILTER_BITS`` hashed bits, the
-same at every table size. A phrase let through by chance is counted and dropped
+Frequent phrases reach the tasks as a bitmap of hashed bits, as large for every table. A phrase let through by chance is counted and dropped
 when the counts are merged, so results are exact.
 """
 
@@ -32,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.rows import stored
+from touchline.llm.rows import FILTER_BITS, has_bit, hashed_bits, stored
 from touchline.sources.tables import read_table
 
 MAX_WORDS = 4
@@ -41,12 +40,10 @@ MIN_COUNT = 30
 COVERED_PERCENT = 80
 PER_LANGUAGE = 2000
 UNKNOWN_LANGUAGE = "und"
-FILTER_BITS = 1 << 27
 
 _MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")  # pieces end at line breaks, words at spaces
 _EDGE = re.compile(b"[ \n]")
 _SLICE = 1 << 22  # bytes counted at a time; longer texts are cut between words
-_BLOCK_BITS = 1 << 15  # of one bitmap that Spark builds
 _ID_BITS = 21  # so that three ids fit a long
 _RUN_ROWS = 200_000
 _RUN_COLUMNS = ["lang", "head", "rest", "n"]
@@ -263,8 +260,7 @@ def _phrase_runs(texts: DataFrame, least: int, most: int, bits: np.ndarray) -> D
 
     def known(lang: bytes, phrases: list[bytes]) -> np.ndarray:
         seed = xxhash.xxh64_intdigest(lang, 42)
-        at = np.array([xxhash.xxh64_intdigest(p, seed) for p in phrases], dtype=np.uint64) % np.uint64(FILTER_BITS)
-        return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return has_bit(bits, np.array([xxhash.xxh64_intdigest(p, seed) for p in phrases], dtype=np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(least, most, known)
@@ -276,17 +272,6 @@ def _phrase_runs(texts: DataFrame, least: int, most: int, bits: np.ndarray) -> D
     return texts.mapInArrow(run, "lang string, head string, rest string, n long")
 
 
-def _filter_bits(phrases: DataFrame) -> np.ndarray:
-    """A bitmap with the hashed bit of each (lang, phrase) set; its size does not depend on the table."""
-    bit = F.pmod(F.xxhash64("lang", "phrase"), F.lit(FILTER_BITS))
-    blocks = phrases.select(bit.alias("bit")).groupBy(F.shiftright("bit", 15).alias("block")).agg(
-        F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit(_BLOCK_BITS - 1))).alias("bits"))
-    out = np.zeros((FILTER_BITS // _BLOCK_BITS, _BLOCK_BITS // 8), dtype=np.uint8)
-    for row in blocks.toLocalIterator():
-        out[row.block] = np.frombuffer(row.bits, dtype=np.uint8)
-    return out.ravel()
-
-
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
     """Exact counts of all phrases of up to ``max_words`` words found ``min_count`` times or more, and of all words.
 
@@ -305,7 +290,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
             totals = stored(level.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
         levels.append(stored(level.where(F.col("n") >= min_count), f"phrases-{least}"))
         if most < max_words:
-            bits = bits | _filter_bits(levels[-1])
+            bits = bits | hashed_bits(levels[-1], F.xxhash64("lang", "phrase"))
     return reduce(DataFrame.unionAll, levels), totals
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.session import work_dir
@@ -30,3 +33,48 @@ def numbered_rows(df: DataFrame, label: str) -> DataFrame:
     this. The table is stored, so a task that runs again sees the same numbers.
     """
     return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), label)
+
+
+def placed_rows(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as columns ``row``, the place of a row in its files, and ``doc`` (a struct of all its columns).
+
+    Like :func:`numbered_rows`, but a table that is read from files is not copied:
+    its rows are known by a hash of the file's path and their position in it.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    try:
+        return df.select(place.alias("row"), F.struct(*df.columns).alias("doc"))
+    except AnalysisException:  # not read from files
+        return placed_rows(stored(df, label), label)
+
+
+#: Of a bitmap of hashed keys, whatever the size of the table.
+FILTER_BITS = 1 << 27
+_BLOCK_BITS = 1 << 15  # of one bitmap that Spark builds
+
+
+def hashed_bits(rows: DataFrame, key: Column) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits (16 MB) with a bit set for the 64-bit hash ``key`` of each row."""
+    bit = F.pmod(key, F.lit(FILTER_BITS))
+    blocks = rows.select(bit.alias("bit")).groupBy(F.shiftright("bit", 15).alias("block")).agg(
+        F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit(_BLOCK_BITS - 1))).alias("bits"))
+    out = np.zeros((FILTER_BITS // _BLOCK_BITS, _BLOCK_BITS // 8), dtype=np.uint8)
+    for row in blocks.toLocalIterator():
+        out[row.block] = np.frombuffer(row.bits, dtype=np.uint8)
+    return out.ravel()
+
+
+def has_bit(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash (as unsigned integers) is set: true for every key, and for others by chance."""
+    at = hashes % np.uint64(FILTER_BITS)
+    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def may_be_among(key: Column, bits: np.ndarray) -> Column:
+    """:func:`has_bit` for a column of 64-bit hashes."""
+
+    @F.arrow_udf("boolean")
+    def run(keys: pa.Array) -> pa.Array:
+        return pa.array(has_bit(bits, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return run(key)
