@@ -200,8 +200,12 @@ class TextEncoder:
         lists = entries.take(pa.array(entry))
         return pa.ListArray.from_arrays(pa.array(lists.offsets.to_numpy()[ends]), lists.values)
 
-    def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """The ids (list<int32>) of each text, a section at a time; null and empty texts have none."""
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The ids (list<int32>) of each text; null and empty texts have none."""
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *self.sections(texts)])
+
+    def sections(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The same, a section at a time."""
         sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
         bounds = _sections(sizes, self.section)
         for a, b in zip(bounds, bounds[1:]):
@@ -245,7 +249,7 @@ def encode(text: Column, vocabulary: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary)
         for texts in batches:
-            yield from encoder(texts)
+            yield from encoder.sections(texts)
             pa.default_memory_pool().release_unused()
 
     return run(text)

@@ -59,7 +59,7 @@ def library_ids(text: Column, vocabulary: str, end_id: int | None = None) -> Col
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _library_encoder(vocabulary)
         for texts in batches:
-            yield from encoder(texts)
+            yield from encoder.sections(texts)
 
     return run(text) if end_id is None else F.concat(run(text), F.array(F.lit(end_id)))
 
