@@ -87,7 +87,7 @@ class PrefixEncoder:
             if token not in special:
                 self.automaton.add_word(spelled.decode("latin-1"), (len(spelled), token))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(1 << 17)(self._compatible)
+        self.compatible = lru_cache(1 << 16)(self._compatible)
         self.spelled, self.last = "", [None]  # of the word before: its bytes and the last token of each prefix
 
     def _compatible(self, left: int, right: int) -> bool:
@@ -228,7 +228,7 @@ def _vocabulary(text: str) -> Vocabulary:
 @lru_cache(1)
 def _encoder(text: str) -> TextEncoder:
     vocabulary = _vocabulary(text)
-    return TextEncoder(vocabulary.special, PrefixEncoder(vocabulary), remembered=200_000, section=1 << 20)
+    return TextEncoder(vocabulary.special, PrefixEncoder(vocabulary), remembered=100_000, section=1 << 19)
 
 
 @lru_cache(1)

@@ -125,18 +125,14 @@ def drop_common_lines(
     moved = may_be_among(F.xxhash64("row"), hashed_bits(by_row, F.xxhash64("row")))
     marked = rows.withColumn("moved", moved)
     cut = marked.where("moved").join(by_row, "row", "left")
-    kept = marked.where("NOT moved").withColumn("places", F.lit(None).cast("array<int>"))
-    rows = cut.unionByName(kept)
     text, touched = F.col("doc.text"), F.col("places").isNotNull()
-    # Only texts that lose lines travel to Python.
     rewritten = F.pandas_udf(_without_lines, "string")(F.when(touched, text), "places")
     line_breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
-    return rows.select(
-        "doc",
-        F.when(touched, rewritten).otherwise(text).alias("kept_text"),
-        F.coalesce(line_breaks + 1, F.lit(1)).cast("long").alias("n_lines"),
+    n_lines = F.coalesce(line_breaks + 1, F.lit(1)).cast("long").alias("n_lines")
+    return cut.select(
+        "doc", F.when(touched, rewritten).otherwise(text).alias("kept_text"), n_lines,
         F.when(touched, F.size("places")).otherwise(0).cast("long").alias("n_dropped"),
-    )
+    ).unionAll(marked.where("NOT moved").select("doc", text.alias("kept_text"), n_lines, F.lit(0).cast("long").alias("n_dropped")))
 
 
 def without_common_lines(docs: DataFrame) -> DataFrame:
