@@ -16,11 +16,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.rows import stored
+from touchline.llm.rows import first_by_hash, stored, values
 from touchline.sources.tables import read_table
 
 #: The classifier is fitted on at most so many labelled documents.
@@ -47,10 +47,10 @@ def style(text: bytes | None) -> np.ndarray | None:
 def style_features(text: Column) -> Column:
     """Features as array<double>; null for texts without words."""
 
-    @F.pandas_udf("array<double>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<double>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([style(t) for t in texts], index=texts.index, dtype=object)
+            yield pa.array([style(t) for t in values(texts)], pa.list_(pa.float64()))
 
     return run(text.cast("binary"))
 
@@ -114,8 +114,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     only, the penalty keeps the weights finite.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    chosen = documents.where("features IS NOT NULL").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "features")
-    sample = chosen.limit(LABELLED_SAMPLE).select("features", "good").toPandas()
+    judged = documents.where("features IS NOT NULL").join(known, "doc_id")
+    sample = first_by_hash(judged, F.xxhash64("doc_id"), LABELLED_SAMPLE, "features").select("features", "good").toPandas()
     if len(sample):
         weights = fit_logistic(np.vstack(sample["features"]), sample["good"].to_numpy(dtype=float)).tolist()
     else:

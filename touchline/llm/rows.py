@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -49,12 +51,12 @@ def placed_rows(df: DataFrame, label: str) -> DataFrame:
 
 
 #: Of a bitmap of hashed keys, whatever the size of the table.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 _BLOCK_BITS = 1 << 15  # of one bitmap that Spark builds
 
 
 def hashed_bits(rows: DataFrame, key: Column) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` bits (16 MB) with a bit set for the 64-bit hash ``key`` of each row."""
+    """A bitmap of ``FILTER_BITS`` bits (8 MB) with a bit set for the 64-bit hash ``key`` of each row."""
     bit = F.pmod(key, F.lit(FILTER_BITS))
     blocks = rows.select(bit.alias("bit")).groupBy(F.shiftright("bit", 15).alias("block")).agg(
         F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit(_BLOCK_BITS - 1))).alias("bits"))
@@ -78,3 +80,19 @@ def may_be_among(key: Column, bits: np.ndarray) -> Column:
         return pa.array(has_bit(bits, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     return run(key)
+
+
+def values(column: pa.Array, at_once: int = 256) -> Iterator[object]:
+    """The values of ``column`` one by one, few of them held as Python objects at a time."""
+    for start in range(0, len(column), at_once):
+        yield from column.slice(start, at_once).to_pylist()
+
+
+def first_by_hash(df: DataFrame, key: Column, n: int, *ties: str) -> DataFrame:
+    """The ``n`` rows with the smallest 64-bit hash ``key``: a sample that does not depend on the partitions.
+
+    Rows whose hash is too large to be among them are dropped first, so that the
+    partitions send the driver about 1.5 ``n`` rows in all, however many there are.
+    """
+    share = min(1.0, 1.5 * n / max(df.count(), 1))
+    return df.where(key <= min(int((share - 0.5) * 2**64), 2**63 - 1)).orderBy(key, *ties).limit(n)

@@ -22,13 +22,13 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import component_labels
-from touchline.llm.rows import numbered_rows, stored
+from touchline.llm.rows import numbered_rows, stored, values
 from touchline.sources.tables import read_table
 
 HASH_SEED = 42
@@ -60,11 +60,11 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 def simhash(text: Column, shingle_words: int = 4) -> Column:
     """Fingerprint column (a signed long holding the 64 bits); null and empty texts give 0."""
 
-    @F.pandas_udf("long")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            prints = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
-            yield pd.Series(prints.view(np.int64))
+            prints = np.fromiter((fingerprint(t, shingle_words) for t in values(texts)), np.uint64, len(texts))
+            yield pa.array(prints.view(np.int64))
 
     return run(text.cast("binary"))
 

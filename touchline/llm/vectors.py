@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import component_labels
-from touchline.llm.rows import stored
+from touchline.llm.rows import first_by_hash, stored
 from touchline.sources.tables import read_table
 
 MIN_COSINE = 0.98
@@ -69,7 +69,7 @@ def _usable(vector: Column) -> Column:
 def near_pairs(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct vectors in ``classes`` (id, label, vector) that are near each other."""
     width = classes.agg(F.max(F.size("vector"))).first()[0] or 1
-    sample = classes.orderBy(F.xxhash64("vector"), "id").limit(LEARNING_SAMPLE).select("vector").toPandas()
+    sample = first_by_hash(classes, F.xxhash64("vector"), LEARNING_SAMPLE, "id").select("vector").toPandas()
     if len(sample) < 2:
         return classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     centre, projection = learn_rotation(_matrix(sample["vector"], width))
