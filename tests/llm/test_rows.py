@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm.rows import first_by_hash, hashed_bits, may_be_among, placed_rows
+from touchline.llm.rows import _read_from_files, first_by_hash, hashed_bits, may_be_among, placed_rows
 
 
 @pytest.mark.parametrize("n", [1, 200, 5000])
@@ -31,3 +31,13 @@ def test_rows_are_known_by_their_place(spark, tmp_path):
         placed = placed_rows(table, "rows")
         first, again = ({r.doc.row: tuple(r.row) for r in placed.collect()} for _ in range(2))
         assert first == again and len(set(first.values())) == 100
+
+
+def test_only_plain_reads_are_known_by_their_place(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    assert _read_from_files(table.where("id > 2").select("id"))
+    twice = table.select("id", F.explode(F.array(F.lit(1), F.lit(2))))
+    for other in (twice, table.join(table.select("id"), "id"), table.union(table), table.limit(3), spark.range(3)):
+        assert not _read_from_files(other)
+        assert placed_rows(other, "rows").select("row").distinct().count() == other.count()

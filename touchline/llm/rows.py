@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +42,18 @@ def placed_rows(df: DataFrame, label: str) -> DataFrame:
     Like :func:`numbered_rows`, but a table that is read from files is not copied:
     its rows are known by a hash of the file's path and their position in it.
     """
+    if not _read_from_files(df):
+        df = stored(df, label)
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
-    try:
-        return df.select(place.alias("row"), F.struct(*df.columns).alias("doc"))
-    except AnalysisException:  # not read from files
-        return placed_rows(stored(df, label), label)
+    return df.select(place.alias("row"), F.struct(*df.columns).alias("doc"))
+
+
+def _read_from_files(df: DataFrame) -> bool:
+    """Whether every row of ``df`` is a row of one table's files: a join or explode could give two rows one place."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation"
 
 
 #: Of a bitmap of hashed keys, whatever the size of the table.
@@ -92,7 +98,7 @@ def first_by_hash(df: DataFrame, key: Column, n: int, *ties: str) -> DataFrame:
     """The ``n`` rows with the smallest 64-bit hash ``key``: a sample that does not depend on the partitions.
 
     Rows whose hash is too large to be among them are dropped first, so that the
-    partitions send the driver about 1.5 ``n`` rows in all, however many there are.
+    partitions send the driver little more than 1.5 ``n`` rows in all, however many there are.
     """
-    share = min(1.0, 1.5 * n / max(df.count(), 1))
+    share = min(1.0, (1.5 * n + 100) / max(df.count(), 1))
     return df.where(key <= min(int((share - 0.5) * 2**64), 2**63 - 1)).orderBy(key, *ties).limit(n)
