@@ -21,7 +21,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from touchline.plans import (
-    approx, boards, building_blocks, history, model, partnerships, profile, publish, quality, ratings, reports, totals,
+    approx, boards, building_blocks, forecast, form, history, model, names as player_names, partnerships, plus_minus, profile, publish,
+    quality, ratings, reports, scouting, totals,
 )
 from touchline.plans.ingest import ingest_tables
 from touchline.sources.tables import TABLE_NAMES
@@ -65,6 +66,12 @@ JOBS = {
     "teammate_partnerships": partnerships.teammate_partnerships_job,
     "profile_tables": profile.profile_tables_job,
     "report_places": publish.report_places,
+    "player_plus_minus": plus_minus.player_plus_minus_job,
+    "similar_players": scouting.similar_players_job,
+    "player_goal_forecasts": forecast.player_goal_forecasts_job,
+    "match_player_names": player_names.match_player_names_job,
+    "form_before_appearances": form.form_before_appearances_job,
+    "club_unbeaten_runs": form.club_unbeaten_runs_job,
     "project_columns": building_blocks.project_columns_job,
     "cast_to_int": building_blocks.cast_to_int_job,
     "rename_column": building_blocks.rename_column_job,
