@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from touchline.llm.components import component_labels
-from touchline.llm.simhash import drop_near_duplicates, fingerprint, linked_fingerprints, near_duplicates, simhash
+from touchline.llm.simhash import drop_near_duplicates, fingerprint, linked_fingerprints, near_duplicates, simhash, segments_for
 
 
 def plain_fingerprint(text, n=4):
@@ -106,3 +106,7 @@ def test_one_row_of_each_group_stays(documents):
     assert kept.columns == docs.columns
     assert sorted((r.text or "") for r in kept.collect()) == ["", "a b c d e", "p q r s t"]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_large_tables_use_fewer_segments():
+    assert [segments_for(n) for n in (0, 1000, 10**6, 10**9, 10**12)] == [3, 3, 3, 2, 2]

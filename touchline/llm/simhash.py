@@ -80,6 +80,18 @@ def _ball(width: int, radius: int) -> list[int]:
     return [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
 
 
+def segments_for(fingerprints: int, max_bits: int = 4) -> int:
+    """Two or three segments, whichever gives fewer rows for so many distinct fingerprints.
+
+    Three need few lookups, but their chance matches grow with the table; two need
+    many lookups and hardly have any. The links found are the same.
+    """
+    def rows(segments: int) -> float:
+        return sum(len(_ball(width, max_bits // segments)) * (1 + fingerprints / 2**width) for _, width in _segments(segments))
+
+    return min((3, 2), key=rows)
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int = 4, segments: int = 3) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct longs in ``prints.fp`` that differ in at most ``max_bits`` bits.
 
@@ -110,7 +122,8 @@ def near_duplicates(
     """
     prints = stored(docs.select(id_col, simhash(F.col(text_col), shingle_words).alias("fp")), "simhash")
     classes = prints.groupBy("fp").agg(F.min(id_col).alias("first_id"))
-    labels = component_labels(linked_fingerprints(classes.select("fp"), max_bits))
+    distinct = classes.select("fp")
+    labels = component_labels(linked_fingerprints(distinct, max_bits, segments_for(distinct.count(), max_bits)))
     groups = stored(classes.join(labels.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     ), "simhash-groups")
