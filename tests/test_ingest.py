@@ -114,3 +114,20 @@ def test_text_that_looks_numeric_is_kept(spark, tmp_path):
         "player_id,name,city_of_birth,height_in_cm,market_value_in_eur\n1,007,2020,180,5\n", encoding="utf-8")
     row = scan_players_csv(spark, str(tmp_path / "p.csv")).first()
     assert (row.name, row.city_of_birth) == ("007", "2020")
+
+
+def test_only_files_with_line_breaks_in_cells_are_read_whole(spark, tmp_path):
+    # Made-up clubs; every name of the second file runs over two lines.
+    plain = "club_id,name\n" + "".join(f'{i},"Club ""{i}"""\n' for i in range(3000))
+    broken = "club_id,name\n" + "".join(f'{i},"Club\n{i}"\n' for i in range(3000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        for name, text, form in (("plain", plain, 'Club "{}"'), ("broken", broken, "Club\n{}")):
+            (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+            clubs = read_csv(spark, str(tmp_path / f"{name}.csv"), infer=False)
+            assert (clubs.rdd.getNumPartitions() > 1) == (name == "plain")
+            assert {(r.club_id, r.name) for r in clubs.collect()} == {(str(i), form.format(i)) for i in range(3000)}
+            assert clubs.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

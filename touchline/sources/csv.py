@@ -38,15 +38,23 @@ class MissingColumnsError(ValueError):
     """A raw file's header lacks columns the table requires."""
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Header line -> the files that start with it. The driver gets one row per file."""
+def _files_alike(spark: SparkSession, path: str, infer: bool) -> dict[tuple[str, bool], list[str]]:
+    """(header line, whether cells may hold line breaks) -> files. The driver gets one row per file.
+
+    A quoted cell that runs over a line break leaves an odd number of quotes on its first line.
+    With ``infer`` one such file counts for all, so files with one header are read, and typed, together.
+    """
     lines = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = {r.file: r.broken for r in lines.groupBy("file").agg(F.max(quotes % 2 == 1).alias("broken")).collect()}
+    if infer:
+        broken = dict.fromkeys(broken, any(broken.values()))
     firsts = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")).collect()
-    groups: dict[str, list[str]] = defaultdict(list)
+    groups: dict[tuple[str, bool], list[str]] = defaultdict(list)
     for row in sorted(firsts):
-        groups[row.header].append(unquote(row.file))
+        groups[row.header, broken[row.file]].append(unquote(row.file))
     return groups
 
 
@@ -61,16 +69,17 @@ def read_csv(
     """Read a CSV file or folder, each file by its own header row; see :func:`_read_alike` for the options.
 
     Columns that some files lack are NULL there, except that a file without one
-    of the ``required`` columns raises :class:`MissingColumnsError`. For cells
-    with line breaks pass ``options={"multiLine": "true"}``.
+    of the ``required`` columns raises :class:`MissingColumnsError`. Cells may
+    hold line breaks: one task reads such a file, while all others are read in splits.
     """
     text_columns = list(text_columns)
-    groups = _files_by_header(spark, path)
+    groups = _files_alike(spark, path, infer)
     if len(groups) < 2:
-        groups = {header: [path] for header in groups} or {"": [path]}
+        groups = {kind: [path] for kind in groups} or {("", False): [path]}
     frames = []
-    for files in groups.values():
-        frames.append(_read_alike(spark, files, infer, text_columns, options))
+    for (_, broken), files in groups.items():
+        how = {"multiLine": str(broken).lower(), **(options or {})}
+        frames.append(_read_alike(spark, files, infer, text_columns, how))
         missing = [c for c in required if c not in frames[-1].columns]
         if missing:
             raise MissingColumnsError(f"{files[0]}: header lacks required columns {missing}")

@@ -47,11 +47,10 @@ def feed_path(spark: SparkSession, root: str, name: str) -> str:
 def read_feed(spark: SparkSession, root: str, name: str, required: Sequence[str]) -> DataFrame:
     """The CSV feed of table ``name``: declared columns typed, extra ones as text, ``required`` ones in every file.
 
-    Text stays as written, line breaks included, so one task reads each file:
-    deliver large feeds as folders of many files. Numbers that cannot be read
+    Text stays as written, line breaks included. Numbers that cannot be read
     are NULL.
     """
-    raw = read_csv(spark, feed_path(spark, root, name), infer=False, required=required, options={"multiLine": "true"})
+    raw = read_csv(spark, feed_path(spark, root, name), infer=False, required=required)
     kinds = dict(TABLE_COLUMNS.get(name, []))
     return raw.select(*[F.col(c).try_cast(kinds[c]).alias(c) if kinds.get(c, "string") != "string" else c for c in raw.columns])
 
