@@ -1,4 +1,4 @@
-"""Keyed-table merges and incremental player totals against brute force.
+"""Tables of appended batches and incremental player totals against brute force.
 
 All rows are made up for the tests.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.plans import incremental
 from touchline.plans.totals import APPEARANCE_COLUMNS, player_career_totals
-from touchline.sources.store import merge_keyed, read_keyed, write_keyed
+from touchline.sources.batches import append_batch, read_latest
 
 APPEARANCE_SCHEMA = (
     "appearance_id string, game_id long, player_id long, player_club_id long, player_current_club_id long, "
@@ -28,47 +28,28 @@ def appearance(aid, player, goals, minutes, day, hour=0, assists=0):
     return (aid, 1, player, 7, 7, dt.date(2019, 12, 1), "P", "C1", 0, 0, goals, assists, minutes, _ts(day, hour))
 
 
-def test_replace_and_latest_rules(spark, tmp_path):
-    path = str(tmp_path / "kv")
-    base = spark.createDataFrame([("a", 1, 10), ("b", 1, 20), (None, 1, 30)], "k string, v int, x int")
-    write_keyed(base, path, ["k"], buckets=4)
-    # Latest rule: older or equal versions change nothing, later ones replace, new keys insert.
-    updates = spark.createDataFrame(
-        [("a", 0, 99), ("b", 1, 98), ("b", 2, 21), ("c", 5, 50), (None, 2, 31)], "k string, v int, x int"
-    )
-    merge_keyed(updates, path, ["k"], buckets=4, version="v")
-    got = sorted((tuple(r) for r in read_keyed(spark, path).select("k", "v", "x").collect()), key=str)
-    assert got == sorted([("a", 1, 10), ("b", 2, 21), ("c", 5, 50), (None, 2, 31)], key=str)
-    # Applying the same updates again changes nothing.
-    merge_keyed(updates, path, ["k"], buckets=4, version="v")
-    assert sorted((tuple(r) for r in read_keyed(spark, path).select("k", "v", "x").collect()), key=str) == got
-    # Replace rule: the update wins whatever its values.
-    merge_keyed(spark.createDataFrame([("a", 0, 1)], "k string, v int, x int"), path, ["k"], buckets=4)
-    assert read_keyed(spark, path).where("k = 'a'").select("v", "x").first() == (0, 1)
+def test_the_last_batch_of_a_key_counts(spark, tmp_path):
+    path = str(tmp_path / "latest")
+    batches = [[("a", 1, 10), ("b", 2, None), (None, 3, 30)], [("b", None, 20), ("c", 4, 40)], [(None, 5, None)]]
+    for number, rows in enumerate(batches):
+        append_batch(spark.createDataFrame(rows, "k string, v int, x int"), path, number)
+    want = {("a", 1, 10), ("b", None, 20), ("c", 4, 40), (None, 5, None)}
+    assert {tuple(r) for r in read_latest(spark, path, ["k"]).collect()} == want
+    # A batch written again after a failure changes nothing, whichever batch it is.
+    append_batch(spark.createDataFrame(batches[0], "k string, v int, x int"), path, 0)
+    got = read_latest(spark, path, ["k"]).collect()
+    assert {tuple(r) for r in got} == want and len(got) == 4
 
 
-def test_a_committed_merge_id_is_not_applied_twice(spark, tmp_path):
-    path = str(tmp_path / "kv")
-    merge_keyed(spark.createDataFrame([("a", 1)], "k string, v int"), path, ["k"], commit_id="batch-0")
-    merge_keyed(spark.createDataFrame([("a", 2)], "k string, v int"), path, ["k"], commit_id="batch-0")
-    assert [tuple(r) for r in read_keyed(spark, path).collect()] == [("a", 1)]
-    merge_keyed(spark.createDataFrame([("a", 2)], "k string, v int"), path, ["k"], commit_id="batch-1")
-    assert [tuple(r) for r in read_keyed(spark, path).collect()] == [("a", 2)]
-
-
-def test_creating_over_an_existing_table_fails(spark, tmp_path):
-    import pytest
-
-    path = str(tmp_path / "kv")
-    write_keyed(spark.createDataFrame([("a", 1)], "k string, v int"), path, ["k"])
-    with pytest.raises(FileExistsError):
-        write_keyed(spark.createDataFrame([("b", 1)], "k string, v int"), path, ["k"])
-
-
-def test_merge_creates_missing_table(spark, tmp_path):
-    path = str(tmp_path / "new")
-    merge_keyed(spark.createDataFrame([("a", 1)], "k string, v int"), path, ["k"], version="v")
-    assert read_keyed(spark, path).count() == 1
+def test_merging_keeps_the_latest_arrival(spark, tmp_path):
+    path = str(tmp_path / "apps")
+    first = [appearance("x", 1, 1, 90, 5), appearance("y", 1, 1, 90, 5), appearance("z", 1, 1, 90, 5)]
+    later = [appearance("x", 1, 2, 90, 4), appearance("y", 1, 3, 90, 5), appearance("z", 1, 4, 90, 6), appearance("new", 1, 5, 90, 1)]
+    incremental.store_appearances(spark.createDataFrame(first, APPEARANCE_SCHEMA), path)
+    for _ in range(2):
+        incremental.merge_appearances(spark.createDataFrame(later, APPEARANCE_SCHEMA), path, 1)
+        stored = incremental.read_appearances(spark, path, ["appearance_id", "goals"]).collect()
+        assert sorted(map(tuple, stored)) == [("new", 5), ("x", 1), ("y", 1), ("z", 4)]
 
 
 def test_incremental_totals_equal_full_recomputation(spark, tmp_path):
@@ -90,27 +71,29 @@ def test_incremental_totals_equal_full_recomputation(spark, tmp_path):
     first = spark.createDataFrame(initial, APPEARANCE_SCHEMA)
     later = spark.createDataFrame(batch, APPEARANCE_SCHEMA)
     a_path, t_path = str(tmp_path / "apps"), str(tmp_path / "totals")
-    incremental.store_appearances(first, a_path, buckets=4)
-    incremental.store_player_totals(first, t_path, buckets=4)
-    incremental.apply_increment(later, a_path, t_path, buckets=4)
-    expected = sorted((tuple(r) for r in player_career_totals(first.unionByName(later)).collect()), key=str)
-    got = sorted((tuple(r) for r in incremental.read_player_totals(spark, t_path).collect()), key=str)
-    assert got == expected
-    # Applying the same increment again changes nothing.
-    incremental.apply_increment(later, a_path, t_path, buckets=4)
-    assert sorted((tuple(r) for r in incremental.read_player_totals(spark, t_path).collect()), key=str) == expected
-    # A run that committed the totals but failed before the appearance table is
-    # finished by running the same increment id again.
-    a2, t2 = str(tmp_path / "apps2"), str(tmp_path / "totals2")
-    incremental.store_appearances(first, a2, buckets=4)
-    incremental.store_player_totals(first, t2, buckets=4)
-    deltas = incremental.appearance_deltas(later, a2, buckets=4)
-    incremental.add_to_totals(deltas, t2, buckets=4, commit_id="inc-1")
-    incremental.apply_increment(later, a2, t2, buckets=4, increment_id="inc-1")
-    assert sorted((tuple(r) for r in incremental.read_player_totals(spark, t2).collect()), key=str) == expected
+    incremental.store_appearances(first, a_path)
+    incremental.store_player_totals(first, t_path)
+
+    def totals():
+        return sorted((tuple(r) for r in incremental.read_player_totals(spark, t_path).collect()), key=str)
+
+    def recomputed(*parts):
+        rows = [row for part in parts for row in part]
+        return sorted((tuple(r) for r in player_career_totals(spark.createDataFrame(rows, APPEARANCE_SCHEMA)).collect()), key=str)
+
+    # A run that stored the totals but failed before the appearances is finished by running it again.
+    append_batch(incremental.player_changes(later, a_path, 1), t_path, 1)
+    incremental.apply_increment(later, a_path, t_path, 1)
+    assert totals() == recomputed(initial, batch)
+    last = [appearance("g1_p1", 5, 7, 90, 20), appearance("g4_p4", 4, 1, 9, 1)]  # moved to another player; too old
+    incremental.apply_increment(spark.createDataFrame(last, APPEARANCE_SCHEMA), a_path, t_path, 2)
+    assert totals() == recomputed(initial, batch, last)
+    # Applying an earlier increment again changes nothing, even after later ones.
+    incremental.apply_increment(later, a_path, t_path, 1)
+    assert totals() == recomputed(initial, batch, last)
     stored = incremental.read_appearances(spark, a_path, APPEARANCE_COLUMNS)
     assert stored.count() == 6
-    assert stored.where(F.col("appearance_id") == "g1_p1").first().goals == 2
+    assert stored.where(F.col("appearance_id") == "g1_p1").first().goals == 7
 
 
 def test_incremental_totals_on_odd_rows(spark, tmp_path, odd_root):
@@ -119,40 +102,9 @@ def test_incremental_totals_on_odd_rows(spark, tmp_path, odd_root):
     appearances = read_table(spark, odd_root, "appearances")
     cut = F.col("ingested_at") < F.lit(dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))
     a_path, t_path = str(tmp_path / "apps"), str(tmp_path / "totals")
-    incremental.store_appearances(appearances.where(cut), a_path, buckets=8)
-    incremental.store_player_totals(appearances.where(cut), t_path, buckets=8)
-    incremental.apply_increment(appearances.where(~cut), a_path, t_path, buckets=8)
+    incremental.store_appearances(appearances.where(cut), a_path)
+    incremental.store_player_totals(appearances.where(cut), t_path)
+    incremental.apply_increment(appearances.where(~cut), a_path, t_path, 1)
     got = incremental.read_player_totals(spark, t_path)
     expected = player_career_totals(appearances)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-
-
-def test_a_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
-    import json
-    import os
-
-    path = str(tmp_path / "kv")
-    rows = [(f"k{i}", 1, i) for i in range(200)]
-    write_keyed(spark.createDataFrame(rows, "k string, v int, x int"), path, ["k"], buckets=8)
-    merge_keyed(spark.createDataFrame([("k7", 2, -1)], "k string, v int, x int"), path, ["k"], buckets=8, version="v")
-    commits = sorted(
-        (json.loads(line) for f in os.listdir(tmp_path / "kv" / "commits") if f.endswith(".json")
-         for line in open(tmp_path / "kv" / "commits" / f)),
-        key=lambda c: c["version"],
-    )
-    assert [len(c["buckets"]) for c in commits] == [8, 1]
-    current = {r.k: (r.v, r.x) for r in read_keyed(spark, path).collect()}
-    assert len(current) == 200 and current["k7"] == (2, -1) and current["k8"] == (1, 8)
-    # Both versions' data folders are still there: nothing was rewritten or deleted.
-    assert len(os.listdir(tmp_path / "kv" / "data")) == 2
-
-
-def test_a_table_keeps_its_buckets_and_columns(spark, tmp_path):
-    import pytest
-
-    path = str(tmp_path / "kv")
-    write_keyed(spark.range(50).selectExpr("id AS k", "1 AS v"), path, ["k"], buckets=16)
-    merge_keyed(spark.range(20).selectExpr("id AS k", "2 AS v"), path, ["k"])
-    assert [r.n for r in read_keyed(spark, path).groupBy("v").agg(F.count("*").alias("n")).orderBy("v").collect()] == [30, 20]
-    with pytest.raises(ValueError, match="extra"):
-        merge_keyed(spark.range(1).selectExpr("id AS k", "2 AS v", "3 AS extra"), path, ["k"])

@@ -8,11 +8,12 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from touchline.plans.incremental import read_appearances, read_player_totals
 from touchline.plans.reports import top_scorers
 from touchline.plans.totals import player_career_totals
-from touchline.sources.store import read_keyed
+from touchline.sources.batches import read_latest
 from touchline.streaming import jobs
-from tests.test_store_and_increments import APPEARANCE_SCHEMA, appearance
+from tests.test_increments import APPEARANCE_SCHEMA, appearance
 
 
 def _land(spark, rows, folder):
@@ -58,13 +59,13 @@ def test_top_scorers_weekly_and_late_views(spark, tmp_path):
 
     stream = jobs.read_stream(spark, source, schema, max_files_per_trigger=1)
     jobs.start_weekly_competition_goals(stream, f"{base}/ck2", f"{base}/weekly", available_now=True).awaitTermination()
-    weekly = read_keyed(spark, f"{base}/weekly")
+    weekly = read_latest(spark, f"{base}/weekly", ["competition_id", "week_start"])
     assert weekly.agg(F.sum("appearances")).first()[0] == len(rows)
     assert {r.week_start.weekday() for r in weekly.collect()} == {0}
 
     stream = jobs.read_stream(spark, source, schema, max_files_per_trigger=1)
     jobs.start_late_arrivals(stream, f"{base}/ck3", f"{base}/late", available_now=True).awaitTermination()
-    late = read_keyed(spark, f"{base}/late").first()
+    late = read_latest(spark, f"{base}/late", ["competition_id"]).first()
     match_day = dt.datetime(2019, 12, 1)
     delays = [(r[-1] - match_day) for r in rows]
     assert late.rows == len(rows)
@@ -92,11 +93,11 @@ def test_views_resume_after_a_crash_between_sink_and_checkpoint(spark, tmp_path,
     import os
     import shutil
 
-    start, path = {
-        "weekly": (jobs.start_weekly_competition_goals, "out"),
+    start, table = {
+        "weekly": (jobs.start_weekly_competition_goals, lambda p: read_latest(spark, p, ["competition_id", "week_start"])),
         "career": (lambda stream, checkpoint, out, **how: jobs.start_career_totals(
-            stream, checkpoint, f"{out}-appearances", out, **how), "out"),
-        "late": (jobs.start_late_arrivals, "out"),
+            stream, checkpoint, f"{out}-appearances", out, **how), lambda p: read_player_totals(spark, p)),
+        "late": (jobs.start_late_arrivals, lambda p: read_latest(spark, p, ["competition_id"])),
     }[view]
     source, schema = str(tmp_path / "src"), spark.createDataFrame([], APPEARANCE_SCHEMA).schema
     rows = [appearance(f"a{i}", i % 3, i % 4, 90, 1 + i % 20) for i in range(30)]
@@ -107,16 +108,16 @@ def test_views_resume_after_a_crash_between_sink_and_checkpoint(spark, tmp_path,
 
     for part in range(2):
         _land(spark, rows[part::3], f"{source}/s={part}")
-    run("ck", path)
+    run("ck", "out")
     # As if stopped after the sink had committed the last batch, but before the checkpoint recorded it.
     last = max(int(f) for f in os.listdir(tmp_path / "ck" / "commits") if f.isdigit())
     shutil.copytree(tmp_path / "ck", tmp_path / "crashed", ignore=lambda d, names: [
         n for n in names if d.endswith("commits") and n in (str(last), f".{last}.crc")])
     _land(spark, rows[2::3], f"{source}/s=2")
-    run("crashed", path)
+    run("crashed", "out")
     run("fresh", "whole")
-    read = lambda p: sorted(map(str, read_keyed(spark, str(tmp_path / p)).collect()))
-    assert read(path) == read("whole")
+    read = lambda p: sorted(map(str, table(str(tmp_path / p)).collect()))
+    assert read("out") == read("whole")
 
 
 def test_two_dedupe_streams_fill_one_table(spark, tmp_path):
@@ -125,4 +126,4 @@ def test_two_dedupe_streams_fill_one_table(spark, tmp_path):
         _land(spark, [appearance(name, 1, 1, 90, 1)], str(tmp_path / name / "s=0"))
         stream = jobs.read_stream(spark, str(tmp_path / name), schema)
         jobs.start_appearance_dedupe(stream, str(tmp_path / f"ck-{name}"), str(tmp_path / "store"), available_now=True).awaitTermination()
-    assert {r.appearance_id for r in read_keyed(spark, str(tmp_path / "store")).collect()} == {"x", "y"}
+    assert {r.appearance_id for r in read_appearances(spark, str(tmp_path / "store")).collect()} == {"x", "y"}

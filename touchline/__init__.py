@@ -8,7 +8,7 @@ DataFrame plan: the caller owns the SparkSession and decides when to run it.
 Sub-packages:
 
 * ``sources``   -- reading the tables (Parquet, CSV with header binding),
-                   JDBC publishing and the stored-table merge.
+                   JDBC publishing and tables of appended batches.
 * ``functions`` -- column expressions: lenient number parsing, seasons, weeks.
 * ``operators`` -- reusable DataFrame building blocks: ranking, dedupe,
                    positions, a distributed sparse linear solver.

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
-    """For each key, the row with the latest ``arrival``; columns unchanged."""
-    w = Window.partitionBy(*keys).orderBy(F.col(arrival).desc_nulls_last())
+def latest_per_key(df: DataFrame, keys: Sequence[str], arrival: str, *ties: str) -> DataFrame:
+    """For each key, the row with the latest ``arrival``, then the smallest ``ties``; columns unchanged."""
+    w = Window.partitionBy(*keys).orderBy(F.col(arrival).desc_nulls_last(), *ties)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -1,43 +1,30 @@
 """Keeping stored appearance rows and player totals current as new rows arrive.
 
-Two keyed tables (see :mod:`touchline.sources.store`):
-
-* the appearance table: one current row per appearance_id (latest
-  ingested_at wins);
-* the player totals table: per player_id the number of current appearances,
-  the sum of each stat and the number of non-NULL values behind each sum (so a
-  sum whose values are all NULL reads as NULL, as a fresh aggregation would).
-
-An increment is applied as deltas: for every appearance whose row changes,
-the new row adds its contribution and the replaced row subtracts its own. A
-correction therefore replaces the earlier contribution, a re-sent copy adds
-nothing, and only the buckets holding touched appearances and players are
-rewritten.
-
-Each increment carries an id. Totals are committed first, then the
-appearance table, each under that id; running an increment again with the
-same id skips whatever was already committed, so a job that failed between the
-two commits is finished by simply re-running it.
+Both tables grow by numbered batches (see :mod:`touchline.sources.batches`):
+
+* the appearance table holds the rows as they arrived; reading it gives one
+  current row per appearance_id (latest ingested_at wins, the earlier batch on a tie);
+* the player totals table holds what each batch changed: per player_id the
+  number of appearances, the sum of each stat and the number of non-NULL values
+  behind each sum (so a sum whose values are all NULL reads as NULL, as a fresh
+  aggregation would). Reading it adds the changes up.
+
+For every appearance whose row changes, the new row adds its contribution and
+the replaced row subtracts its own. A correction therefore replaces the earlier
+contribution, and a re-sent copy adds nothing.
+
+A batch is compared only with batches of smaller numbers, so applying it again
+gives the same changes, which are counted once. A job that failed at any point is
+finished by running it again with the same number.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.dedupe import current_appearances
-from touchline.sources.store import (
-    DEFAULT_BUCKETS,
-    committed_ids,
-    merge_keyed,
-    read_buckets,
-    read_keyed,
-    touched_buckets,
-    write_keyed,
-)
+from touchline.operators.dedupe import current_appearances, latest_per_key
+from touchline.sources.batches import BATCH, append_batch, read_batches
 
 STATS = ["goals", "assists", "minutes_played", "yellow_cards", "red_cards"]
 TOTAL_COLUMNS = ["player_id", "appearances", *STATS]
@@ -45,20 +32,22 @@ TOTAL_COLUMNS = ["player_id", "appearances", *STATS]
 
 # ---- appearance table ------------------------------------------------------------
 
-def store_appearances(appearances: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create the appearance table from rows (deduplicated first)."""
-    write_keyed(current_appearances(appearances), path, ["appearance_id"], buckets)
+def store_appearances(appearances: DataFrame, path: str) -> None:
+    """Start the appearance table with the current ones of these rows, as batch 0."""
+    append_batch(current_appearances(appearances), path, 0)
 
 
-def merge_appearances(
-    batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, commit_id: str | None = None
-) -> None:
+def merge_appearances(rows: DataFrame, path: str, number: int) -> None:
     """Insert new appearance ids; replace stored rows by later arrivals; ignore older or equal ones."""
-    merge_keyed(batch, path, ["appearance_id"], buckets, version="ingested_at", commit_id=commit_id)
+    append_batch(rows, path, number)
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["appearance_id"], "ingested_at", BATCH).drop(BATCH)
 
 
 def read_appearances(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    df = read_keyed(spark, path)
+    df = _current(read_batches(spark, path))
     return df.select(*columns) if columns else df
 
 
@@ -78,28 +67,30 @@ def _contribution(rows: DataFrame, sign: int) -> DataFrame:
     return rows.select("player_id", F.lit(sign).alias("sign"), *STATS)
 
 
-def store_player_totals(appearances: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create the totals table from rows (deduplicated first)."""
-    current = current_appearances(appearances)
-    write_keyed(signed_totals(_contribution(current, 1)), path, ["player_id"], buckets)
+def store_player_totals(appearances: DataFrame, path: str) -> None:
+    """Start the totals table from rows (deduplicated first), as batch 0."""
+    append_batch(signed_totals(_contribution(current_appearances(appearances), 1)), path, 0)
 
 
 def read_player_totals(spark: SparkSession, path: str) -> DataFrame:
     """Stored totals as (player_id, appearances, goals, assists, minutes_played, yellow_cards, red_cards)."""
-    t = read_keyed(spark, path).where(F.col("appearances") > 0)
+    changes = read_batches(spark, path)
+    # One shuffle by player serves both steps; a player has one row a batch.
+    once = changes.repartition("player_id").dropDuplicates(["player_id", BATCH])
+    summed = once.groupBy("player_id").agg(*[F.sum(c).alias(c) for c in changes.columns if c not in ("player_id", BATCH)])
     sums = [F.when(F.col(f"{s}_n") > 0, F.col(s)).alias(s) for s in STATS]
-    return t.select("player_id", F.col("appearances").cast("bigint").alias("appearances"), *sums)
+    return summed.where(F.col("appearances") > 0).select("player_id", "appearances", *sums)
 
 
-def appearance_deltas(batch: DataFrame, appearance_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Signed per-player deltas of applying ``batch`` to the appearance table, which may not exist yet."""
-    spark = batch.sparkSession
-    new = current_appearances(batch)
-    touched = touched_buckets(new, appearance_path, ["appearance_id"], buckets)
-    stored = read_buckets(spark, appearance_path, touched)
-    if stored is None:
+def player_changes(rows: DataFrame, appearance_path: str, number: int) -> DataFrame:
+    """What ``rows``, as batch ``number`` of the appearance table, change in the totals of each player."""
+    new = current_appearances(rows)
+    if number == 0:
         return signed_totals(_contribution(new, 1))
-    old = stored.select(
+    earlier = read_batches(rows.sparkSession, appearance_path).where(F.col(BATCH) < number)
+    touched = earlier.select("appearance_id", "ingested_at", "player_id", *STATS, BATCH).join(
+        new.select("appearance_id"), "appearance_id", "left_semi")
+    old = _current(touched).select(
         "appearance_id",
         F.col("ingested_at").alias("_old_at"),
         *[F.col(c).alias(f"_old_{c}") for c in ["player_id", *STATS]],
@@ -113,38 +104,7 @@ def appearance_deltas(batch: DataFrame, appearance_path: str, buckets: int = DEF
     return signed_totals(plus.unionByName(minus))
 
 
-def add_to_totals(
-    deltas: DataFrame, totals_path: str, buckets: int = DEFAULT_BUCKETS, commit_id: str | None = None
-) -> None:
-    """Add signed deltas to the stored totals of the players they touch."""
-    spark = deltas.sparkSession
-    touched = touched_buckets(deltas, totals_path, ["player_id"], buckets)
-    stored = read_buckets(spark, totals_path, touched)
-    value_cols = [c for c in deltas.columns if c != "player_id"]
-    both = deltas if stored is None else stored.unionByName(deltas)
-    updated = both.groupBy("player_id").agg(*[F.sum(c).alias(c) for c in value_cols])
-    merge_keyed(updated, totals_path, ["player_id"], buckets, commit_id=commit_id)
-
-
-def apply_increment(
-    batch: DataFrame,
-    appearance_path: str,
-    totals_path: str,
-    buckets: int = DEFAULT_BUCKETS,
-    increment_id: str | None = None,
-) -> None:
-    """Apply new appearance rows to both stored tables.
-
-    ``increment_id`` names the increment (for example its landing folder); an
-    increment already committed under that id is not applied twice.
-    """
-    spark = batch.sparkSession
-    increment_id = increment_id or uuid.uuid4().hex
-    if increment_id not in committed_ids(spark, totals_path):
-        # Held once: the deltas feed both the bucket lookup and the merge.
-        deltas = appearance_deltas(batch, appearance_path, buckets).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            add_to_totals(deltas, totals_path, buckets, commit_id=increment_id)
-        finally:
-            deltas.unpersist()
-    merge_appearances(batch, appearance_path, buckets, commit_id=increment_id)
+def apply_increment(rows: DataFrame, appearance_path: str, totals_path: str, number: int) -> None:
+    """Apply new appearance rows to both stored tables as batch ``number``, one more than the last."""
+    append_batch(player_changes(rows, appearance_path, number), totals_path, number)
+    merge_appearances(rows, appearance_path, number)

@@ -2,15 +2,14 @@
 
 Each view is a Structured Streaming query with its progress in a checkpoint
 folder; stopping a query and starting it again with the same checkpoint
-resumes where it left off. Results are kept in keyed Parquet tables (see
-:mod:`touchline.sources.store`) that each micro-batch updates in place through
-``foreachBatch``. Every sink write replaces rows by key with absolute values
-and is committed under the micro-batch id, so a micro-batch replayed after a
-failure is written exactly once.
+resumes where it left off. Each micro-batch is appended to the view's table under
+its own number (see :mod:`touchline.sources.batches`), so one that runs again
+after a failure counts once. A view's table belongs to one checkpoint; only
+the deduplicated appearances may be filled by several streams, one after another.
 
 * top scorers: stream-static join to players, running goal totals per name in
-  the state store, the current top 10 (with positions) published as a new
-  version of the board table after every micro-batch;
+  the state store, the current top 10 (with positions) appended to the board
+  table after every micro-batch;
 * club wins: running wins per club name;
 * appearance dedupe: the appearance table upserted with the latest arrival;
 * career totals: each micro-batch is an increment on a table of current
@@ -25,7 +24,6 @@ provider (see ``touchline.session.RECOMMENDED_CONF``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +31,8 @@ from pyspark.sql.types import StructType
 
 from touchline.functions.calendar import MICROS_PER_DAY, utc_day_start_micros, week_start
 from touchline.operators.ranking import board_order, top_k_per_group
-from touchline.plans.incremental import STATS, apply_increment, merge_appearances, read_player_totals
-from touchline.sources.store import DEFAULT_BUCKETS, merge_keyed, read_keyed
+from touchline.plans.incremental import STATS, apply_increment, read_player_totals
+from touchline.sources.batches import BATCH, append_batch, read_batches, read_latest
 
 LATE_AFTER_DAYS = 7
 
@@ -85,41 +83,13 @@ def read_stream(
     return reader.parquet(source_dir)
 
 
-def _held(sink):
-    """Wrap a micro-batch sink so the batch is computed once and in full, however much of it the sink reads.
-
-    A batch replayed after a crash may already be in the sink's table. It must
-    still be computed, because that is what saves its state.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        held = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            held.write.format("noop").mode("overwrite").save()
-            sink(held, batch_id)
-        finally:
-            held.unpersist()
-
-    return run
-
-
-def _commit_id(batch: DataFrame, batch_id: int) -> str:
-    """Names a micro-batch of one streaming query; the query keeps its id across restarts from its checkpoint."""
-    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query}-{batch_id}"
-
-
-def _merge_sink(path: str, keys: list[str], buckets: int):
-    """Upsert each micro-batch's updated rows by key; a replayed batch id is skipped."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, path, keys, buckets, commit_id=_commit_id(batch, batch_id))
-
-    return sink
+def _append_to(path: str):
+    """Appends the updated rows of each micro-batch; their latest values count."""
+    return lambda batch, batch_id: append_batch(batch, path, batch_id)
 
 
 def _run(stream: DataFrame, mode: str, checkpoint: str, sink, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_held(sink))
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -129,7 +99,7 @@ def _run(stream: DataFrame, mode: str, checkpoint: str, sink, available_now: boo
 
 def start_top_scorers(
     appearances: DataFrame, players: DataFrame, checkpoint: str, totals_path: str, board_path: str,
-    k: int = 10, buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
+    k: int = 10, available_now: bool = False,
 ) -> StreamingQuery:
     """Running goals per player name; after each micro-batch the top ``k`` names are published."""
     totals = (
@@ -140,25 +110,26 @@ def start_top_scorers(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        commit = _commit_id(batch, batch_id)
-        merge_keyed(batch, totals_path, ["name"], buckets, commit_id=commit)
-        current = read_keyed(batch.sparkSession, totals_path)
+        append_batch(batch, totals_path, batch_id)
+        current = read_latest(batch.sparkSession, totals_path, ["name"])
         top = top_k_per_group(current.withColumn("_board", F.lit(1)), ["_board"], board_order("total_goals", "name"), k)
-        merge_keyed(top.drop("_board"), board_path, ["position"], 1, commit_id=commit)
+        append_batch(top.drop("_board"), board_path, batch_id)
 
     return _run(totals, "update", checkpoint, publish, available_now)
 
 
 def read_board(spark: SparkSession, board_path: str) -> DataFrame:
     """The latest published top-scorer board: (name, total_goals) by position."""
-    return read_keyed(spark, board_path).orderBy("position").select("name", "total_goals")
+    boards = read_batches(spark, board_path)
+    last = boards.agg(F.max(BATCH)).first()[0]
+    return boards.where(F.col(BATCH) == last).dropDuplicates(["position"]).orderBy("position").select("name", "total_goals")
 
 
 # ---- club wins ----------------------------------------------------------------------
 
 def start_club_wins(
     club_games: DataFrame, clubs: DataFrame, checkpoint: str, wins_path: str,
-    buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Running wins per club name (inner join to clubs, repeats kept)."""
     wins = (
@@ -167,34 +138,31 @@ def start_club_wins(
         .groupBy("name")
         .agg(F.sum("is_win").cast("bigint").alias("wingames"))
     )
-    return _run(wins, "update", checkpoint, _merge_sink(wins_path, ["name"], buckets), available_now)
+    return _run(wins, "update", checkpoint, _append_to(wins_path), available_now)
 
 
 # ---- appearance dedupe ----------------------------------------------------------------
 
 def start_appearance_dedupe(
     appearances: DataFrame, checkpoint: str, store_path: str,
-    buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
+    available_now: bool = False,
 ) -> StreamingQuery:
-    """Upsert each micro-batch into the appearance table; the latest arrival wins."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_appearances(batch, store_path, buckets, commit_id=_commit_id(batch, batch_id))
-
-    return _run(appearances, "append", checkpoint, upsert, available_now)
+    """Add each micro-batch to the appearance table, in which the latest arrival wins (``read_appearances``)."""
+    return _run(appearances, "append", checkpoint, _append_to(store_path), available_now)
 
 
 # ---- career totals with corrections ---------------------------------------------------------
 
 def start_career_totals(
     appearances: DataFrame, checkpoint: str, appearances_path: str, totals_path: str,
-    buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Per-player career totals over current appearance rows, corrections included.
 
     The table at ``appearances_path`` holds the current row of every appearance seen so far.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_increment(batch, appearances_path, totals_path, buckets, increment_id=_commit_id(batch, batch_id))
+        apply_increment(batch, appearances_path, totals_path, batch_id)
 
     rows = appearances.select("appearance_id", "ingested_at", "player_id", *STATS)
     return _run(rows, "append", checkpoint, apply, available_now)
@@ -208,14 +176,13 @@ def read_career_totals(spark: SparkSession, totals_path: str) -> DataFrame:
 
 def start_weekly_competition_goals(
     appearances: DataFrame, checkpoint: str, path: str,
-    buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Appearances and goals per competition and match week (Monday); late rows update old weeks."""
     weekly = appearances.groupBy("competition_id", week_start(F.col("date")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("appearances"), F.sum("goals").alias("goals")
     )
-    keys = ["competition_id", "week_start"]
-    return _run(weekly, "update", checkpoint, _merge_sink(path, keys, buckets), available_now)
+    return _run(weekly, "update", checkpoint, _append_to(path), available_now)
 
 
 # ---- late arrivals ---------------------------------------------------------------------
@@ -228,7 +195,7 @@ def delay_micros(appearances: DataFrame) -> DataFrame:
 
 def start_late_arrivals(
     appearances: DataFrame, checkpoint: str, path: str,
-    buckets: int = DEFAULT_BUCKETS, available_now: bool = False,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Rows, late rows (more than 7 days after match day 00:00 UTC) and the largest delay per competition."""
     late = F.col("_delay") > F.lit(LATE_AFTER_DAYS * MICROS_PER_DAY)
@@ -237,4 +204,4 @@ def start_late_arrivals(
         F.count(F.when(late, 1)).alias("late_rows"),
         F.max(F.floor(F.col("_delay") / F.lit(MICROS_PER_DAY))).cast("int").alias("max_delay_days"),
     )
-    return _run(monitor, "update", checkpoint, _merge_sink(path, ["competition_id"], buckets), available_now)
+    return _run(monitor, "update", checkpoint, _append_to(path), available_now)
