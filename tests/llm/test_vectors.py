@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tests.llm.test_simhash import plain_components
 from touchline.llm.vectors import near_duplicate_vectors
@@ -38,3 +39,26 @@ def test_small_and_empty_tables(spark):
     out = sorted(map(tuple, near_duplicate_vectors(df).collect()), key=str)
     assert out == sorted([(5, 2, 5, True), (5, 2, 5, True), (None, 2, 5, False), (7, 0, 7, True)], key=str)
     assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("width, mean_cosine", [(64, 0.0), (64, 0.9), (256, 0.9)])
+def test_pairs_just_above_the_threshold_are_found(spark, width, mean_cosine):
+    """Planted pairs with cosines of 0.98 to 0.985, among vectors that share a direction or don't."""
+    rng = np.random.default_rng(8)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    n = 600
+    base = unit(np.sqrt(mean_cosine) * unit(rng.normal(size=width)) + np.sqrt(1 - mean_cosine) * unit(rng.normal(size=(n, width))))
+    lean = rng.normal(size=base.shape)
+    lean = unit(lean - (lean * base).sum(axis=1, keepdims=True) * base)
+    cosine = rng.uniform(0.9801, 0.985, size=(n, 1))
+    vectors = np.vstack([base, cosine * base + np.sqrt(1 - cosine**2) * lean]).astype(np.float32)
+    rows = [(i, v.tolist(), 1, "x") for i, v in enumerate(vectors)]
+    links = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    exact = unit(vectors.astype(float))
+    want = (exact @ exact.T >= 0.98).sum(axis=1) - 1
+    assert want.sum() >= 2 * n
+    assert all(links[i] <= want[i] for i in range(2 * n))
+    assert sum(links.values()) >= 0.93 * want.sum()

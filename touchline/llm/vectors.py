@@ -5,7 +5,12 @@ principal directions, turned by a learned rotation so that signs lose little and
 bits are balanced. The codes are stored in one hash table per segment; each code
 looks up every value within one bit of its own in each table. Matches that are
 near in all bits are reranked with the original vectors in double precision, so
-no pair below the threshold is linked; the search finds nearly all above it.
+no pair below the threshold is linked.
+
+The search finds nearly all pairs above it. Vectors that share a common direction
+have less telling signs, so codes are made as long as they need to be: words of
+64 bits, each from further rotations, are added until the tables find ``RECALL``
+of test pairs made at the very threshold.
 
 Copies of a vector are collapsed first and take part in the search once.
 """
@@ -28,8 +33,9 @@ BITS = 64
 SEGMENTS = 4
 #: The rotation is learned from at most so many distinct vectors.
 LEARNING_SAMPLE = 5000
-#: Pairs at the threshold differ in 6% of the bits on average; this bound leaves room for four times that.
-MAX_BITS = 16
+#: Share of pairs at the threshold that the tables must find, in codes of at most so many words.
+RECALL = 0.96
+MAX_WORDS = 16
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -41,23 +47,55 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True).clip(1e-300)
 
 
-def learn_rotation(unit: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
-    """(centre, projection) such that the signs of ``(x - centre) @ projection`` quantise ``unit`` well."""
+def learned_rotations(unit: np.ndarray, rounds: int = 40) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(centre, projection) such that the signs of ``(x - centre) @ projection`` quantise ``unit`` well.
+
+    Each result has ``BITS`` more columns than the one before. Directions in which
+    the vectors do not differ are left out, so every bit tells vectors apart.
+    """
     centre = unit.mean(axis=0)
-    _, _, directions = np.linalg.svd(unit - centre, full_matrices=False)
-    basis = directions[:BITS].T
+    _, spread, directions = np.linalg.svd(unit - centre, full_matrices=False)
+    basis = directions[: max(1, min(BITS, int((spread > 1e-6 * spread[0]).sum())))].T
     projected = (unit - centre) @ basis
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(basis.shape[1],) * 2))[0]
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.where(projected @ rotation >= 0, 1.0, -1.0).T @ projected)
-        rotation = (left @ right).T
-    return centre, basis @ rotation
+    random = np.random.default_rng(0)
+    columns = np.zeros((unit.shape[1], 0))
+    for words in range(1, MAX_WORDS + 1):
+        while columns.shape[1] < words * BITS:
+            rotation = np.linalg.qr(random.normal(size=(basis.shape[1],) * 2))[0]
+            for _ in range(rounds):
+                left, _, right = np.linalg.svd(np.where(projected @ rotation >= 0, 1.0, -1.0).T @ projected)
+                rotation = (left @ right).T
+            columns = np.hstack([columns, basis @ rotation])
+        yield centre, columns[:, : words * BITS]
 
 
 def binary_codes(unit: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    signs = np.zeros((len(unit), BITS), dtype=bool)
-    signs[:, : projection.shape[1]] = (unit - centre) @ projection >= 0
-    return np.packbits(signs, axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64)
+    """One row of 64-bit words per vector."""
+    signs = (unit - centre) @ projection >= 0
+    return np.packbits(signs, axis=1).view(">u8").astype(np.uint64).view(np.int64)
+
+
+def pairs_at(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector one at exactly ``cosine``: by turns off in any direction and towards another vector."""
+    random = np.random.default_rng(1)
+    lean = unit[random.permutation(len(unit))] - unit
+    lean[::2] = random.normal(size=lean[::2].shape)
+    lean -= (lean * unit).sum(axis=1, keepdims=True) * unit
+    lean /= np.linalg.norm(lean, axis=1, keepdims=True).clip(1e-300)
+    return cosine * unit + np.sqrt(max(0.0, 1 - cosine**2)) * lean
+
+
+def fit_codes(unit: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """(centre, projection, bits in which near pairs may differ) for the shortest codes that find enough pairs."""
+    partners = pairs_at(unit, min_cosine)
+    for centre, projection in learned_rotations(unit):
+        differ = binary_codes(unit, centre, projection) ^ binary_codes(partners, centre, projection)
+        segments = np.bitwise_count(differ.view(np.uint16))
+        total = segments.sum(axis=1, dtype=int)
+        bound = int(np.quantile(total, 0.995, method="higher"))
+        if ((segments.min(axis=1) <= 1) & (total <= bound)).mean() >= RECALL:
+            break
+    return centre, projection, bound
 
 
 def _usable(vector: Column) -> Column:
@@ -72,12 +110,12 @@ def near_pairs(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     sample = first_by_hash(classes, F.xxhash64("vector"), LEARNING_SAMPLE, "id").select("vector").toPandas()
     if len(sample) < 2:
         return classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    centre, projection = learn_rotation(_matrix(sample["vector"], width))
+    centre, projection, max_bits = fit_codes(_matrix(sample["vector"], width), min_cosine)
 
-    @F.pandas_udf("long")
+    @F.pandas_udf("array<long>")
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for vectors in batches:
-            yield pd.Series(binary_codes(_matrix(vectors, width), centre, projection))
+            yield pd.Series(list(binary_codes(_matrix(vectors, width), centre, projection)))
 
     @F.pandas_udf("double")
     def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -85,13 +123,22 @@ def near_pairs(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
 
     codes = stored(classes.select("id", "label", code("vector").alias("code")), "vector-codes")
     step = BITS // SEGMENTS
-    tables = [F.shiftrightunsigned("code", i * step).bitwiseAND(F.lit((1 << step) - 1)).bitwiseOR(F.lit(i << step))
-              for i in range(SEGMENTS)]
-    balls = [t.bitwiseXOR(F.lit(mask)) for t in tables for mask in [0, *(1 << b for b in range(step))]]
-    table = codes.select("label", F.explode(F.array(*tables)).alias("key"), F.col("id").alias("b"), F.col("code").alias("code_b"))
-    lookups = codes.select("label", F.explode(F.array(*balls)).alias("key"), F.col("id").alias("a"), "code")
-    near = F.bit_count(F.col("code").bitwiseXOR(F.col("code_b"))) <= MAX_BITS
-    found = lookups.join(table, ["label", "key"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    places = [(word, shift) for word in range(projection.shape[1] // BITS) for shift in range(0, BITS, step)]
+
+    def segment(words: Column, word: int, shift: int) -> Column:
+        return F.shiftrightunsigned(words[word], shift).bitwiseAND(F.lit((1 << step) - 1))
+
+    keys = F.explode(F.array(*[segment(F.col("code"), *at).bitwiseOR(F.lit(i << step)) for i, at in enumerate(places)]))
+    masks = F.explode(F.array(*[F.lit(mask).cast("long") for mask in [0, *(1 << bit for bit in range(step))]]))
+    table = codes.select("label", keys.alias("key"), F.col("id").alias("b"), F.col("code").alias("code_b"))
+    lookups = codes.select("label", keys.alias("own"), F.col("id").alias("a"), "code").select(
+        "label", "a", "code", "own", masks.alias("mask")).select("label", "a", "code", F.col("own").bitwiseXOR(F.col("mask")).alias("key"))
+    differ = F.zip_with("code", "code_b", lambda x, y: x.bitwiseXOR(y))
+    met = lookups.join(table, ["label", "key"]).where("a < b").select("a", "b", "key", differ.alias("differ"))
+    near = sum(F.bit_count(F.col("differ")[word]) for word in range(projection.shape[1] // BITS)) <= max_bits
+    # Of the tables in which a pair meets, only the first reports it.
+    first = F.coalesce(*[F.when(F.bit_count(segment(F.col("differ"), *at)) <= 1, i) for i, at in enumerate(places)])
+    found = met.where(near & (first == F.shiftright("key", step))).select("a", "b")
     left = classes.select(F.col("id").alias("a"), F.col("vector").alias("va"))
     right = classes.select(F.col("id").alias("b"), F.col("vector").alias("vb"))
     both = found.join(left, "a").join(right, "b").where(F.size("va") == F.size("vb"))
