@@ -57,3 +57,21 @@ def test_likeness_equals_shared_over_all_pieces(spark):
         a, b = pieces(r.ta), pieces(r.tb)
         assert abs(r.near_b - (len(a & b) / len(a | b) if a | b else 1.0)) < 1e-9
         assert (r.fingerprint_a == r.fingerprint_b) == (a == b)
+
+
+def test_stored_fingerprints_are_compared_without_their_texts(spark):
+    lines = [f"line {i}" for i in range(300)]
+    versions = ["\n".join(lines), "\n".join(lines[:100] + ["new", "lines"] + lines[102:]), "\n".join(lines[:3]), "", None]
+    texts = spark.createDataFrame(list(enumerate(versions)), "id int, text string").withColumn("digests", sketch.digests(F.col("text")))
+    for size, alike in ((8, [(0, 1), (2, 3), (2, 4), (3, 4)]), (256, [(0, 1), (0, 2), (1, 3), (2, 4)])):
+        rows = texts.select("id", "digests", sketch.fingerprint(F.col("digests"), size).alias("print")).collect()
+        pairs = [(i, j, rows[i].print, rows[j].print) for i in range(5) for j in range(5)] + [(0, 0, None, rows[0].print)]
+        prints = spark.createDataFrame(pairs, "i int, j int, a string, b string")
+        found = prints.select("i", "j", "a", sketch.differing_by_fingerprints(F.col("a"), F.col("b"), size).alias("d")).collect()
+        for r in found:
+            if r.a is None:
+                assert r.d is None
+            elif r.d is None:
+                assert (r.i, r.j) not in alike and r.i != r.j
+            else:
+                assert sorted(r.d) == sorted(set(rows[r.i].digests) ^ set(rows[r.j].digests))

@@ -122,11 +122,29 @@ def differing_digests(a: Column, b: Column) -> Column:
     return F.flatten(F.transform(pairs, lambda p: _recovered(p["a"], p["b"])))
 
 
-def fingerprint(items: Column) -> Column:
-    """The smallest sketch of a digest array as hex: equal for equal texts, and of fixed length."""
-    cells = _sketch(items, TABLE_SIZES[0])
-    return F.lower(F.array_join(F.transform(cells, lambda c: F.concat(
-        F.lpad(F.hex(c["n"]), 8, "0"), F.lpad(F.hex(c["key"].bitwiseXOR(c["check"])), 16, "0"))), ""))
+def fingerprint(items: Column, size: int = TABLE_SIZES[0]) -> Column:
+    """The sketch of a digest array with tables of ``size`` cells as hex: equal for equal texts, and of fixed length."""
+    return F.lower(F.array_join(F.transform(_sketch(items, size), lambda c: F.concat(
+        F.lpad(F.hex(c["n"]), 8, "0"), F.lpad(F.hex(c["key"]), 16, "0"), F.lpad(F.hex(c["check"]), 16, "0"))), ""))
+
+
+def differing_by_fingerprints(a: Column, b: Column, size: int = TABLE_SIZES[0]) -> Column:
+    """The digests that only one of two texts has, from their stored fingerprints alone.
+
+    Null if a fingerprint is null or too many digests differ (about as many as
+    ``size``): then compare fingerprints with larger tables.
+    """
+    def cell(text: Column, number: Column) -> Column:
+        def part(start: int, digits: int) -> Column:
+            return F.conv(F.substring(text, number * 40 + start, F.lit(digits)), 16, -10).cast("long")
+
+        return F.struct(part(1, 8).cast("int").alias("n"), part(9, 16).alias("key"), part(25, 16).alias("check"))
+
+    def left(number: Column) -> Column:
+        return _minus(cell(a, number), cell(b, number))
+
+    cells = F.transform(F.sequence(F.lit(0), F.lit(3 * size - 1)), left)
+    return F.when(a.isNotNull() & b.isNotNull(), _peeled(cells, size))
 
 
 def likeness(a: Column, b: Column) -> Column:
