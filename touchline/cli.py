@@ -21,8 +21,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from touchline.plans import (
-    approx, boards, building_blocks, forecast, form, history, model, names as player_names, partnerships, plus_minus, profile, publish,
-    quality, ratings, reports, scouting, totals,
+    approx, boards, building_blocks, distinct, forecast, form, history, model, names as player_names, partnerships, plus_minus, profile,
+    publish, quality, ratings, reports, scouting, totals,
 )
 from touchline.plans.ingest import ingest_tables
 from touchline.sources.tables import TABLE_NAMES
@@ -59,6 +59,7 @@ JOBS = {
     "approx_distinct_players_by_competition": approx.approx_distinct_players_by_competition_job,
     "approx_market_value_quantiles": approx.approx_market_value_quantiles_job,
     "approx_top_birth_cities": approx.approx_top_birth_cities_job,
+    "distinct_players_by_any_mix": distinct.distinct_players_by_any_mix_job,
     "club_colley_ratings": ratings.club_colley_ratings_job,
     "club_win_rank": ratings.club_win_rank_job,
     "market_value_model": model.market_value_model_job,
