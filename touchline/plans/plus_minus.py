@@ -10,12 +10,12 @@ and out-of-sample testing", 2010).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.dedupe import current_appearances, one_row_per_key
 from touchline.operators.least_squares import ridge
-from touchline.session import checkpoint_root
+from touchline.session import work_dir
 from touchline.sources.tables import read_table
 
 PENALTY = 300.0
@@ -28,18 +28,30 @@ def player_plus_minus(club_games: DataFrame, appearances: DataFrame, penalty: fl
     with minutes outside 0 to 130 don't count.
     """
     home = one_row_per_key(club_games.where("hosting = 'Home' AND own_goals IS NOT NULL AND opponent_goals IS NOT NULL"), ["game_id", "club_id"])
-    games = home.select("game_id", F.struct("game_id", "club_id").alias("i"), "club_id", "opponent_id", (F.col("own_goals") - F.col("opponent_goals")).alias("y"))
+    games = home.select("game_id", "club_id", "opponent_id", (F.col("own_goals") - F.col("opponent_goals")).alias("y"))
     played = current_appearances(appearances.select("appearance_id", "ingested_at", "game_id", "player_id", "player_club_id", "minutes_played"))
     played = played.where("player_id IS NOT NULL AND minutes_played BETWEEN 0 AND 130")
     side = F.when(F.col("player_club_id") == F.col("club_id"), 1).when(F.col("player_club_id") == F.col("opponent_id"), -1)
-    checkpoint_root(club_games.sparkSession)
-    lineups = games.join(played, "game_id").withColumn("side", side).where("side IS NOT NULL").groupBy("i", "y", F.col("player_id").alias("j")).agg(
+    # Dealt by game once: the sums of each player in a game and the look at both line-ups need no further shuffle.
+    lineups = games.join(played.repartition("game_id"), "game_id").withColumn("side", side).where("side IS NOT NULL").groupBy(
+        "game_id", "club_id", "y", F.col("player_id").alias("j")).agg(
         F.sum(F.col("side") * F.col("minutes_played") / 90).alias("a"), F.sum("minutes_played").alias("minutes"),
-        F.max(F.col("side") == 1).alias("home"), F.max(F.col("side") == -1).alias("away")).checkpoint()
-    complete = lineups.groupBy("i", "y").agg(F.max("home").alias("home"), F.max("away").alias("away")).where("home AND away").select("i", "y").checkpoint()
-    counted = lineups.select("i", "j", "a", "minutes").join(complete.select("i"), "i")
+        F.max("player_club_id").alias("near"), F.max("side").alias("home"), F.min("side").alias("away"))
+    game = Window.partitionBy("game_id", "club_id")
+    complete = lineups.withColumn("home", F.max("home").over(game)).withColumn("away", F.min("away").over(game)).where("home = 1 AND away = -1")
+    # A game's number is that of its first row.
+    numbered = complete.withColumn("row", F.monotonically_increasing_id()).withColumn("i", F.min("row").over(game))
+    counted = _stored(numbered.select("i", "j", "a", "y", "minutes", "near", (F.col("row") == F.col("i")).alias("first")))
     minutes = counted.groupBy("j").agg(F.sum("minutes").alias("minutes"))
-    return minutes.join(ridge(counted, complete, penalty), "j").select(F.col("j").alias("player_id"), "minutes", F.col("x").alias("rating"))
+    ratings = ridge(counted, counted.where("first").select("i", "y"), penalty)
+    return minutes.join(ratings, "j").select(F.col("j").alias("player_id"), "minutes", F.col("x").alias("rating"))
+
+
+def _stored(lineups: DataFrame) -> DataFrame:
+    """``lineups``, written to the shared work folder and read back, so that the numbers of games stay."""
+    path = work_dir(lineups.sparkSession, "lineups")
+    lineups.write.parquet(path)
+    return lineups.sparkSession.read.schema(lineups.schema).parquet(path)
 
 
 def player_plus_minus_job(spark: SparkSession, root: str) -> DataFrame:
