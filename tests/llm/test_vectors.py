@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.test_simhash import plain_components
-from touchline.llm.vectors import near_duplicate_vectors
+from touchline.llm.vectors import near_duplicate_vectors, near_pairs
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string"
 
@@ -62,3 +62,11 @@ def test_pairs_just_above_the_threshold_are_found(spark, width, mean_cosine):
     assert want.sum() >= 2 * n
     assert all(links[i] <= want[i] for i in range(2 * n))
     assert sum(links.values()) >= 0.93 * want.sum()
+
+
+def test_lookups_are_not_broadcast(spark):
+    """Each vector asks for many codes, so even a small table makes more of them than one process should hold."""
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.random.default_rng(2).normal(size=(50, 16)))]
+    plan = near_pairs(spark.createDataFrame(rows, "id long, vector array<double>, label int"))._jdf.queryExecution().toString()
+    joins = [line for line in plan.split("== Physical Plan ==")[1].splitlines() if "Join [label#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

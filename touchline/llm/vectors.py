@@ -134,7 +134,8 @@ def near_pairs(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     lookups = codes.select("label", keys.alias("own"), F.col("id").alias("a"), "code").select(
         "label", "a", "code", "own", masks.alias("mask")).select("label", "a", "code", F.col("own").bitwiseXOR(F.col("mask")).alias("key"))
     differ = F.zip_with("code", "code_b", lambda x, y: x.bitwiseXOR(y))
-    met = lookups.join(table, ["label", "key"]).where("a < b").select("a", "b", "key", differ.alias("differ"))
+    # Both sides hold many rows per code, which the planner's estimates leave out: it would broadcast them.
+    met = lookups.join(table.hint("merge"), ["label", "key"]).where("a < b").select("a", "b", "key", differ.alias("differ"))
     near = sum(F.bit_count(F.col("differ")[word]) for word in range(projection.shape[1] // BITS)) <= max_bits
     # Of the tables in which a pair meets, only the first reports it.
     first = F.coalesce(*[F.when(F.bit_count(segment(F.col("differ"), *at)) <= 1, i) for i, at in enumerate(places)])
