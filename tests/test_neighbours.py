@@ -34,6 +34,14 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), 7).count() == 0
 
 
+def test_points_visit_only_cells_near_them():
+    x, pivots = np.arange(1000.0)[:, None], np.arange(4.5, 1000, 10)[:, None]
+    own = np.arange(1000) // 10
+    within, row, cell = neighbours._cells_in_reach(x, own, np.full(1000, 3.0), pivots, np.full(100, 4.5), np.full(100, 4.5))
+    assert np.allclose(within, 3) and set(zip(row, cell)) >= set(enumerate(own))
+    assert len(row) == 1000 + 99 * 6  # the three points on each side of a border visit the cell behind it
+
+
 def test_similar_players_have_the_nearest_records(spark, sf0001):
     rows = duckdb.sql(f"""
         WITH latest AS (SELECT * FROM '{sf0001}/appearances.parquet' QUALIFY row_number() OVER (PARTITION BY appearance_id ORDER BY ingested_at DESC) = 1),
