@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from touchline.plans.names import match_player_names
+from touchline.plans.names import match_player_names, near_names
 
 
 def edits(a, b):
@@ -42,3 +42,11 @@ def test_equals_comparing_every_pair(spark):
             found = [(a, i, edits(name, n.strip(" ").lower())) for i, n in enumerate(names)]
             want += [f for f in found if f[2] <= min(3, len(name) // 5)]
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 150
+
+
+def test_no_task_holds_the_segments_of_all_players(spark, capsys):
+    names = spark.sql("SELECT * FROM VALUES ('ana bánová'), ('ana banova') AS names (name)")  # small enough to be broadcast
+    near = near_names(names, names)
+    assert {tuple(r) for r in near.collect()} == {(a, b, 0 if a == b else 2) for a in ("ana bánová", "ana banova") for b in ("ana bánová", "ana banova")}
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -35,12 +35,16 @@ def near_names(delivered: DataFrame, known: DataFrame) -> DataFrame:
         "*", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))).alias("e")).select("*", F.explode(F.sequence(F.lit(0), "e")).alias("i"))
     segments = segments.select("known", "n", "e", "i", F.expr(f"substring(known, {start} + 1, {size})").alias("piece"))
     asked = delivered.select(F.col("name").alias("delivered"), edits.alias("e"), F.length("name").alias("own"))
-    places = asked.select("*", F.explode(F.expr("sequence(greatest(own - e, 0), own + e)")).alias("n")).select(
-        "*", F.explode(F.sequence(F.lit(0), "e")).alias("i")).select("*", F.explode(F.expr("sequence(-e, e)")).alias("shift"))
-    places = places.withColumn("at", F.expr(f"{start} + shift")).where(f"at >= 0 AND at + {size} <= own")
-    pieces = places.select("delivered", "n", "e", "i", F.expr(f"substring(delivered, at + 1, {size})").alias("piece")).distinct()
-    pairs = pieces.join(segments, ["n", "e", "i", "piece"]).select("delivered", "known", "e").distinct()
-    return pairs.withColumn("distance", F.levenshtein("delivered", "known")).where("distance <= e").select("delivered", "known", "distance")
+    lengths = asked.select("*", F.explode(F.expr("sequence(greatest(own - e, 0), own + e)")).alias("n")).select(
+        "*", F.explode(F.sequence(F.lit(0), "e")).alias("i"))
+    # A segment shifted by s has at least |s| edits before it, and after it as many as the lengths still differ.
+    shifts = f"filter(sequence(-e, e), s -> abs(s) + abs(own - n - s) <= e AND {start} + s >= 0 AND {start} + s + {size} <= own)"
+    piece = F.explode(F.expr(f"array_distinct(transform({shifts}, s -> substring(delivered, {start} + s + 1, {size})))"))
+    pieces = lengths.select("delivered", "n", "e", "i", piece.alias("piece"))
+    # Every player has many segments, so no task should hold those of all players.
+    # Most names that meet are not near; they go before repeats are looked for, which takes memory for every pair.
+    met = pieces.join(segments.hint("merge"), ["n", "e", "i", "piece"]).withColumn("distance", F.levenshtein("delivered", "known", MAX_EDITS))
+    return met.where("distance BETWEEN 0 AND e").select("delivered", "known", "distance").distinct()
 
 
 def match_player_names(appearances: DataFrame, players: DataFrame) -> DataFrame:
