@@ -56,6 +56,13 @@ def test_a_text_that_loses_nothing_is_unchanged(documents):
     assert sorted(((r.doc_id, r.text) for r in without_common_lines(documents(*rows)).collect())) == rows
 
 
+def test_texts_are_found_and_rewritten_in_separate_tasks(documents, capsys):
+    drop_common_lines(documents(*[(i, LONG) for i in range(6)])).explain()
+    rewriting, finding = capsys.readouterr().out.split("SortMergeJoin")
+    assert "ArrowEvalPython" in rewriting and "Exchange" not in rewriting
+    assert "Exchange" in finding.split("ArrowEvalPython")[0]
+
+
 def test_runs_compact_and_never_repeat_a_key(spark):
     runs = SortedRuns()
     seen = set()

@@ -124,7 +124,9 @@ def drop_common_lines(
     # Texts that lose nothing stay where they are; only the others are dealt out to meet their places.
     moved = may_be_among(F.xxhash64("row"), hashed_bits(by_row, F.xxhash64("row")))
     marked = rows.withColumn("moved", moved)
-    cut = marked.where("moved").join(by_row, "row", "left")
+    # Merged, not broadcast, however few the places are: finding and rewriting texts both run in Python, and in one
+    # task they would keep two Python workers busy for every core.
+    cut = marked.where("moved").join(by_row.hint("merge"), "row", "left")
     text, touched = F.col("doc.text"), F.col("places").isNotNull()
     rewritten = F.pandas_udf(_without_lines, "string")(F.when(touched, text), "places")
     line_breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
