@@ -96,6 +96,16 @@ def test_incremental_totals_equal_full_recomputation(spark, tmp_path):
     assert stored.where(F.col("appearance_id") == "g1_p1").first().goals == 7
 
 
+def test_an_increment_reads_the_earlier_rows_once_and_unsorted(spark, tmp_path, capsys):
+    path = str(tmp_path / "apps")
+    incremental.store_appearances(spark.createDataFrame([appearance("x", 1, 1, 90, 1)], APPEARANCE_SCHEMA), path)
+    later = spark.createDataFrame([appearance("x", 1, 2, 90, 5)], APPEARANCE_SCHEMA)
+    incremental.player_changes(later, path, 1).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("InMemoryFileIndex") == 1
+    assert "ShuffledHashJoin LeftSemi" in plan
+
+
 def test_incremental_totals_on_odd_rows(spark, tmp_path, odd_root):
     from touchline.sources.tables import read_table
 

@@ -88,8 +88,9 @@ def player_changes(rows: DataFrame, appearance_path: str, number: int) -> DataFr
     if number == 0:
         return signed_totals(_contribution(new, 1))
     earlier = read_batches(rows.sparkSession, appearance_path).where(F.col(BATCH) < number)
-    touched = earlier.select("appearance_id", "ingested_at", "player_id", *STATS, BATCH).join(
-        new.select("appearance_id"), "appearance_id", "left_semi")
+    # Hashing the new ids, the smaller side, spares sorting all earlier rows.
+    ids = rows.select("appearance_id").distinct().hint("shuffle_hash")
+    touched = earlier.select("appearance_id", "ingested_at", "player_id", *STATS, BATCH).join(ids, "appearance_id", "left_semi")
     old = _current(touched).select(
         "appearance_id",
         F.col("ingested_at").alias("_old_at"),
@@ -97,11 +98,13 @@ def player_changes(rows: DataFrame, appearance_path: str, number: int) -> DataFr
     )
     joined = new.join(old, "appearance_id", "left")
     changed = joined.where(F.col("_old_at").isNull() | (F.col("ingested_at") > F.col("_old_at")))
-    plus = _contribution(changed, 1)
-    minus = changed.where(F.col("_old_at").isNotNull()).select(
+    # Both contributions come from one pass: a union would read and join the earlier rows twice.
+    plus = F.struct("player_id", F.lit(1).alias("sign"), *STATS)
+    minus = F.struct(
         F.col("_old_player_id").alias("player_id"), F.lit(-1).alias("sign"), *[F.col(f"_old_{s}").alias(s) for s in STATS]
     )
-    return signed_totals(plus.unionByName(minus))
+    both = F.when(F.col("_old_at").isNull(), F.array(plus)).otherwise(F.array(plus, minus))
+    return signed_totals(changed.select(F.inline(both)))
 
 
 def apply_increment(rows: DataFrame, appearance_path: str, totals_path: str, number: int) -> None:
